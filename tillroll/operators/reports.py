@@ -22,7 +22,11 @@ from tillroll.functions.ranking import top_k
 from tillroll.functions.timeparts import fractional_days
 from tillroll.operators.cleaning import CLEAN_LINES_SQL
 
-_orders = F.count_distinct("InvoiceNo")
+
+
+def _orders():
+    """Distinct non-null invoices."""
+    return F.count_distinct("InvoiceNo")
 
 
 def _line_mean(col: str = "Revenue"):
@@ -39,7 +43,7 @@ def customer_leaderboard(clean: DataFrame, n: int = 10) -> DataFrame:
     per_customer = clean.groupBy("CustomerID").agg(
         F.mode("Country", True).alias("Country"),
         F.sum("Revenue").alias("LifetimeRevenue"),
-        _orders.alias("TotalOrders"),
+        _orders().alias("TotalOrders"),
         F.sum("Quantity").alias("TotalItemsBought"),
         _line_mean().alias("AvgOrderRevenue"),
         F.min("InvoiceDate").alias("FirstPurchase"),
@@ -52,7 +56,7 @@ def product_leaderboard(clean: DataFrame, n: int = 20) -> DataFrame:
     """Top ``n`` (StockCode, Description) groups by revenue, with orders, units and mean unit price."""
     per_product = clean.groupBy("StockCode", "Description").agg(
         F.sum("Revenue").alias("TotalRevenue"),
-        _orders.alias("TotalOrders"),
+        _orders().alias("TotalOrders"),
         F.sum("Quantity").alias("TotalUnitsSold"),
         half_up(F.avg(F.col("UnitPrice").cast("double"))).alias("AvgUnitPrice"),
     )
@@ -68,7 +72,7 @@ def monthly_summary(clean: DataFrame) -> DataFrame:
     return (
         clean.groupBy("YearMonth")
         .agg(
-            _orders.alias("TotalOrders"),
+            _orders().alias("TotalOrders"),
             F.count_distinct("CustomerID").alias("UniqueCustomers"),
             F.sum("Quantity").alias("TotalItemsSold"),
             F.sum("Revenue").alias("MonthlyRevenue"),
@@ -86,7 +90,7 @@ def country_summary(clean: DataFrame) -> DataFrame:
     """
     per_country = clean.groupBy("Country").agg(
         F.count_distinct("CustomerID").alias("UniqueCustomers"),
-        _orders.alias("TotalOrders"),
+        _orders().alias("TotalOrders"),
         F.sum("Revenue").alias("TotalRevenue"),
         _line_mean().alias("AvgOrderValue"),
     )
@@ -143,7 +147,7 @@ def monthly_order_value(clean: DataFrame) -> DataFrame:
     """Per YearMonth: distinct orders, revenue and revenue per distinct order."""
     return (
         clean.groupBy("YearMonth")
-        .agg(_orders.alias("TotalOrders"), F.sum("Revenue").alias("TotalRevenue"))
+        .agg(_orders().alias("TotalOrders"), F.sum("Revenue").alias("TotalRevenue"))
         .withColumn("AvgOrderValue", half_up(ratio(F.col("TotalRevenue"), F.col("TotalOrders"))))
         .orderBy("YearMonth")
     )
@@ -170,7 +174,7 @@ def weekday_summary(clean: DataFrame) -> DataFrame:
     return (
         clean.groupBy("OrderDayOfWeek")
         .agg(
-            _orders.alias("TotalOrders"),
+            _orders().alias("TotalOrders"),
             F.sum("Revenue").alias("TotalRevenue"),
             _line_mean().alias("AvgOrderValue"),
         )
@@ -183,7 +187,7 @@ def monthly_country_revenue(clean: DataFrame) -> DataFrame:
     return clean.groupBy("YearMonth", "Country").agg(
         F.sum("Revenue").alias("Revenue"),
         F.count(F.lit(1)).alias("Lines"),
-        _orders.alias("Orders"),
+        _orders().alias("Orders"),
         F.count_distinct("CustomerID").alias("Customers"),
     )
 
@@ -302,3 +306,11 @@ SELECT CAST(row_number() OVER (ORDER BY DaysSinceLastSale DESC, StockCode, Descr
 FROM per_product WHERE DaysSinceLastSale > 90
 ORDER BY Rank LIMIT 30
 """
+
+MONTHLY_COUNTRY_REVENUE_SQL = CLEAN_LINES_SQL + """
+SELECT YearMonth, Country, CAST(sum(Revenue) AS DECIMAL(28,2)) AS Revenue,
+       CAST(count(*) AS BIGINT) AS Lines,
+       CAST(count(DISTINCT InvoiceNo) AS BIGINT) AS Orders,
+       CAST(count(DISTINCT CustomerID) AS BIGINT) AS Customers
+FROM clean GROUP BY YearMonth, Country
+"""

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import half_even, half_up, ratio
 from tillroll.functions.ranking import global_row_number, quantile_bucket, top_k
 from tillroll.functions.timeparts import whole_days
+from tillroll.operators.cleaning import CLEAN_LINES_SQL
 from tillroll.schemas import MONEY_SUM
 
 SEGMENTS = ["Champions", "Loyal Customers", "Potential Loyalists", "At Risk", "Lost Customers"]
@@ -201,3 +202,53 @@ def segment_share_map(rfm: DataFrame) -> DataFrame:
             "segment_share"
         )
     )
+
+
+# Reference SQL (DuckDB) for the RFM table and the segment shares, over the clean lines.
+RFM_SEGMENTS_SQL = CLEAN_LINES_SQL + """,
+per_customer AS (
+  SELECT CustomerID, max(InvoiceDate) AS last_at,
+         CAST(count(DISTINCT InvoiceNo) AS BIGINT) AS Frequency,
+         CAST(sum(Revenue) AS DECIMAL(28,2)) AS Monetary
+  FROM clean WHERE CustomerID IS NOT NULL GROUP BY CustomerID
+), snap AS (SELECT max(InvoiceDate) + INTERVAL 1 DAY AS s FROM clean),
+metrics AS (
+  SELECT CustomerID,
+         CAST(floor(date_diff('microsecond', last_at, s) / 86400000000.0) AS BIGINT) AS Recency,
+         Frequency, Monetary
+  FROM per_customer, snap
+), ranked AS (
+  SELECT *, count(*) OVER () AS n,
+         row_number() OVER (ORDER BY Recency NULLS FIRST, CustomerID) AS rr,
+         row_number() OVER (ORDER BY Frequency NULLS FIRST, CustomerID) AS rf,
+         row_number() OVER (ORDER BY Monetary NULLS FIRST, CustomerID) AS rm
+  FROM metrics
+), scored AS (
+  SELECT CustomerID, Recency, Frequency, Monetary,
+         CAST(5 - CASE WHEN n = 1 THEN 1 ELSE greatest(1, ((rr - 1) * 4 + n - 2) // (n - 1)) END AS INTEGER)
+           AS R_Score,
+         CAST(CASE WHEN n = 1 THEN 1 ELSE greatest(1, ((rf - 1) * 4 + n - 2) // (n - 1)) END AS INTEGER)
+           AS F_Score,
+         CAST(CASE WHEN n = 1 THEN 1 ELSE greatest(1, ((rm - 1) * 4 + n - 2) // (n - 1)) END AS INTEGER)
+           AS M_Score
+  FROM ranked
+), rfm AS (
+  SELECT CustomerID, Recency, Frequency, Monetary, R_Score, F_Score, M_Score,
+         CAST(R_Score + F_Score + M_Score AS INTEGER) AS RFM_Score,
+         CAST(R_Score AS VARCHAR) || CAST(F_Score AS VARCHAR) || CAST(M_Score AS VARCHAR) AS RFM_Segment_Code,
+         CASE WHEN R_Score >= 3 AND F_Score >= 3 AND M_Score >= 3 THEN 'Champions'
+              WHEN R_Score >= 3 AND F_Score >= 2 THEN 'Loyal Customers'
+              WHEN R_Score >= 2 AND M_Score >= 2 THEN 'Potential Loyalists'
+              WHEN R_Score <= 2 AND F_Score >= 2 THEN 'At Risk'
+              ELSE 'Lost Customers' END AS Segment
+  FROM scored
+)
+"""
+
+SEGMENT_DISTRIBUTION_SQL = RFM_SEGMENTS_SQL + """
+SELECT Segment, CAST(count(*) AS BIGINT) AS Customers,
+       round_even(count(*) * 100.0 / (SELECT count(*) FROM rfm) * 10, 0) / 10 AS Percent
+FROM rfm GROUP BY Segment
+"""
+
+RFM_TABLE_SQL = RFM_SEGMENTS_SQL + "SELECT * FROM rfm"
