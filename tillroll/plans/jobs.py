@@ -25,7 +25,8 @@ from tillroll.operators import (
 )
 from tillroll.operators.cleaning import clean_transactions as _clean
 from tillroll.sources import files, landing, synth
-from tillroll.sources.tables import read_invoice_lines, read_raw_lines, read_table
+from tillroll.sources.tables import read_invoice_lines, read_raw_lines, read_table, table_path
+from tillroll.streaming import lines as streams
 from tillroll.workspace import output_dir
 
 # The reference time of the slow-mover report when the caller gives none is
@@ -358,3 +359,30 @@ def publish_tables(spark, data_dir, base: str | None = None):
     return files.publish_tables(
         spark, clean, kpis.customer_summary(clean), rfm.rfm_segments(clean), output_dir(spark, "published", base)
     )
+
+
+# Streams over the invoice lines as they land: each call processes what has
+# arrived, keeps its progress under a fresh output folder, and returns the table.
+def stream_clean_lines(spark, data_dir, base: str | None = None):
+    out = output_dir(spark, "stream_clean_lines", base)
+    return streams.stream_clean_lines(spark, table_path(data_dir, "invoice_lines"), out)
+
+
+def stream_monthly_revenue(spark, data_dir, base: str | None = None):
+    out = output_dir(spark, "stream_monthly_revenue", base)
+    return streams.stream_monthly_revenue(spark, table_path(data_dir, "invoice_lines"), out)
+
+
+def stream_daily_revenue(spark, data_dir, base: str | None = None):
+    out = output_dir(spark, "stream_daily_revenue", base)
+    return streams.stream_daily_revenue(spark, table_path(data_dir, "invoice_lines"), out)
+
+
+def stream_customer_upsert(spark, data_dir, base: str | None = None):
+    out = output_dir(spark, "stream_customer_upsert", base)
+    return streams.stream_customer_upsert(spark, table_path(data_dir, "invoice_lines"), out)
+
+
+def stream_quality_monitor(spark, data_dir, base: str | None = None):
+    out = output_dir(spark, "stream_quality_monitor", base)
+    return streams.stream_quality_monitor(spark, table_path(data_dir, "invoice_lines"), out)
