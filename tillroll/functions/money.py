@@ -39,6 +39,15 @@ def line_revenue(quantity: str = "Quantity", price: str = "UnitPrice") -> Column
     return F.bround(F.col(quantity) * F.col(price), 2).cast(MONEY)
 
 
+def exact_mean(col: Column | str) -> Column:
+    """Mean of a decimal or integer column as its exact sum over its count (null if none).
+
+    Unlike averaging doubles, the result does not depend on the order in
+    which partitions are summed, so rounding it is repeatable.
+    """
+    return ratio(F.sum(_c(col)), F.count(_c(col)))
+
+
 def ratio(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator as a double; null when the denominator is 0 or null."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

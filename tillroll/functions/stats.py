@@ -17,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import half_even
+from tillroll.functions.money import exact_mean, half_even
 from tillroll.functions.ranking import running_total
+from tillroll.workspace import materialize
 
 _ONE_GROUP = "_all"
 
@@ -40,7 +41,8 @@ def exact_quantiles(
     base = df.select(*by, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     if not by:
         base = base.withColumn(_ONE_GROUP, F.lit(0))
-    counted = base.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    # Distinct values with their counts, stored once: counted, sampled and joined below.
+    counted = materialize(base.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
     order = [F.col(k) for k in keys] + [F.col("_v")]
     cum, _ = running_total(counted, order, F.col("_c"), "_before")
     group_start = cum.groupBy(*keys).agg(
@@ -104,7 +106,7 @@ def describe(df: DataFrame, value: str, by: list[str] | None = None) -> DataFram
     v = F.col(value).cast("double")
     moments = df.groupBy(*by).agg(
         F.count(F.col(value)).alias("count"),
-        F.avg(v).alias("mean"),
+        exact_mean(F.col(value)).alias("mean"),
         F.stddev_samp(v).alias("std"),
         F.min(v).alias("min"),
         F.max(v).alias("max"),

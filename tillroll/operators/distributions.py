@@ -91,9 +91,9 @@ def describe_revenue(clean: DataFrame) -> DataFrame:
 
 
 def _long_rfm(rfm: DataFrame) -> DataFrame:
-    """One row per (customer, metric) with the value as a double."""
+    """One row per (customer, metric); values as exact decimals, so sums and means are repeatable."""
     stacked = F.explode(
-        F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in RFM_METRICS])
+        F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("decimal(28,2)").alias("value")) for m in RFM_METRICS])
     )
     return rfm.select("Segment", stacked.alias("_m")).select("Segment", "_m.*")
 

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import half_even
+from tillroll.workspace import materialize
 
 PREDICTORS = ["TimeIndex", "MonthSin", "MonthCos", "Quarter"]
 COEFFICIENTS = [f"b_{p}" for p in PREDICTORS]
@@ -63,7 +64,7 @@ def monthly_series(
     indexed = months.withColumns(
         {"TimeIndex": (F.row_number().over(w) - 1).cast("int"), "_ntrain": n_train}
     )
-    return indexed.withColumns(month_features(F.col("YearMonth"))).select(
+    series = indexed.withColumns(month_features(F.col("YearMonth"))).select(
         *by,
         "YearMonth",
         "MonthlyRevenue",
@@ -74,6 +75,8 @@ def monthly_series(
         "MonthCos",
         F.when(F.col("TimeIndex") < F.col("_ntrain"), "train").otherwise("test").alias("Split"),
     )
+    # The fit, the scoring and the forecast all read the series; it is stored once.
+    return materialize(series)
 
 
 def _solve(stats: DataFrame, by: list[str], k: int, tol: float) -> DataFrame:

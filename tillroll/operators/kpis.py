@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import half_even, ratio
 from tillroll.functions.timeparts import elapsed_micros, whole_days
 from tillroll.operators.cleaning import CLEAN_LINES_SQL
+from tillroll.workspace import materialize
 
 KPI_COLUMNS = [
     "total_revenue",
@@ -116,7 +117,16 @@ def kpi_summary(clean: DataFrame, by: list[str] | None = None, with_months: bool
     """
     by = list(by or [])
 
-    months = clean.groupBy(*by, "YearMonth").agg(F.sum("Revenue").alias("rev"))
+    # One pass over the lines to the (customer, invoice, month) grain, stored
+    # once; every KPI below is an aggregate of this much smaller table.
+    grain = materialize(
+        clean.groupBy(*by, "CustomerID", "InvoiceNo", "YearMonth").agg(
+            F.sum("Revenue").alias("rev"),
+            F.min("InvoiceDate").alias("first"),
+            F.max("InvoiceDate").alias("last"),
+        )
+    )
+    months = grain.groupBy(*by, "YearMonth").agg(F.sum("rev").alias("rev"))
     observed = months.where(F.col("YearMonth").isNotNull())
     w = Window.partitionBy(*by).orderBy("YearMonth") if by else Window.orderBy("YearMonth")
     growth = observed.withColumn("g", _growth(F.col("rev"), F.lag("rev").over(w)))
@@ -131,19 +141,19 @@ def kpi_summary(clean: DataFrame, by: list[str] | None = None, with_months: bool
     revenue = months.groupBy(*by).agg(F.coalesce(F.sum("rev"), F.lit(0)).cast("decimal(28,2)").alias("total_revenue"))
 
     invoices = (
-        clean.where(F.col("InvoiceNo").isNotNull())
+        grain.where(F.col("InvoiceNo").isNotNull())
         .groupBy(*by, "InvoiceNo")
-        .agg(F.sum("Revenue").alias("inv_rev"))
+        .agg(F.sum("rev").alias("inv_rev"))
     )
     invoice_kpis = invoices.groupBy(*by).agg(
         F.count(F.lit(1)).alias("total_orders"),
         F.sum("inv_rev").alias("_inv_total"),
     )
 
-    customers = clean.groupBy(*by, "CustomerID").agg(
+    customers = grain.groupBy(*by, "CustomerID").agg(
         F.count_distinct("InvoiceNo").alias("n_inv"),
-        F.min("InvoiceDate").alias("first"),
-        F.max("InvoiceDate").alias("last"),
+        F.min("first").alias("first"),
+        F.max("last").alias("last"),
     )
     bounds = customers.groupBy(*by).agg(F.min("first").alias("lo"), F.max("last").alias("hi"))
     span = elapsed_micros("lo", "hi")

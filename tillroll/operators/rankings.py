@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import half_even
+from tillroll.functions.money import exact_mean, half_even
 from tillroll.functions.ranking import top_k
 from tillroll.operators.cleaning import CLEAN_LINES_SQL
 from tillroll.schemas import MONEY_SUM
@@ -51,7 +51,7 @@ def top_product_details(clean: DataFrame, n: int = 10) -> DataFrame:
     per_product = clean.groupBy("StockCode", "Description").agg(
         F.sum("Revenue").cast(MONEY_SUM).alias("TotalRevenue"),
         F.sum("Quantity").cast("bigint").alias("UnitsSold"),
-        half_even(F.avg(F.col("UnitPrice").cast("double"))).alias("AvgPrice"),
+        half_even(exact_mean("UnitPrice")).alias("AvgPrice"),
     )
     return top_k(
         per_product, n, [F.col("TotalRevenue").desc(), F.col("StockCode"), F.col("Description")]
@@ -123,7 +123,7 @@ SELECT CAST(row_number() OVER (ORDER BY TotalRevenue DESC, StockCode, Descriptio
        StockCode, Description, TotalRevenue, UnitsSold, AvgPrice
 FROM (SELECT StockCode, Description, CAST(sum(Revenue) AS DECIMAL(28,2)) AS TotalRevenue,
              CAST(sum(Quantity) AS BIGINT) AS UnitsSold,
-             round_even(avg(CAST(UnitPrice AS DOUBLE)) * 100, 0) / 100 AS AvgPrice
+             round_even(CAST(sum(UnitPrice) AS DOUBLE) / count(UnitPrice) * 100, 0) / 100 AS AvgPrice
       FROM clean GROUP BY StockCode, Description)
 ORDER BY Rank LIMIT 10
 """

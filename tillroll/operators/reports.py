@@ -17,7 +17,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import half_up, ratio
+from tillroll.functions.money import exact_mean, half_up, ratio
 from tillroll.functions.ranking import top_k
 from tillroll.functions.timeparts import fractional_days
 from tillroll.operators.cleaning import CLEAN_LINES_SQL
@@ -30,7 +30,7 @@ def _orders():
 
 
 def _line_mean(col: str = "Revenue"):
-    return half_up(F.avg(F.col(col).cast("double")))
+    return half_up(exact_mean(col))
 
 
 def customer_leaderboard(clean: DataFrame, n: int = 10) -> DataFrame:
@@ -58,7 +58,7 @@ def product_leaderboard(clean: DataFrame, n: int = 20) -> DataFrame:
         F.sum("Revenue").alias("TotalRevenue"),
         _orders().alias("TotalOrders"),
         F.sum("Quantity").alias("TotalUnitsSold"),
-        half_up(F.avg(F.col("UnitPrice").cast("double"))).alias("AvgUnitPrice"),
+        half_up(exact_mean("UnitPrice")).alias("AvgUnitPrice"),
     )
     return top_k(
         per_product,
@@ -153,22 +153,6 @@ def monthly_order_value(clean: DataFrame) -> DataFrame:
     )
 
 
-def segment_summary(rfm: DataFrame) -> DataFrame:
-    """Per RFM segment: customers, mean recency, frequency and score, mean and total monetary value."""
-    return (
-        rfm.groupBy("Segment")
-        .agg(
-            F.count(F.lit(1)).alias("CustomerCount"),
-            half_up(F.avg("Recency"), 1).alias("AvgRecencyDays"),
-            half_up(F.avg("Frequency"), 1).alias("AvgOrderFrequency"),
-            half_up(F.avg(F.col("Monetary").cast("double"))).alias("AvgMonetaryValue"),
-            F.sum("Monetary").alias("TotalSegmentRevenue"),
-            half_up(F.avg("RFM_Score"), 1).alias("AvgRFMScore"),
-        )
-        .orderBy(F.col("TotalSegmentRevenue").desc(), F.col("Segment").asc())
-    )
-
-
 def weekday_summary(clean: DataFrame) -> DataFrame:
     """Per weekday name of the invoice time: distinct orders, revenue and mean line revenue."""
     return (
@@ -224,7 +208,7 @@ SELECT YearMonth,
        CAST(count(DISTINCT CustomerID) AS BIGINT) AS UniqueCustomers,
        CAST(sum(Quantity) AS BIGINT) AS TotalItemsSold,
        CAST(sum(Revenue) AS DECIMAL(28,2)) AS MonthlyRevenue,
-       round(avg(CAST(Revenue AS DOUBLE)) * 100) / 100 AS AvgOrderRevenue
+       round(CAST(sum(Revenue) AS DOUBLE) / count(Revenue) * 100) / 100 AS AvgOrderRevenue
 FROM clean GROUP BY YearMonth ORDER BY YearMonth
 """
 
@@ -241,7 +225,7 @@ WEEKDAY_SUMMARY_SQL = CLEAN_LINES_SQL + """
 SELECT OrderDayOfWeek,
        CAST(count(DISTINCT InvoiceNo) AS BIGINT) AS TotalOrders,
        CAST(sum(Revenue) AS DECIMAL(28,2)) AS TotalRevenue,
-       round(avg(CAST(Revenue AS DOUBLE)) * 100) / 100 AS AvgOrderValue
+       round(CAST(sum(Revenue) AS DOUBLE) / count(Revenue) * 100) / 100 AS AvgOrderValue
 FROM clean GROUP BY OrderDayOfWeek ORDER BY TotalRevenue DESC
 """
 
@@ -250,7 +234,7 @@ SELECT Country,
        CAST(count(DISTINCT CustomerID) AS BIGINT) AS UniqueCustomers,
        CAST(count(DISTINCT InvoiceNo) AS BIGINT) AS TotalOrders,
        CAST(sum(Revenue) AS DECIMAL(28,2)) AS TotalRevenue,
-       round(avg(CAST(Revenue AS DOUBLE)) * 100) / 100 AS AvgOrderValue,
+       round(CAST(sum(Revenue) AS DOUBLE) / count(Revenue) * 100) / 100 AS AvgOrderValue,
        round(CAST(sum(Revenue) * 100 AS DOUBLE)
              / nullif(CAST((SELECT sum(Revenue) FROM clean) AS DOUBLE), 0) * 100) / 100
          AS RevenueSharePct
@@ -263,7 +247,7 @@ SELECT CAST(row_number() OVER (ORDER BY sum(Revenue) DESC, StockCode, Descriptio
        CAST(sum(Revenue) AS DECIMAL(28,2)) AS TotalRevenue,
        CAST(count(DISTINCT InvoiceNo) AS BIGINT) AS TotalOrders,
        CAST(sum(Quantity) AS BIGINT) AS TotalUnitsSold,
-       round(avg(CAST(UnitPrice AS DOUBLE)) * 100) / 100 AS AvgUnitPrice
+       round(CAST(sum(UnitPrice) AS DOUBLE) / count(UnitPrice) * 100) / 100 AS AvgUnitPrice
 FROM clean GROUP BY StockCode, Description
 ORDER BY Rank LIMIT 20
 """
@@ -282,7 +266,7 @@ country_counts AS (
          CAST(sum(Revenue) AS DECIMAL(28,2)) AS LifetimeRevenue,
          CAST(count(DISTINCT InvoiceNo) AS BIGINT) AS TotalOrders,
          CAST(sum(Quantity) AS BIGINT) AS TotalItemsBought,
-         round(avg(CAST(Revenue AS DOUBLE)) * 100) / 100 AS AvgOrderRevenue,
+         round(CAST(sum(Revenue) AS DOUBLE) / count(Revenue) * 100) / 100 AS AvgOrderRevenue,
          min(InvoiceDate) AS FirstPurchase, max(InvoiceDate) AS LastPurchase
   FROM clean GROUP BY CustomerID
 )

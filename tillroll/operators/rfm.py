@@ -15,11 +15,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import half_even, half_up, ratio
+from tillroll.functions.money import exact_mean, half_even, half_up, ratio
 from tillroll.functions.ranking import global_row_number, quantile_bucket, top_k
 from tillroll.functions.timeparts import whole_days
 from tillroll.operators.cleaning import CLEAN_LINES_SQL
 from tillroll.schemas import MONEY_SUM
+from tillroll.workspace import materialize
 
 SEGMENTS = ["Champions", "Loyal Customers", "Potential Loyalists", "At Risk", "Lost Customers"]
 
@@ -77,6 +78,8 @@ def rfm_scores(metrics: DataFrame, q: int = 4, n: int | None = None) -> DataFram
     ``n`` (the number of customers) is counted once if not given; the three
     rankings share it.
     """
+    # The three rankings and the count read the per-customer table, so it is stored once.
+    metrics = materialize(metrics)
     if n is None:
         n = metrics.count()
     scored = metrics
@@ -123,10 +126,10 @@ def segment_profile(rfm: DataFrame) -> DataFrame:
     """Per segment: customers, mean recency and frequency, revenue total and mean, and shares."""
     per_segment = rfm.groupBy("Segment").agg(
         F.count(F.lit(1)).alias("Customers"),
-        F.avg("Recency").alias("AvgRecency"),
-        F.avg("Frequency").alias("AvgFrequency"),
+        exact_mean("Recency").alias("AvgRecency"),
+        exact_mean("Frequency").alias("AvgFrequency"),
         F.sum("Monetary").alias("_rev"),
-        F.avg(F.col("Monetary").cast("double")).alias("AvgRevenue"),
+        exact_mean("Monetary").alias("AvgRevenue"),
     )
     totals = rfm.agg(F.count(F.lit(1)).alias("_n"), F.sum("Monetary").alias("_t"))
     shaped = per_segment.crossJoin(F.broadcast(totals)).select(
@@ -153,11 +156,11 @@ def segment_summary(rfm: DataFrame) -> DataFrame:
         rfm.groupBy("Segment")
         .agg(
             F.count(F.lit(1)).alias("CustomerCount"),
-            half_up(F.avg("Recency"), 1).alias("AvgRecencyDays"),
-            half_up(F.avg("Frequency"), 1).alias("AvgOrderFrequency"),
-            half_up(F.avg(F.col("Monetary").cast("double"))).alias("AvgMonetaryValue"),
+            half_up(exact_mean("Recency"), 1).alias("AvgRecencyDays"),
+            half_up(exact_mean("Frequency"), 1).alias("AvgOrderFrequency"),
+            half_up(exact_mean("Monetary")).alias("AvgMonetaryValue"),
             F.sum("Monetary").cast(MONEY_SUM).alias("TotalSegmentRevenue"),
-            half_up(F.avg("RFM_Score"), 1).alias("AvgRFMScore"),
+            half_up(exact_mean("RFM_Score"), 1).alias("AvgRFMScore"),
         )
         .orderBy(F.col("TotalSegmentRevenue").desc(), F.col("Segment"))
     )

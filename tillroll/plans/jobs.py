@@ -27,7 +27,7 @@ from tillroll.operators.cleaning import clean_transactions as _clean
 from tillroll.sources import files, landing, synth
 from tillroll.sources.tables import read_invoice_lines, read_raw_lines, read_table, table_path
 from tillroll.streaming import lines as streams
-from tillroll.workspace import output_dir
+from tillroll.workspace import materialize, output_dir
 
 # The reference time of the slow-mover report when the caller gives none is
 # the current UTC time; jobs that must be repeatable pass one explicitly.
@@ -331,7 +331,7 @@ def approx_top_products(spark, data_dir):
 
 # BI feed and report figures.
 def dashboard_feed(spark, data_dir):
-    clean = clean_lines(spark, data_dir)
+    clean = materialize(clean_lines(spark, data_dir))
     series = forecast.monthly_series(clean)
     ahead = forecast.revenue_forecast(series, forecast.forecast_fit(series))
     return feed.dashboard_feed(clean, kpis.kpi_summary(clean), rfm.rfm_segments(clean), ahead)
@@ -342,7 +342,7 @@ def feed_value_total(spark, data_dir, periods: list[str] | None = None):
 
 
 def business_report_figures(spark, data_dir):
-    clean = clean_lines(spark, data_dir)
+    clean = materialize(clean_lines(spark, data_dir))
     series = forecast.monthly_series(clean)
     fit = forecast.forecast_fit(series)
     return feed.business_report_figures(

@@ -31,6 +31,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def materialize(df):
+    """Compute ``df`` once into the checkpoint folder and continue from the stored copy.
+
+    Used where several branches of a plan read the same intermediate table:
+    without it each branch would rescan and reshuffle the lines (filters
+    pushed into each branch keep Spark from reusing the exchange). A reliable
+    checkpoint survives lost executors, unlike a cache.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def output_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
     """A folder for one job's outputs: ``base`` if given, else a fresh one under the shared root."""
     if base:
