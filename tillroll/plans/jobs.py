@@ -24,6 +24,7 @@ from tillroll.operators import (
     rfm,
 )
 from tillroll.operators.cleaning import clean_transactions as _clean
+from tillroll.plans import run
 from tillroll.sources import files, landing, synth
 from tillroll.sources.tables import read_invoice_lines, read_raw_lines, read_table, table_path
 from tillroll.streaming import lines as streams
@@ -386,3 +387,12 @@ def stream_customer_upsert(spark, data_dir, base: str | None = None):
 def stream_quality_monitor(spark, data_dir, base: str | None = None):
     out = output_dir(spark, "stream_quality_monitor", base)
     return streams.stream_quality_monitor(spark, table_path(data_dir, "invoice_lines"), out)
+
+
+# The end-to-end run and the exploratory step, writing under a fresh output folder.
+def analytics_run(spark, data_dir, base: str | None = None):
+    return run.analytics_run(spark, read_raw_lines(spark, data_dir), output_dir(spark, "analytics_run", base))
+
+
+def exploratory_tables(spark, data_dir, base: str | None = None):
+    return run.exploratory_tables(clean_lines(spark, data_dir), output_dir(spark, "exploratory_tables", base))
