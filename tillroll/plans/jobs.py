@@ -91,6 +91,10 @@ def read_raw_csv(spark, data_dir):
     return landing.read_raw_csv(read_table(spark, data_dir, "landing_rows"))
 
 
+def landing_quarantine(spark, data_dir):
+    return landing.quarantine(read_table(spark, data_dir, "landing_rows"))
+
+
 def landing_to_clean(spark, data_dir):
     parsed = landing.read_raw_csv(read_table(spark, data_dir, "landing_rows"))
     return _clean(parsed)
@@ -355,6 +359,13 @@ def business_report_figures(spark, data_dir):
     )
 
 
+def table_row_counts(spark, data_dir):
+    clean = clean_lines(spark, data_dir)
+    return files.table_row_counts(
+        {"transactions": clean, "customer_summary": kpis.customer_summary(clean), "rfm_segments": rfm.rfm_segments(clean)}
+    )
+
+
 def publish_tables(spark, data_dir, base: str | None = None):
     clean = clean_lines(spark, data_dir)
     return files.publish_tables(

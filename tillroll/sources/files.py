@@ -75,6 +75,15 @@ def exists(spark: SparkSession, path: str) -> bool:
 PUBLISHED = ["transactions", "customer_summary", "rfm_segments"]
 
 
+def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, row_count) for each named table, one global count each, stacked."""
+    counts = [df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")) for name, df in tables.items()]
+    result = counts[0]
+    for c in counts[1:]:
+        result = result.unionByName(c)
+    return result
+
+
 def publish_tables(
     spark: SparkSession, clean: DataFrame, customers: DataFrame, rfm: DataFrame, base: str
 ) -> DataFrame:
@@ -91,12 +100,8 @@ def publish_tables(
             continue
         write_table(df, f"{base}/{name}")
         written.append(name)
-    counts = []
+    tables = {}
     for name in written:
-        table = spark.read.parquet(f"{base}/{name}")
-        table.createOrReplaceTempView(name)
-        counts.append(table.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("row_count")))
-    result = counts[0]
-    for c in counts[1:]:
-        result = result.unionByName(c)
-    return result
+        tables[name] = spark.read.parquet(f"{base}/{name}")
+        tables[name].createOrReplaceTempView(name)
+    return table_row_counts(tables)
