@@ -1,15 +1,19 @@
-"""Exact quantiles, summary statistics and equal-width histograms.
+"""Exact quantiles, summary statistics and equal-width histograms from value counts.
+
+Every statistic here starts from ``value_counts``: the distinct values of a
+column (per group) with their multiplicities, computed in one
+partial-aggregated pass over the input and stored once. Quantiles,
+moments, capping and histogram bins are then computed on that table, which
+is never larger than the input and usually far smaller (prices, order
+counts and day counts repeat), so the input is read once however many
+statistics are asked for.
 
 Exact quantiles interpolate linearly between order statistics: for m sorted
-values and probability p the position is p (m - 1), and the result lies
-between the values at ranks floor and floor + 1 of that position.
-
-Spark's ``percentile`` keeps every distinct value of a group in one buffer.
-``exact_quantiles`` instead counts each distinct value (a partial-aggregated
-shuffle), numbers the counted values with a distributed running total, and
-looks the wanted ranks up with an equi-join on the group key. No task ever
-holds a whole group, and the looked-up ranks are a table of groups x
-probabilities.
+values and probability p the position is p (m - 1). Spark's ``percentile``
+keeps every distinct value of a group in one buffer; here the counted values
+are numbered with a distributed running total and the wanted ranks are
+looked up with an equi-join on the group key, so no task holds a whole
+group.
 """
 
 from __future__ import annotations
@@ -17,37 +21,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import exact_mean, half_even
+from tillroll.functions.money import half_even, ratio
 from tillroll.functions.ranking import running_total
 from tillroll.workspace import materialize
 
 _ONE_GROUP = "_all"
+VALUE, COUNT = "_v", "_c"
 
 
-def exact_quantiles(
-    df: DataFrame,
-    value: str,
-    probs: list[float],
-    by: list[str] | None = None,
-    names: list[str] | None = None,
-) -> DataFrame:
-    """One row per ``by`` group with a double column per probability (named ``names``).
+def value_counts(df: DataFrame, value: str, by: list[str] | None = None) -> DataFrame:
+    """Stored table of (by..., ``_v``, ``_c``): each non-null value of ``value`` and how often it occurs."""
+    by = list(by or [])
+    base = df.select(*by, F.col(value).alias(VALUE)).where(F.col(VALUE).isNotNull())
+    return materialize(base.groupBy(*by, VALUE).agg(F.count(F.lit(1)).alias(COUNT)))
 
-    Null values are left out; a group without values gets no row.
-    """
+
+def _keys(counts: DataFrame, by: list[str]) -> tuple[DataFrame, list[str]]:
+    if by:
+        return counts, by
+    return counts.withColumn(_ONE_GROUP, F.lit(0)), [_ONE_GROUP]
+
+
+def quantiles_of_counts(
+    counts: DataFrame, probs: list[float], by: list[str] | None = None, names: list[str] | None = None
+) -> DataFrame:
+    """One row per group with a double column per probability, from a value-count table."""
     by = list(by or [])
     names = list(names or [f"p{int(round(p * 100))}" for p in probs])
-    keys = by or [_ONE_GROUP]
-    base = df.select(*by, F.col(value).alias("_v")).where(F.col("_v").isNotNull())
-    if not by:
-        base = base.withColumn(_ONE_GROUP, F.lit(0))
-    # Distinct values with their counts, stored once: counted, sampled and joined below.
-    counted = materialize(base.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c")))
-    order = [F.col(k) for k in keys] + [F.col("_v")]
-    cum, _ = running_total(counted, order, F.col("_c"), "_before")
-    group_start = cum.groupBy(*keys).agg(
-        F.min("_before").alias("_start"), F.sum("_c").alias("_m")
-    )
+    counted, keys = _keys(counts, by)
+    order = [F.col(k) for k in keys] + [F.col(VALUE)]
+    cum, _ = running_total(counted, order, F.col(COUNT), "_before")
+    group_start = cum.groupBy(*keys).agg(F.min("_before").alias("_start"), F.sum(COUNT).alias("_m"))
     ranked = cum.join(group_start, keys).withColumn("_lo", F.col("_before") - F.col("_start"))
 
     # Wanted ranks per group, with the group keys renamed so the joins below are unambiguous.
@@ -72,10 +76,10 @@ def exact_quantiles(
     def pick(rank_col: str, out: str) -> DataFrame:
         cond = [F.col(k) == F.col(alias) for k, alias in renamed.items()] + [
             F.col("_lo") <= F.col(rank_col),
-            F.col(rank_col) < F.col("_lo") + F.col("_c"),
+            F.col(rank_col) < F.col("_lo") + F.col(COUNT),
         ]
-        return ranked.select(*keys, "_lo", "_c", "_v").join(wanted, cond).select(
-            *keys, "_i", "_frac", F.col("_v").cast("double").alias(out)
+        return ranked.select(*keys, "_lo", COUNT, VALUE).join(wanted, cond).select(
+            *keys, "_i", "_frac", F.col(VALUE).cast("double").alias(out)
         )
 
     lo = pick("_k", "_a")
@@ -85,106 +89,142 @@ def exact_quantiles(
     )
     out = interp.groupBy(*keys).pivot("_i", list(range(len(probs)))).agg(F.first("_q"))
     out = out.select(*keys, *[F.col(str(i)).alias(name) for i, name in enumerate(names)])
-    return out.drop(_ONE_GROUP) if not by else out
+    return out if by else out.drop(_ONE_GROUP)
 
 
-def exact_quantile_value(df: DataFrame, value: str, p: float, by: list[str] | None = None) -> DataFrame:
-    """Single-probability form of ``exact_quantiles``: column ``q``."""
-    return exact_quantiles(df, value, [p], by, ["q"])
+def exact_quantiles(
+    df: DataFrame,
+    value: str,
+    probs: list[float],
+    by: list[str] | None = None,
+    names: list[str] | None = None,
+) -> DataFrame:
+    """One row per ``by`` group with a double column per probability; nulls left out, empty groups absent."""
+    return quantiles_of_counts(value_counts(df, value, by), probs, by, names)
 
 
 STAT_COLUMNS = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
 
 
-def describe(df: DataFrame, value: str, by: list[str] | None = None) -> DataFrame:
-    """count, mean, sample std, min, exact quartiles and max, rounded half-even to 2 places.
+def describe_counts(counts: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """count, mean, sample std, min, exact quartiles and max from a value-count table (2 places).
 
-    With ``by`` there is one row per group; without it exactly one row, also
-    for empty input (count 0, the rest null).
+    The mean is the exact sum over the count; the deviation is taken around
+    that mean in a second pass over the (small) count table. Without ``by``
+    there is exactly one row, also for empty input (count 0, the rest null).
     """
     by = list(by or [])
-    v = F.col(value).cast("double")
-    moments = df.groupBy(*by).agg(
-        F.count(F.col(value)).alias("count"),
-        exact_mean(F.col(value)).alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        F.max(v).alias("max"),
+    v, c = F.col(VALUE), F.col(COUNT)
+    first = counts.groupBy(*by).agg(
+        F.sum(c).alias("count"),
+        ratio(F.sum(v * c), F.sum(c)).alias("mean"),
+        F.min(v).cast("double").alias("min"),
+        F.max(v).cast("double").alias("max"),
     )
-    quartiles = exact_quantiles(df, value, [0.25, 0.5, 0.75], by, ["q25", "q50", "q75"])
+    centred = counts.join(first.select(*by, "mean"), by) if by else counts.crossJoin(first.select("mean"))
+    spread = centred.groupBy(*by).agg(
+        F.sqrt(
+            F.try_divide(F.sum(F.pow(v.cast("double") - F.col("mean"), 2) * c), F.sum(c) - 1)
+        ).alias("std")
+    )
+    quartiles = quantiles_of_counts(counts, [0.25, 0.5, 0.75], by, ["q25", "q50", "q75"])
     if by:
-        joined = moments.join(quartiles, by, "left")
+        joined = first.join(spread, by, "left").join(quartiles, by, "left")
     else:
-        # A global aggregate always has one row, so the statistics keep theirs on empty input.
-        one_row = quartiles.agg(*[F.max(c).alias(c) for c in ["q25", "q50", "q75"]])
-        joined = moments.crossJoin(one_row)
+        # Global aggregates always have one row, so the statistics keep theirs on empty input.
+        one_q = quartiles.agg(*[F.max(q).alias(q) for q in ["q25", "q50", "q75"]])
+        joined = first.crossJoin(spread).crossJoin(one_q)
+    std = F.when(F.col("count") >= 2, F.col("std"))
     return joined.select(
         *by,
-        F.col("count").cast("bigint").alias("count"),
-        *[half_even(F.col(c)).alias(c) for c in STAT_COLUMNS[1:]],
+        F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
+        half_even(F.col("mean")).alias("mean"),
+        half_even(std).alias("std"),
+        *[half_even(F.col(s)).alias(s) for s in STAT_COLUMNS[3:]],
     )
 
 
-def _edges(lo: Column, hi: Column, bins: int) -> tuple[Column, Column]:
-    """Histogram range; a constant input is widened by 0.5 each way."""
-    same = lo == hi
-    return F.when(same, lo - 0.5).otherwise(lo), F.when(same, hi + 0.5).otherwise(hi)
+def describe(df: DataFrame, value: str, by: list[str] | None = None) -> DataFrame:
+    """The eight summary statistics of ``value`` (per ``by`` group), reading ``df`` once."""
+    return describe_counts(value_counts(df, value, by), by)
+
 
+def _edge(i: Column, bins: int) -> Column:
+    width = (F.col("_hi") - F.col("_lo")) / float(bins)
+    return F.when(i >= bins, F.col("_hi")).otherwise(F.col("_lo") + i.cast("double") * width)
 
-def histogram(values: DataFrame, value: str, bins: int) -> DataFrame:
-    """Equal-width histogram of a double column from its minimum to its maximum.
+
+def histogram_of_counts(counts: DataFrame, bins: int) -> DataFrame:
+    """Equal-width histogram of a value-count table from its smallest to its largest value.
 
     Bin k (1-based) covers [lo_k, hi_k); the last bin also holds its upper
-    edge. Every bin is returned, empty ones with n = 0. The bin table is as
-    long as ``bins``, so joining it is bounded whatever the data size.
+    edge; a constant input is widened by 0.5 each way. Every bin is returned,
+    empty ones with n = 0. The bin grid is as long as ``bins``.
     """
-    v = F.col(value).cast("double")
-    spark = values.sparkSession
-    bounds = values.agg(F.min(v).alias("_min"), F.max(v).alias("_max"))
-    lo, hi = _edges(F.col("_min"), F.col("_max"), bins)
-    bounds = bounds.select(lo.alias("_lo"), hi.alias("_hi")).where(F.col("_lo").isNotNull())
+    spark = counts.sparkSession
+    v = F.col(VALUE).cast("double")
+    bounds = counts.agg(F.min(v).alias("_min"), F.max(v).alias("_max"))
+    same = F.col("_min") == F.col("_max")
+    bounds = bounds.select(
+        F.when(same, F.col("_min") - 0.5).otherwise(F.col("_min")).alias("_lo"),
+        F.when(same, F.col("_max") + 0.5).otherwise(F.col("_max")).alias("_hi"),
+    ).where(F.col("_lo").isNotNull())
     width = (F.col("_hi") - F.col("_lo")) / float(bins)
-
-    def edge(i: Column) -> Column:
-        return F.when(i >= bins, F.col("_hi")).otherwise(F.col("_lo") + i.cast("double") * width)
-
     raw = F.floor((v - F.col("_lo")) / width).cast("int")
-    idx0 = F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))
-    located = values.where(v.isNotNull()).crossJoin(F.broadcast(bounds)).withColumn("_i", idx0)
+    located = counts.crossJoin(F.broadcast(bounds)).withColumn(
+        "_i", F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1))
+    )
     # Settle values that floating-point rounding put one bin off its edges.
     located = located.withColumn(
-        "_i", F.when((F.col("_i") > 0) & (v < edge(F.col("_i"))), F.col("_i") - 1).otherwise(F.col("_i"))
+        "_i", F.when((F.col("_i") > 0) & (v < _edge(F.col("_i"), bins)), F.col("_i") - 1).otherwise(F.col("_i"))
     ).withColumn(
         "_i",
-        F.when((F.col("_i") < bins - 1) & (v >= edge(F.col("_i") + 1)), F.col("_i") + 1).otherwise(F.col("_i")),
+        F.when((F.col("_i") < bins - 1) & (v >= _edge(F.col("_i") + 1, bins)), F.col("_i") + 1).otherwise(
+            F.col("_i")
+        ),
     )
-    counts = located.groupBy("_i").agg(F.count(F.lit(1)).alias("n"))
+    filled = located.groupBy("_i").agg(F.sum(COUNT).alias("n"))
     grid = spark.range(bins).select(F.col("id").cast("int").alias("_i")).crossJoin(F.broadcast(bounds))
-    return (
-        grid.join(counts, "_i", "left")
-        .select(
-            (F.col("_i") + 1).cast("int").alias("bin"),
-            edge(F.col("_i")).alias("bin_lo"),
-            edge(F.col("_i") + 1).alias("bin_hi"),
-            F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
-        )
+    return grid.join(filled, "_i", "left").select(
+        (F.col("_i") + 1).cast("int").alias("bin"),
+        _edge(F.col("_i"), bins).alias("bin_lo"),
+        _edge(F.col("_i") + 1, bins).alias("bin_hi"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
     )
 
 
-def capped_at_quantile(values: DataFrame, value: str, p: float) -> DataFrame:
-    """Replace values above their exact ``p`` quantile by that quantile (capped, not dropped)."""
-    q = exact_quantile_value(values, value, p)
-    v = F.col(value).cast("double")
-    return values.crossJoin(F.broadcast(q)).select(
-        F.when(v > F.col("q"), F.col("q")).otherwise(v).alias(value)
+def histogram(values: DataFrame, value: str, bins: int) -> DataFrame:
+    """Equal-width histogram of a column (see ``histogram_of_counts``)."""
+    return histogram_of_counts(value_counts(values, value), bins)
+
+
+def capped_counts(counts: DataFrame, cap: DataFrame) -> DataFrame:
+    """A value-count table with values above ``cap`` (a one-row table with column ``q``) set to it."""
+    v = F.col(VALUE).cast("double")
+    joined = counts.crossJoin(F.broadcast(cap))
+    return (
+        joined.select(F.when(v > F.col("q"), F.col("q")).otherwise(v).alias(VALUE), F.col(COUNT))
+        .groupBy(VALUE)
+        .agg(F.sum(COUNT).alias(COUNT))
     )
 
 
+def mean_of_counts(counts: DataFrame) -> DataFrame:
+    """One row: the mean of a value-count table's values (null if empty)."""
+    return counts.agg(ratio(F.sum(F.col(VALUE) * F.col(COUNT)), F.sum(COUNT)).alias("mean"))
+
+
 __all__ = [
+    "COUNT",
     "STAT_COLUMNS",
-    "capped_at_quantile",
+    "VALUE",
+    "capped_counts",
     "describe",
-    "exact_quantile_value",
+    "describe_counts",
     "exact_quantiles",
     "histogram",
+    "histogram_of_counts",
+    "mean_of_counts",
+    "quantiles_of_counts",
+    "value_counts",
 ]

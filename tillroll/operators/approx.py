@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.ranking import top_k
 from tillroll.schemas import MONEY_SUM
+from tillroll.workspace import materialize
 
 QUANTILE_PROBS = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
@@ -33,12 +34,18 @@ def approx_monthly_customers(
     error) are replaced by exact counts over those months only, found with a
     semi join on the few small months.
     """
-    est = clean.groupBy("YearMonth").agg(
-        F.sum("Revenue").cast(MONEY_SUM).alias("Revenue"),
-        F.approx_count_distinct("CustomerID", rsd).alias("_c"),
-        F.approx_count_distinct("InvoiceNo", rsd).alias("_o"),
+    est = materialize(
+        clean.groupBy("YearMonth").agg(
+            F.sum("Revenue").cast(MONEY_SUM).alias("Revenue"),
+            F.approx_count_distinct("CustomerID", rsd).alias("_c"),
+            F.approx_count_distinct("InvoiceNo", rsd).alias("_o"),
+        )
     )
     small = est.where((F.col("_c") < exact_below) | (F.col("_o") < exact_below)).select("YearMonth")
+    if small.isEmpty():
+        return est.select(
+            "YearMonth", "Revenue", F.col("_c").alias("ApproxCustomers"), F.col("_o").alias("ApproxOrders")
+        )
     exact = (
         clean.join(F.broadcast(small), clean["YearMonth"].eqNullSafe(small["YearMonth"]), "left_semi")
         .groupBy("YearMonth")

@@ -10,13 +10,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.stats import (
+    COUNT,
     STAT_COLUMNS,
-    capped_at_quantile,
+    VALUE,
+    capped_counts,
     describe,
-    exact_quantile_value,
-    exact_quantiles,
-    histogram,
+    histogram_of_counts,
+    mean_of_counts,
+    quantiles_of_counts,
+    value_counts,
 )
+from tillroll.workspace import materialize
 
 CORRELATION_VARIABLES = ["Quantity", "UnitPrice", "Revenue", "OrderYear", "OrderMonth", "OrderDay"]
 RFM_METRICS = ["Recency", "Frequency", "Monetary"]
@@ -34,21 +38,27 @@ def _invoice_totals(clean: DataFrame) -> DataFrame:
     )
 
 
+def _with_marks(counts: DataFrame, bins: int, median: bool) -> DataFrame:
+    hist = histogram_of_counts(counts, bins)
+    marks = mean_of_counts(counts)
+    if median:
+        mid = quantiles_of_counts(counts, [0.5], names=["median"]).agg(F.max("median").alias("median"))
+        marks = marks.crossJoin(mid)
+    return hist.crossJoin(F.broadcast(marks))
+
+
 def order_frequency_histogram(clean: DataFrame, cap: int = 30, bins: int = 30) -> DataFrame:
     """Distinct orders per customer, capped at ``cap``, in ``bins`` bins; mean and median after capping."""
-    capped = _orders_per_customer(clean).select(
-        F.when(F.col("v") > cap, F.lit(cap)).otherwise(F.col("v")).cast("double").alias("v")
-    )
-    marks = capped.agg(F.avg("v").alias("mean")).crossJoin(
-        exact_quantile_value(capped, "v", 0.5).agg(F.max("q").alias("median"))
-    )
-    return histogram(capped, "v", bins).crossJoin(F.broadcast(marks))
+    counts = value_counts(_orders_per_customer(clean), "v")
+    limit = clean.sparkSession.range(1).select(F.lit(float(cap)).alias("q"))
+    return _with_marks(materialize(capped_counts(counts, limit)), bins, median=True)
 
 
 def _capped_histogram(values: DataFrame, bins: int, p: float) -> DataFrame:
-    capped = capped_at_quantile(values, "v", p)
-    marks = capped.agg(F.avg("v").alias("mean"))
-    return histogram(capped, "v", bins).crossJoin(F.broadcast(marks))
+    """Histogram of values capped at their exact ``p`` quantile, from one pass over ``values``."""
+    counts = value_counts(values, "v")
+    cap = quantiles_of_counts(counts, [p], names=["q"])
+    return _with_marks(materialize(capped_counts(counts, cap)), bins, median=False)
 
 
 def order_revenue_histogram(clean: DataFrame, bins: int = 50, p: float = 0.99) -> DataFrame:
@@ -58,7 +68,7 @@ def order_revenue_histogram(clean: DataFrame, bins: int = 50, p: float = 0.99) -
 
 def line_revenue_histogram(clean: DataFrame, bins: int = 60, p: float = 0.99) -> DataFrame:
     """Line revenue capped at its exact ``p`` quantile, in ``bins`` bins; capped mean."""
-    return _capped_histogram(clean.select(F.col("Revenue").cast("double").alias("v")), bins, p)
+    return _capped_histogram(clean.select(F.col("Revenue").alias("v")), bins, p)
 
 
 def _pair_corr(a: str, b: str) -> Column:
@@ -108,22 +118,26 @@ def describe_rfm(rfm: DataFrame) -> DataFrame:
 
 
 def segment_box_stats(rfm: DataFrame) -> DataFrame:
-    """Box-plot figures per (metric, segment): quartiles, whiskers, outlier count, display order."""
-    long = _long_rfm(rfm)
+    """Box-plot figures per (metric, segment): quartiles, whiskers, outlier count, display order.
+
+    Everything comes from the per-(metric, segment) value counts: the
+    whiskers are the extreme values inside the fences, and the values
+    outside the whiskers are exactly those outside the fences.
+    """
     keys = ["metric", "Segment"]
-    quart = exact_quantiles(long, "value", [0.25, 0.5, 0.75], keys, ["Q1", "Median", "Q3"])
+    counts = value_counts(_long_rfm(rfm), "value", keys)
+    quart = quantiles_of_counts(counts, [0.25, 0.5, 0.75], keys, ["Q1", "Median", "Q3"])
     fenced = quart.withColumns(
         {
             "_lo": F.col("Q1") - 1.5 * (F.col("Q3") - F.col("Q1")),
             "_hi": F.col("Q3") + 1.5 * (F.col("Q3") - F.col("Q1")),
         }
     )
-    v = F.col("value")
-    # Values outside the whiskers are exactly the values outside the fences, so one pass gives both.
-    inside = long.join(F.broadcast(fenced), keys).groupBy(*keys).agg(
+    v = F.col(VALUE).cast("double")
+    inside = counts.join(F.broadcast(fenced), keys).groupBy(*keys).agg(
         F.min(F.when(v >= F.col("_lo"), v)).alias("WhiskerLow"),
         F.max(F.when(v <= F.col("_hi"), v)).alias("WhiskerHigh"),
-        F.count_if((v < F.col("_lo")) | (v > F.col("_hi"))).alias("Outliers"),
+        F.sum(F.when((v < F.col("_lo")) | (v > F.col("_hi")), F.col(COUNT)).otherwise(0)).alias("Outliers"),
     )
     table = fenced.join(inside, keys)
     sort_key = F.when(F.col("metric") == "Recency", -F.col("Median")).otherwise(F.col("Median"))

@@ -406,4 +406,5 @@ def analytics_run(spark, data_dir, base: str | None = None):
 
 
 def exploratory_tables(spark, data_dir, base: str | None = None):
-    return run.exploratory_tables(clean_lines(spark, data_dir), output_dir(spark, "exploratory_tables", base))
+    clean = materialize(clean_lines(spark, data_dir))
+    return run.exploratory_tables(clean, output_dir(spark, "exploratory_tables", base))
