@@ -234,8 +234,9 @@ def kpis_by_country(clean: DataFrame) -> DataFrame:
     return kpi_summary(clean.where(F.col("Country").isNotNull()), by=["Country"], with_months=False)
 
 
-# Reference SQL (DuckDB).
-CUSTOMER_SUMMARY_SQL = CLEAN_LINES_SQL + """,
+# Reference SQL (DuckDB). The customer summary as a common table expression
+# ``customer_summary`` that follows the clean-lines expression.
+CUSTOMER_SUMMARY_CTE = """,
 country_counts AS (
   SELECT CustomerID, Country, count(*) AS n FROM clean WHERE Country IS NOT NULL
   GROUP BY CustomerID, Country
@@ -244,22 +245,73 @@ country_counts AS (
     SELECT CustomerID, Country,
            row_number() OVER (PARTITION BY CustomerID ORDER BY n DESC, Country) AS k
     FROM country_counts) WHERE k = 1
-), per_customer AS (
+), customer_totals AS (
   SELECT CustomerID, CAST(sum(Revenue) AS DECIMAL(28,2)) AS TotalRevenue,
          CAST(count(DISTINCT InvoiceNo) AS BIGINT) AS TotalOrders,
          CAST(sum(Quantity) AS BIGINT) AS TotalItems,
          min(InvoiceDate) AS FirstPurchase, max(InvoiceDate) AS LastPurchase
-  FROM clean GROUP BY CustomerID
+  FROM clean WHERE CustomerID IS NOT NULL GROUP BY CustomerID
+), customer_summary AS (
+  SELECT p.CustomerID, p.TotalRevenue, p.TotalOrders, p.TotalItems, p.FirstPurchase, p.LastPurchase,
+         m.Country,
+         round_even(CAST(p.TotalRevenue AS DOUBLE) / nullif(p.TotalOrders, 0) * 100, 0) / 100
+           AS AvgOrderValue,
+         CAST(floor(date_diff('microsecond', p.FirstPurchase, p.LastPurchase) / 86400000000.0)
+              AS BIGINT) AS TenureDays
+  FROM customer_totals p LEFT JOIN main_country m USING (CustomerID)
 )
-SELECT p.CustomerID, p.TotalRevenue, p.TotalOrders, p.TotalItems, p.FirstPurchase, p.LastPurchase,
-       m.Country,
-       round_even(CAST(p.TotalRevenue AS DOUBLE) / nullif(p.TotalOrders, 0) * 100, 0) / 100
-         AS AvgOrderValue,
-       CAST(floor(date_diff('microsecond', p.FirstPurchase, p.LastPurchase) / 86400000000.0)
-            AS BIGINT) AS TenureDays
-FROM per_customer p LEFT JOIN main_country m USING (CustomerID)
 """
 
+CUSTOMER_SUMMARY_SQL = CLEAN_LINES_SQL + CUSTOMER_SUMMARY_CTE + "SELECT * FROM customer_summary"
+
+
+def kpi_sql(by_country: bool) -> str:
+    """Reference SQL (DuckDB) of the headline KPIs, whole or per market, without the month map."""
+    g = "Country" if by_country else "'ALL'"
+    where = "WHERE Country IS NOT NULL" if by_country else ""
+    first = "g.grp AS Country, " if by_country else ""
+    return CLEAN_LINES_SQL + f""",
+base AS (SELECT {g} AS grp, * FROM clean {where}),
+groups AS (SELECT DISTINCT grp FROM base UNION SELECT 'ALL' WHERE NOT {str(by_country).lower()}),
+rev AS (SELECT grp, sum(Revenue) AS total_revenue FROM base GROUP BY grp),
+inv AS (SELECT grp, InvoiceNo, sum(Revenue) AS r FROM base WHERE InvoiceNo IS NOT NULL GROUP BY grp, InvoiceNo),
+invk AS (SELECT grp, count(*) AS total_orders, sum(r) AS inv_total FROM inv GROUP BY grp),
+cust AS (SELECT grp, CustomerID, count(DISTINCT InvoiceNo) AS n_inv, min(InvoiceDate) AS f,
+                max(InvoiceDate) AS l FROM base GROUP BY grp, CustomerID),
+bounds AS (SELECT grp, min(f) AS lo, max(l) AS hi FROM cust GROUP BY grp),
+flags AS (
+  SELECT c.grp, c.CustomerID, c.n_inv,
+         date_diff('microsecond', b.lo, c.f) * 2 <= date_diff('microsecond', b.lo, b.hi) AS early,
+         date_diff('microsecond', b.lo, c.l) * 2 > date_diff('microsecond', b.lo, b.hi) AS late
+  FROM cust c JOIN bounds b USING (grp) WHERE c.CustomerID IS NOT NULL
+),
+custk AS (SELECT grp, count(*) AS total_customers, count(*) FILTER (WHERE n_inv > 1) AS rep,
+                 count(*) FILTER (WHERE early) AS early, count(*) FILTER (WHERE early AND late) AS kept
+          FROM flags GROUP BY grp),
+months AS (SELECT grp, YearMonth, sum(Revenue) AS r FROM base WHERE YearMonth IS NOT NULL GROUP BY grp, YearMonth),
+growth AS (
+  SELECT grp, avg((CAST(r AS DOUBLE) / nullif(CAST(p AS DOUBLE), 0) - 1) * 100) AS gr
+  FROM (SELECT grp, r, lag(r) OVER (PARTITION BY grp ORDER BY YearMonth) AS p FROM months) GROUP BY grp
+)
+SELECT {first}CAST(coalesce(r.total_revenue, 0) AS DECIMAL(28,2)) AS total_revenue,
+       CAST(coalesce(i.total_orders, 0) AS BIGINT) AS total_orders,
+       CAST(coalesce(c.total_customers, 0) AS BIGINT) AS total_customers,
+       round_even(CAST(i.inv_total AS DOUBLE) / nullif(i.total_orders, 0) * 100, 0) / 100 AS avg_order_value,
+       coalesce(round_even(CAST(r.total_revenue AS DOUBLE) / nullif(c.total_customers, 0) * 100, 0) / 100, 0.0)
+         AS revenue_per_customer,
+       coalesce(round_even(CAST(c.rep * 100 AS DOUBLE) / nullif(c.total_customers, 0) * 100, 0) / 100, 0.0)
+         AS repeat_purchase_rate,
+       coalesce(round_even(CAST(c.kept * 100 AS DOUBLE) / nullif(c.early, 0) * 100, 0) / 100, 0.0)
+         AS customer_retention_rate,
+       round_even(gr.gr * 100, 0) / 100 AS avg_monthly_growth_pct
+FROM groups g LEFT JOIN rev r USING (grp) LEFT JOIN invk i USING (grp)
+     LEFT JOIN custk c USING (grp) LEFT JOIN growth gr USING (grp)
+"""
+
+
+KPIS_BY_COUNTRY_SQL = kpi_sql(True)
+SLICED_KPIS_SQL = kpi_sql(False)
+
 MONTHLY_GROWTH_SQL = CLEAN_LINES_SQL + """,
 months AS (
   SELECT YearMonth, CAST(sum(Revenue) AS DECIMAL(28,2)) AS Revenue

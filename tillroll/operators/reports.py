@@ -21,6 +21,8 @@ from tillroll.functions.money import exact_mean, half_up, ratio
 from tillroll.functions.ranking import top_k
 from tillroll.functions.timeparts import fractional_days
 from tillroll.operators.cleaning import CLEAN_LINES_SQL
+from tillroll.operators.kpis import CUSTOMER_SUMMARY_CTE
+from tillroll.operators.rfm import RFM_SEGMENTS_SQL
 
 
 
@@ -298,3 +300,32 @@ SELECT YearMonth, Country, CAST(sum(Revenue) AS DECIMAL(28,2)) AS Revenue,
        CAST(count(DISTINCT CustomerID) AS BIGINT) AS Customers
 FROM clean GROUP BY YearMonth, Country
 """
+
+REPEAT_CUSTOMERS_SQL = CLEAN_LINES_SQL + CUSTOMER_SUMMARY_CTE + """
+SELECT CustomerID, Country, TotalOrders, TotalRevenue, FirstPurchase, LastPurchase, TenureDays
+FROM customer_summary WHERE TotalOrders > 1
+"""
+
+TOP_CUSTOMERS_SQL = CLEAN_LINES_SQL + CUSTOMER_SUMMARY_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY TotalRevenue DESC, CustomerID) AS INTEGER) AS Rank,
+       CustomerID, TotalRevenue, TotalOrders, Country
+FROM customer_summary ORDER BY Rank LIMIT 10
+"""
+
+CUSTOMER_LIFETIME_VALUE_SQL = RFM_SEGMENTS_SQL + CUSTOMER_SUMMARY_CTE + """
+SELECT CAST(row_number() OVER (ORDER BY c.TotalRevenue DESC, c.CustomerID) AS INTEGER) AS Rank,
+       c.CustomerID, c.Country, c.TotalOrders, c.TotalRevenue AS CLV, c.AvgOrderValue, c.TenureDays,
+       CASE WHEN c.TenureDays > 0
+            THEN round(CAST(c.TotalRevenue AS DOUBLE) * 30 / c.TenureDays * 100) / 100
+            ELSE 0.0 END AS MonthlyValueRate,
+       coalesce(r.Segment, 'Unscored') AS RFM_Segment
+FROM customer_summary c LEFT JOIN rfm r USING (CustomerID)
+ORDER BY Rank LIMIT 50
+"""
+
+SEGMENT_BY_COUNTRY_SQL = RFM_SEGMENTS_SQL + CUSTOMER_SUMMARY_CTE + """
+SELECT c.Country, r.Segment, CAST(count(*) AS BIGINT) AS Customers,
+       CAST(sum(r.Monetary) AS DECIMAL(28,2)) AS Revenue
+FROM rfm r LEFT JOIN customer_summary c USING (CustomerID)
+GROUP BY c.Country, r.Segment
+"""

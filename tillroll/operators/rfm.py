@@ -255,3 +255,51 @@ FROM rfm GROUP BY Segment
 """
 
 RFM_TABLE_SQL = RFM_SEGMENTS_SQL + "SELECT * FROM rfm"
+
+SEGMENT_REVENUE_SQL = RFM_SEGMENTS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY Revenue DESC, Segment) AS INTEGER) AS Rank, Segment, Revenue
+FROM (SELECT Segment, CAST(sum(Monetary) AS DECIMAL(28,2)) AS Revenue FROM rfm GROUP BY Segment)
+"""
+
+SEGMENT_SUMMARY_SQL = RFM_SEGMENTS_SQL + """
+SELECT Segment, CAST(count(*) AS BIGINT) AS CustomerCount,
+       round(CAST(sum(Recency) AS DOUBLE) / count(Recency) * 10) / 10 AS AvgRecencyDays,
+       round(CAST(sum(Frequency) AS DOUBLE) / count(Frequency) * 10) / 10 AS AvgOrderFrequency,
+       round(CAST(sum(Monetary) AS DOUBLE) / count(Monetary) * 100) / 100 AS AvgMonetaryValue,
+       CAST(sum(Monetary) AS DECIMAL(28,2)) AS TotalSegmentRevenue,
+       round(CAST(sum(RFM_Score) AS DOUBLE) / count(RFM_Score) * 10) / 10 AS AvgRFMScore
+FROM rfm GROUP BY Segment
+"""
+
+SEGMENT_PROFILE_SQL = RFM_SEGMENTS_SQL + """,
+per AS (SELECT Segment, count(*) AS Customers,
+               CAST(sum(Recency) AS DOUBLE) / count(Recency) AS ar,
+               CAST(sum(Frequency) AS DOUBLE) / count(Frequency) AS af,
+               sum(Monetary) AS rev, CAST(sum(Monetary) AS DOUBLE) / count(Monetary) AS am
+        FROM rfm GROUP BY Segment),
+tot AS (SELECT count(*) AS n, sum(Monetary) AS t FROM rfm)
+SELECT CAST(row_number() OVER (ORDER BY rev DESC, Segment) AS INTEGER) AS Rank, Segment,
+       CAST(Customers AS BIGINT) AS Customers,
+       round_even(ar * 10, 0) / 10 AS AvgRecency, round_even(af * 10, 0) / 10 AS AvgFrequency,
+       round_even(CAST(rev AS DOUBLE) * 10, 0) / 10 AS TotalRevenue, round_even(am * 10, 0) / 10 AS AvgRevenue,
+       round_even(CAST(rev * 100 AS DOUBLE) / nullif(CAST(t AS DOUBLE), 0) * 10, 0) / 10 AS RevenueShare,
+       round_even(CAST(Customers * 100 AS DOUBLE) / nullif(n, 0) * 10, 0) / 10 AS CustomerShare
+FROM per, tot
+"""
+
+SEGMENT_SCATTER_SQL = RFM_SEGMENTS_SQL + """
+SELECT Segment, Frequency, CAST(floor(Monetary / 100.00) * 100.00 AS DECIMAL(28,2)) AS MonetaryBin,
+       CAST(count(*) AS BIGINT) AS Customers
+FROM rfm GROUP BY ALL
+"""
+
+CHAMPIONS_REVENUE_SHARE_SQL = RFM_SEGMENTS_SQL + """
+SELECT CAST(coalesce(sum(Monetary) FILTER (WHERE Segment = 'Champions'), 0) * 100 AS DOUBLE)
+         / nullif(CAST(sum(Monetary) AS DOUBLE), 0) AS ChampionsSharePct
+FROM rfm
+"""
+
+TOP_CHAMPIONS_SQL = RFM_SEGMENTS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY Monetary DESC, CustomerID) AS INTEGER) AS Rank, *
+FROM rfm WHERE Segment = 'Champions' ORDER BY Rank LIMIT 10
+"""

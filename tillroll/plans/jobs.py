@@ -100,7 +100,10 @@ def landing_to_clean(spark, data_dir):
     return _clean(parsed)
 
 
-def synth_transactions(spark, data_dir, n: int = 100_000, seed: int = 42):
+def synth_transactions(spark, data_dir, n: int | None = None, seed: int = 42):
+    """Synthetic lines shaped like the catalogue and markets; as many as the stored lines unless ``n`` is given."""
+    if n is None:
+        n = read_invoice_lines(spark, data_dir).count()
     return synth.synth_transactions(
         spark, read_table(spark, data_dir, "product_pool"), read_table(spark, data_dir, "country_mix"), n, seed
     )
@@ -367,7 +370,7 @@ def table_row_counts(spark, data_dir):
 
 
 def publish_tables(spark, data_dir, base: str | None = None):
-    clean = clean_lines(spark, data_dir)
+    clean = materialize(clean_lines(spark, data_dir))
     return files.publish_tables(
         spark, clean, kpis.customer_summary(clean), rfm.rfm_segments(clean), output_dir(spark, "published", base)
     )
