@@ -74,3 +74,13 @@ def test_ranks_survive_timestamps_in_the_order(spark):
     rows = numbered.orderBy("r").collect()
     assert [r["r"] for r in rows] == list(range(1, 2001))
     assert [(r["t"], r["id"]) for r in rows] == sorted((r["t"], r["id"]) for r in rows)
+
+
+def test_partition_offset_row_numbers(spark):
+    df = spark.range(3000).select((F.col("id") * 7919 % 89).alias("k"), F.col("id").cast("string").alias("id"))
+    order = [F.col("k"), F.col("id")]
+    numbered, _ = global_row_number(df, order, "r", max_rows_per_range=100, max_ranges=3)
+    got = sorted((r["r"], r["k"], r["id"]) for r in numbered.collect())
+    want = sorted((r["k"], r["id"]) for r in df.collect())
+    assert [g[0] for g in got] == list(range(1, 3001))
+    assert [(g[1], g[2]) for g in got] == want

@@ -20,6 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.workspace import materialize
+
 
 def top_k(df: DataFrame, n: int, order: list[Column], rank_col: str = "Rank") -> DataFrame:
     """The first ``n`` rows in ``order`` with a 1-based rank column in front.
@@ -125,9 +127,48 @@ def running_total(
     return numbered.drop("_rid", "_off", "_key", "_w"), n
 
 
+def _row_numbers_by_partition(df: DataFrame, order: list[Column], out: str, partitions: int) -> DataFrame:
+    """Row numbers for inputs too large for literal cut points.
+
+    The rows are range-partitioned and sorted once and stored with a
+    reliable checkpoint, which fixes each row's partition and position; the
+    number is then the partition's offset (from a table with one row per
+    partition, broadcast) plus the position within it. One shuffle, no
+    window over the data.
+    """
+    stored = materialize(df.repartitionByRange(partitions, *order).sortWithinPartitions(*order))
+    placed = stored.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
+    sizes = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_s"))
+    running = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    offsets = sizes.withColumn("_off", F.sum("_s").over(running) - F.col("_s")).drop("_s")
+    position = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
+    numbered = placed.join(F.broadcast(offsets), "_pid").withColumn(out, F.col("_off") + position + 1)
+    return numbered.drop("_pid", "_mid", "_off")
+
+
 def global_row_number(
-    df: DataFrame, order: list[Column], out: str = "RowNo", *, n: int | None = None, **kwargs
+    df: DataFrame,
+    order: list[Column],
+    out: str = "RowNo",
+    *,
+    n: int | None = None,
+    max_rows_per_range: int = 4_000_000,
+    max_ranges: int = 2048,
+    **kwargs,
 ) -> tuple[DataFrame, int]:
-    """Add ``out`` = row_number() over ``order`` (see ``running_total``) and return n."""
-    numbered, n = running_total(df, order, F.lit(1).cast("bigint"), out, n=n, **kwargs)
+    """Add ``out`` = row_number() over ``order`` (1-based) and return n.
+
+    Up to ``max_rows_per_range x max_ranges`` rows use ``running_total``;
+    beyond that the partition-offset method takes over, so no task ever
+    numbers more than about ``max_rows_per_range`` rows.
+    """
+    if n is None:
+        n = df.count()
+    if n > max_rows_per_range * max_ranges:
+        partitions = math.ceil(n / max_rows_per_range)
+        return _row_numbers_by_partition(df, order, out, partitions), n
+    numbered, n = running_total(
+        df, order, F.lit(1).cast("bigint"), out, n=n, max_rows_per_range=max_rows_per_range,
+        max_ranges=max_ranges, **kwargs
+    )
     return numbered.withColumn(out, (F.col(out) + 1).cast("bigint")), n
