@@ -67,6 +67,10 @@ def test_clean_lines_stream(landed):
     got = run_in_two_goes(streams.stream_clean_lines, landed, "clean")
     want = clean_transactions(table.select(*RAW_COLUMNS))
     assert Counter(got.collect()) == Counter(want.collect())
+    base = str(landed[3].getbasetemp() / "clean0" / "out")
+    hours = streams.read_quality_monitor(table.sparkSession, base).collect()
+    assert sum(r["Rows"] for r in hours) == table.count()
+    assert sum(r["Copies"] for r in hours) == table.count() - table.select(*RAW_COLUMNS).distinct().count()
 
 
 def test_customer_upsert_stream(landed):

@@ -35,3 +35,11 @@ def read_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight raw columns of the invoice lines (load time left out)."""
     return read_invoice_lines(spark, data_dir).select(*schemas.RAW_COLUMNS)
+
+
+def read_clean_table(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Reload a written clean line table (Parquet, or headered CSV) with its declared 14 columns."""
+    reader = spark.read.schema(schemas.TRANSACTIONS)
+    if fmt == "csv":
+        reader = reader.option("header", True).option("escape", '"')
+    return reader.format(fmt).load(path).select(*schemas.CLEAN_COLUMNS)
