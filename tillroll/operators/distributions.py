@@ -20,6 +20,8 @@ from tillroll.functions.stats import (
     quantiles_of_counts,
     value_counts,
 )
+from tillroll.operators.cleaning import CLEAN_LINES_SQL
+from tillroll.operators.rfm import RFM_SEGMENTS_SQL
 from tillroll.workspace import materialize
 
 CORRELATION_VARIABLES = ["Quantity", "UnitPrice", "Revenue", "OrderYear", "OrderMonth", "OrderDay"]
@@ -153,3 +155,25 @@ def segment_box_stats(rfm: DataFrame) -> DataFrame:
         F.col("Outliers").cast("bigint").alias("Outliers"),
         pos.cast("int").alias("Position"),
     )
+
+
+def _r2_sql(expr: str) -> str:
+    return f"round_even(({expr}) * 100, 0) / 100"
+
+
+def _describe_sql(value: str, source: str, label: str | None = None) -> str:
+    v = f"CAST({value} AS DOUBLE)"
+    r = _r2_sql
+    head = f"'{label}' AS metric, " if label else ""
+    return (
+        f"SELECT {head}CAST(count({value}) AS BIGINT) AS count, "
+        f"{r(f'CAST(sum({value}) AS DOUBLE) / nullif(count({value}), 0)')} AS mean, "
+        f"{r(f'stddev_samp({v})')} AS std, {r(f'min({v})')} AS min, "
+        f"{r(f'quantile_cont({v}, 0.25)')} AS q25, {r(f'quantile_cont({v}, 0.5)')} AS q50, "
+        f"{r(f'quantile_cont({v}, 0.75)')} AS q75, {r(f'max({v})')} AS max FROM {source}"
+    )
+
+
+# Reference SQL (DuckDB) for the summary statistics.
+DESCRIBE_REVENUE_SQL = CLEAN_LINES_SQL + _describe_sql("Revenue", "clean")
+DESCRIBE_RFM_SQL = RFM_SEGMENTS_SQL + "\nUNION ALL ".join(_describe_sql(m, "rfm", m) for m in RFM_METRICS)

@@ -63,16 +63,15 @@ def dashboard_feed(
         clean.where(F.col("YearMonth").isNotNull()).groupBy("YearMonth").agg(F.sum("Revenue").alias("r"))
     )
     blocks = [_rows(months, F.col("YearMonth"), F.lit("Monthly Revenue"), F.col("r"), "Revenue")]
-    if kpis is not None:
-        blocks.append(
-            _kpi_rows(
-                kpis,
-                [("Total Revenue", "total_revenue"), ("Avg Monthly Growth %", "avg_monthly_growth_pct")],
-                "Revenue",
-                False,
-            )
+    if kpis is None:
+        # A missing KPI record reads as one record of absent values, shown as 0 where the feed defaults.
+        kpis = spark.range(1).select(
+            *[F.lit(None).cast("double").alias(c) for c in ["total_revenue", "avg_monthly_growth_pct"]],
+            *[F.lit(None).cast("double").alias(c) for _, c in CUSTOMER_KPIS],
         )
-        blocks.append(_kpi_rows(kpis, CUSTOMER_KPIS, "Customer", True))
+    blocks.append(_kpi_rows(kpis, [("Total Revenue", "total_revenue")], "Revenue", True))
+    blocks.append(_kpi_rows(kpis, [("Avg Monthly Growth %", "avg_monthly_growth_pct")], "Revenue", False))
+    blocks.append(_kpi_rows(kpis, CUSTOMER_KPIS, "Customer", True))
     if rfm is not None:
         seg = segment_distribution(rfm)
         blocks.append(

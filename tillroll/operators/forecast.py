@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import half_even
+from tillroll.operators.cleaning import CLEAN_LINES_SQL
 from tillroll.workspace import materialize
 
 PREDICTORS = ["TimeIndex", "MonthSin", "MonthCos", "Quarter"]
@@ -253,3 +254,17 @@ def forecast_vs_last_year(forecast: DataFrame, series: DataFrame) -> DataFrame:
         "LastYearRevenue",
         F.when(F.col("LastYearRevenue") != 0, change).alias("ChangePct"),
     )
+
+
+# Reference SQL (DuckDB) for the monthly series with predictors and split.
+FORECAST_FEATURES_SQL = CLEAN_LINES_SQL + """,
+months AS (SELECT YearMonth, CAST(sum(Revenue) AS DOUBLE) AS MonthlyRevenue
+           FROM clean WHERE YearMonth IS NOT NULL GROUP BY YearMonth),
+indexed AS (SELECT *, CAST(row_number() OVER (ORDER BY YearMonth) - 1 AS INTEGER) AS TimeIndex,
+                   count(*) OVER () AS n, CAST(substr(YearMonth, 6, 2) AS INTEGER) AS Month FROM months)
+SELECT YearMonth, MonthlyRevenue, TimeIndex, Month,
+       CAST((Month - 1) // 3 + 1 AS INTEGER) AS Quarter,
+       sin(2 * pi() * Month / 12) AS MonthSin, cos(2 * pi() * Month / 12) AS MonthCos,
+       CASE WHEN TimeIndex < floor(n * 0.8) THEN 'train' ELSE 'test' END AS Split
+FROM indexed
+"""
