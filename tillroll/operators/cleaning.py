@@ -32,13 +32,11 @@ UNKNOWN_PRODUCT = "Unknown Product"
 def drop_duplicate_lines(df: DataFrame) -> DataFrame:
     """Keep one of each set of rows equal in the eight raw columns.
 
-    Copies are a few percent of the lines, so a map-side partial
-    de-duplication would hash every line for little reduction. Partitioning
-    by the line itself first makes the one shuffle carry the raw lines and
-    the de-duplication run after it, spread over all tasks.
+    Planned as a partial de-duplication in every map task before the one
+    shuffle, so even a line copied millions of times reaches the shuffle
+    once per task instead of landing whole on one reducer.
     """
-    cols = [F.col(c) for c in RAW_COLUMNS]
-    return df.select(*RAW_COLUMNS).repartition(*cols).dropDuplicates()
+    return df.select(*RAW_COLUMNS).dropDuplicates()
 
 
 def fill_missing_description(df: DataFrame) -> DataFrame:
