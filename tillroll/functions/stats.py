@@ -51,8 +51,9 @@ def quantiles_of_counts(
     counted, keys = _keys(counts, by)
     order = [F.col(k) for k in keys] + [F.col(VALUE)]
     cum, _ = running_total(counted, order, F.col(COUNT), "_before")
+    # One row per group; the groups of these statistics are few (metrics x segments at most).
     group_start = cum.groupBy(*keys).agg(F.min("_before").alias("_start"), F.sum(COUNT).alias("_m"))
-    ranked = cum.join(group_start, keys).withColumn("_lo", F.col("_before") - F.col("_start"))
+    ranked = cum.join(F.broadcast(group_start), keys).withColumn("_lo", F.col("_before") - F.col("_start"))
 
     # Wanted ranks per group, with the group keys renamed so the joins below are unambiguous.
     renamed = {k: f"_t{i}" for i, k in enumerate(keys)}
@@ -78,7 +79,8 @@ def quantiles_of_counts(
             F.col("_lo") <= F.col(rank_col),
             F.col(rank_col) < F.col("_lo") + F.col(COUNT),
         ]
-        return ranked.select(*keys, "_lo", COUNT, VALUE).join(wanted, cond).select(
+        # ``wanted`` has groups x probabilities rows, so it is broadcast to the counted values.
+        return ranked.select(*keys, "_lo", COUNT, VALUE).join(F.broadcast(wanted), cond).select(
             *keys, "_i", "_frac", F.col(VALUE).cast("double").alias(out)
         )
 

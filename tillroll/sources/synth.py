@@ -117,6 +117,7 @@ def inject_defects(
     negated_quantity: float = 0.04,
     bad_price: float = 0.02,
     copies: float = 0.03,
+    chunk_rows: int = 1_000_000,
 ) -> DataFrame:
     """Corrupt each row independently at the given rates, then append copies of ~``copies`` of the rows.
 
@@ -126,8 +127,17 @@ def inject_defects(
     partitioning without a global row number.
     """
     content = [F.col(c) for c in RAW_COLUMNS]
-    occurrence = F.row_number().over(Window.partitionBy(*RAW_COLUMNS).orderBy(*RAW_COLUMNS))
-    keyed = df.select(*RAW_COLUMNS).withColumn("_k", occurrence)
+    # Equal rows are counted (partial aggregation, so a line copied very many
+    # times is combined in every map task) and numbered 0..count-1 again. The
+    # numbers of a large group are made in chunks spread over tasks, so no
+    # task regenerates a whole hot group.
+    grouped = df.select(*RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    chunks = grouped.withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("_n") - 1) / chunk_rows).cast("bigint")))
+    ).repartition(*content, F.col("_chunk"))
+    first = F.col("_chunk") * chunk_rows
+    last = F.least(F.col("_n"), first + chunk_rows) - 1
+    keyed = chunks.select(*RAW_COLUMNS, F.explode(F.sequence(first, last)).alias("_k"))
     ident = [*content, F.col("_k")]
 
     def u(tag: str) -> Column:
