@@ -111,8 +111,10 @@ def customer_lifetime_value(customers: DataFrame, rfm: DataFrame, n: int = 50) -
         F.col("TenureDays") > 0,
         half_up(F.col("TotalRevenue").cast("double") * 30.0 / F.col("TenureDays").cast("double")),
     ).otherwise(F.lit(0.0))
+    # Only the n leaders' segments are needed: filter the RFM table by a broadcast of n ids first.
+    segments = rfm.select("CustomerID", "Segment").join(F.broadcast(top.select("CustomerID")), "CustomerID", "left_semi")
     return (
-        top.join(rfm.select("CustomerID", "Segment"), "CustomerID", "left")
+        top.join(segments, "CustomerID", "left")
         .select(
             "Rank",
             "CustomerID",
