@@ -119,3 +119,26 @@ WITH clean AS (
 """
 
 CLEAN_TRANSACTIONS_SQL = CLEAN_LINES_SQL + "SELECT * FROM clean"
+
+# Reference SQL (DuckDB) for each rule on its own over the raw lines.
+_RAW = "InvoiceNo, StockCode, Description, Quantity, InvoiceDate, UnitPrice, CustomerID, Country"
+DROP_DUPLICATE_LINES_SQL = f"SELECT DISTINCT {_RAW} FROM invoice_lines"
+FILL_MISSING_DESCRIPTION_SQL = (
+    "SELECT InvoiceNo, StockCode, coalesce(Description, 'Unknown Product') AS Description, Quantity, "
+    "InvoiceDate, UnitPrice, CustomerID, Country FROM invoice_lines"
+)
+DROP_MISSING_CUSTOMER_SQL = f"SELECT {_RAW} FROM invoice_lines WHERE CustomerID IS NOT NULL"
+KEEP_POSITIVE_PRICE_SQL = f"SELECT {_RAW} FROM invoice_lines WHERE UnitPrice > 0"
+KEEP_POSITIVE_QUANTITY_SQL = f"SELECT {_RAW} FROM invoice_lines WHERE Quantity > 0"
+DROP_CANCELLED_INVOICES_SQL = (
+    f"SELECT {_RAW} FROM invoice_lines WHERE NOT coalesce(starts_with(InvoiceNo, 'C'), false)"
+)
+LINE_REVENUE_SQL = (
+    f"SELECT {_RAW}, CAST(round_even(Quantity * UnitPrice, 2) AS DECIMAL(18,2)) AS Revenue FROM invoice_lines"
+)
+CALENDAR_FEATURES_SQL = (
+    f"SELECT {_RAW}, CAST(year(InvoiceDate) AS INTEGER) AS OrderYear, "
+    "CAST(month(InvoiceDate) AS INTEGER) AS OrderMonth, CAST(day(InvoiceDate) AS INTEGER) AS OrderDay, "
+    "strftime(InvoiceDate, '%A') AS OrderDayOfWeek, strftime(InvoiceDate, '%Y-%m') AS YearMonth "
+    "FROM invoice_lines"
+)

@@ -51,51 +51,72 @@ def _empty(spark) -> DataFrame:
     return spark.createDataFrame([], FEED)
 
 
+def _missing_kpis(spark) -> DataFrame:
+    # A missing KPI record reads as one record of absent values, shown as 0 where the feed defaults.
+    columns = ["total_revenue", "avg_monthly_growth_pct"] + [c for _, c in CUSTOMER_KPIS]
+    return spark.range(1).select(*[F.lit(None).cast("double").alias(c) for c in columns])
+
+
+def revenue_block(clean: DataFrame, kpis: DataFrame | None = None) -> DataFrame:
+    """'Monthly Revenue' per observed month, then 'Total Revenue' and 'Avg Monthly Growth %'."""
+    kpis = kpis if kpis is not None else _missing_kpis(clean.sparkSession)
+    months = clean.where(F.col("YearMonth").isNotNull()).groupBy("YearMonth").agg(F.sum("Revenue").alias("r"))
+    return (
+        _rows(months, F.col("YearMonth"), F.lit("Monthly Revenue"), F.col("r"), "Revenue")
+        .unionByName(_kpi_rows(kpis, [("Total Revenue", "total_revenue")], "Revenue", True))
+        .unionByName(_kpi_rows(kpis, [("Avg Monthly Growth %", "avg_monthly_growth_pct")], "Revenue", False))
+    )
+
+
+def customer_block(spark, kpis: DataFrame | None = None, rfm: DataFrame | None = None) -> DataFrame:
+    """The six customer KPIs (0 if absent), then a 'Segment: <name>' count per present segment."""
+    kpis = kpis if kpis is not None else _missing_kpis(spark)
+    block = _kpi_rows(kpis, CUSTOMER_KPIS, "Customer", True)
+    if rfm is not None:
+        seg = segment_distribution(rfm)
+        block = block.unionByName(
+            _rows(seg, F.lit("ALL"), F.concat(F.lit("Segment: "), F.col("Segment")), F.col("Customers"), "Customer")
+        )
+    return block
+
+
+def product_block(clean: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` descriptions with the most revenue as 'Product Revenue: <Description>'."""
+    products = top_descriptions(clean, n)
+    label = F.concat(F.lit("Product Revenue: "), F.col("Description"))
+    return _rows(products, F.lit("ALL"), label, F.col("Revenue"), "Product")
+
+
+def country_block(clean: DataFrame) -> DataFrame:
+    """Every non-null market as 'Country Revenue: <Country>'."""
+    countries = clean.where(F.col("Country").isNotNull()).groupBy("Country").agg(F.sum("Revenue").alias("r"))
+    label = F.concat(F.lit("Country Revenue: "), F.col("Country"))
+    return _rows(countries, F.lit("ALL"), label, F.col("r"), "Geography")
+
+
+def forecast_block(spark, forecast: DataFrame | None = None) -> DataFrame:
+    """'Forecast Revenue' per forecast month; empty without a forecast."""
+    if forecast is None:
+        return _empty(spark)
+    return _rows(forecast, F.col("YearMonth"), F.lit("Forecast Revenue"), F.col("ForecastRevenue"), "Forecast")
+
+
 def dashboard_feed(
     clean: DataFrame,
     kpis: DataFrame | None = None,
     rfm: DataFrame | None = None,
     forecast: DataFrame | None = None,
 ) -> DataFrame:
-    """The five feed blocks stacked in order; a ``Block`` ordinal is not part of the output."""
+    """The five feed blocks stacked in order: Revenue, Customer, Product, Geography, Forecast."""
     spark = clean.sparkSession
-    months = (
-        clean.where(F.col("YearMonth").isNotNull()).groupBy("YearMonth").agg(F.sum("Revenue").alias("r"))
-    )
-    blocks = [_rows(months, F.col("YearMonth"), F.lit("Monthly Revenue"), F.col("r"), "Revenue")]
-    if kpis is None:
-        # A missing KPI record reads as one record of absent values, shown as 0 where the feed defaults.
-        kpis = spark.range(1).select(
-            *[F.lit(None).cast("double").alias(c) for c in ["total_revenue", "avg_monthly_growth_pct"]],
-            *[F.lit(None).cast("double").alias(c) for _, c in CUSTOMER_KPIS],
-        )
-    blocks.append(_kpi_rows(kpis, [("Total Revenue", "total_revenue")], "Revenue", True))
-    blocks.append(_kpi_rows(kpis, [("Avg Monthly Growth %", "avg_monthly_growth_pct")], "Revenue", False))
-    blocks.append(_kpi_rows(kpis, CUSTOMER_KPIS, "Customer", True))
-    if rfm is not None:
-        seg = segment_distribution(rfm)
-        blocks.append(
-            _rows(seg, F.lit("ALL"), F.concat(F.lit("Segment: "), F.col("Segment")), F.col("Customers"), "Customer")
-        )
-    products = top_descriptions(clean, 20)
-    blocks.append(
-        _rows(
-            products,
-            F.lit("ALL"),
-            F.concat(F.lit("Product Revenue: "), F.col("Description")),
-            F.col("Revenue"),
-            "Product",
-        )
-    )
-    countries = clean.where(F.col("Country").isNotNull()).groupBy("Country").agg(F.sum("Revenue").alias("r"))
-    blocks.append(
-        _rows(countries, F.lit("ALL"), F.concat(F.lit("Country Revenue: "), F.col("Country")), F.col("r"), "Geography")
-    )
-    if forecast is not None:
-        blocks.append(
-            _rows(forecast, F.col("YearMonth"), F.lit("Forecast Revenue"), F.col("ForecastRevenue"), "Forecast")
-        )
-    return reduce(DataFrame.unionByName, blocks, _empty(spark))
+    blocks = [
+        revenue_block(clean, kpis),
+        customer_block(spark, kpis, rfm),
+        product_block(clean),
+        country_block(clean),
+        forecast_block(spark, forecast),
+    ]
+    return reduce(DataFrame.unionByName, blocks)
 
 
 def feed_order(feed: DataFrame) -> DataFrame:

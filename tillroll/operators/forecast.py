@@ -268,3 +268,5 @@ SELECT YearMonth, MonthlyRevenue, TimeIndex, Month,
        CASE WHEN TimeIndex < floor(n * 0.8) THEN 'train' ELSE 'test' END AS Split
 FROM indexed
 """
+
+CHRONOLOGICAL_SPLIT_SQL = f"SELECT YearMonth, TimeIndex, Split FROM ({FORECAST_FEATURES_SQL})"

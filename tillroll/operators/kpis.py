@@ -336,3 +336,13 @@ FROM months
 WINDOW w AS (ORDER BY YearMonth ROWS BETWEEN 1 PRECEDING AND 1 FOLLOWING)
 ORDER BY YearMonth
 """
+
+MONTHLY_REVENUE_SQL = CLEAN_LINES_SQL + """
+SELECT YearMonth, CAST(sum(Revenue) AS DECIMAL(28,2)) AS Revenue
+FROM clean WHERE YearMonth IS NOT NULL GROUP BY YearMonth
+"""
+
+
+def single_kpi_sql(column: str) -> str:
+    """Reference SQL of one headline KPI as a one-row table."""
+    return f"SELECT {column} FROM ({SLICED_KPIS_SQL})"

@@ -303,3 +303,8 @@ TOP_CHAMPIONS_SQL = RFM_SEGMENTS_SQL + """
 SELECT CAST(row_number() OVER (ORDER BY Monetary DESC, CustomerID) AS INTEGER) AS Rank, *
 FROM rfm WHERE Segment = 'Champions' ORDER BY Rank LIMIT 10
 """
+
+RFM_METRICS_SQL = RFM_SEGMENTS_SQL + "SELECT CustomerID, Recency, Frequency, Monetary FROM metrics"
+RFM_SCORES_SQL = RFM_SEGMENTS_SQL + (
+    "SELECT CustomerID, Recency, Frequency, Monetary, R_Score, F_Score, M_Score, RFM_Score, RFM_Segment_Code FROM rfm"
+)

@@ -23,9 +23,12 @@ from tillroll.operators import (
     reports,
     rfm,
 )
+from tillroll.operators import cleaning
 from tillroll.operators.cleaning import clean_transactions as _clean
 from tillroll.plans import run
 from tillroll.sources import files, landing, synth
+from tillroll import schemas
+from tillroll.sources.tables import read_clean_table as reload_clean_table
 from tillroll.sources.tables import read_invoice_lines, read_raw_lines, read_table, table_path
 from tillroll.streaming import lines as streams
 from tillroll.workspace import materialize, output_dir
@@ -411,3 +414,143 @@ def analytics_run(spark, data_dir, base: str | None = None):
 def exploratory_tables(spark, data_dir, base: str | None = None):
     clean = materialize(clean_lines(spark, data_dir))
     return run.exploratory_tables(clean, output_dir(spark, "exploratory_tables", base))
+
+
+# Single cleaning rules, each applied to the raw lines on its own.
+def drop_duplicate_lines(spark, data_dir):
+    return cleaning.drop_duplicate_lines(read_raw_lines(spark, data_dir))
+
+
+def fill_missing_description(spark, data_dir):
+    return cleaning.fill_missing_description(read_raw_lines(spark, data_dir))
+
+
+def drop_missing_customer(spark, data_dir):
+    return cleaning.drop_missing_customer(read_raw_lines(spark, data_dir))
+
+
+def keep_positive_price(spark, data_dir):
+    return cleaning.keep_positive_price(read_raw_lines(spark, data_dir))
+
+
+def keep_positive_quantity(spark, data_dir):
+    return cleaning.keep_positive_quantity(read_raw_lines(spark, data_dir))
+
+
+def drop_cancelled_invoices(spark, data_dir):
+    return cleaning.drop_cancelled_invoices(read_raw_lines(spark, data_dir))
+
+
+def line_revenue(spark, data_dir):
+    return cleaning.line_revenue(read_raw_lines(spark, data_dir))
+
+
+def calendar_features(spark, data_dir):
+    return cleaning.calendar_features(read_raw_lines(spark, data_dir))
+
+
+# Single headline KPIs, each a one-row, one-column table.
+def _kpi(spark, data_dir, column):
+    return kpis.kpi_summary(clean_lines(spark, data_dir), with_months=False).select(column)
+
+
+def total_revenue(spark, data_dir):
+    return _kpi(spark, data_dir, "total_revenue")
+
+
+def total_orders(spark, data_dir):
+    return _kpi(spark, data_dir, "total_orders")
+
+
+def total_customers(spark, data_dir):
+    return _kpi(spark, data_dir, "total_customers")
+
+
+def avg_order_value(spark, data_dir):
+    return _kpi(spark, data_dir, "avg_order_value")
+
+
+def revenue_per_customer(spark, data_dir):
+    return _kpi(spark, data_dir, "revenue_per_customer")
+
+
+def repeat_purchase_rate(spark, data_dir):
+    return _kpi(spark, data_dir, "repeat_purchase_rate")
+
+
+def retention_rate(spark, data_dir):
+    return _kpi(spark, data_dir, "customer_retention_rate")
+
+
+def avg_monthly_growth(spark, data_dir):
+    return _kpi(spark, data_dir, "avg_monthly_growth_pct")
+
+
+def monthly_revenue(spark, data_dir):
+    return kpis.monthly_revenue(clean_lines(spark, data_dir))
+
+
+def rfm_metrics(spark, data_dir):
+    return rfm.rfm_metrics(clean_lines(spark, data_dir))
+
+
+def rfm_scores(spark, data_dir):
+    return rfm.rfm_scores(rfm.rfm_metrics(clean_lines(spark, data_dir))).drop("Segment")
+
+
+def chronological_split(spark, data_dir):
+    return _series(spark, data_dir).select("YearMonth", "TimeIndex", "Split")
+
+
+# The BI feed's blocks one by one, each built from only the inputs it needs.
+def feed_revenue(spark, data_dir):
+    clean = clean_lines(spark, data_dir)
+    return feed.revenue_block(clean, kpis.kpi_summary(clean, with_months=False))
+
+
+def feed_customer(spark, data_dir):
+    clean = clean_lines(spark, data_dir)
+    return feed.customer_block(spark, kpis.kpi_summary(clean, with_months=False), rfm.rfm_segments(clean))
+
+
+def feed_product(spark, data_dir):
+    return feed.product_block(clean_lines(spark, data_dir))
+
+
+def feed_country(spark, data_dir):
+    return feed.country_block(clean_lines(spark, data_dir))
+
+
+def feed_forecast(spark, data_dir):
+    return feed.forecast_block(spark, _forecast(spark, data_dir))
+
+
+# File round trips: write with the sink, read back with the declared schema.
+def write_csv(spark, data_dir, base: str | None = None):
+    out = output_dir(spark, "clean_csv", base)
+    files.write_csv(clean_lines(spark, data_dir), out)
+    return reload_clean_table(spark, out, "csv")
+
+
+def read_clean_table(spark, data_dir):
+    """The clean table written (Parquet, by YearMonth) and reloaded with its declared schema."""
+    out = output_dir(spark, "clean_table")
+    files.write_table(clean_lines(spark, data_dir), out, ["YearMonth"])
+    return reload_clean_table(spark, out)
+
+
+def write_metrics_json(spark, data_dir, base: str | None = None):
+    out = output_dir(spark, "kpis", base)
+    files.write_metrics(kpis.kpi_summary(clean_lines(spark, data_dir)), f"{out}/json", f"{out}/csv")
+    return files.read_optional(spark, f"{out}/json", schemas.KPI_RECORD, "json")
+
+
+def read_metrics_json(spark, data_dir):
+    """The KPI document as written and read back; a missing document reads as an empty record."""
+    return write_metrics_json(spark, data_dir)
+
+
+def read_optional_table(spark, data_dir, name: str = "invoice_lines"):
+    """A stored table read with its schema, or an empty table of that schema when it is absent."""
+    wanted = {"invoice_lines": schemas.INVOICE_LINES, "landing_rows": schemas.LANDING_ROWS}[name]
+    return files.read_optional(spark, table_path(data_dir, name), wanted)
