@@ -270,3 +270,105 @@ FROM indexed
 """
 
 CHRONOLOGICAL_SPLIT_SQL = f"SELECT YearMonth, TimeIndex, Split FROM ({FORECAST_FEATURES_SQL})"
+
+
+def forecast_sql(by_country: bool = False, horizon: int = 6, tol: float = 1e-10) -> dict[str, str]:
+    """Reference SQL (DuckDB) for the forecast family, keyed by query name.
+
+    The statements share one chain of common table expressions: the monthly
+    series with predictors, the training means and covariances, one
+    elimination step per predictor, and the fitted coefficients.
+    """
+    k = len(PREDICTORS)
+    g = "Country" if by_country else "'ALL'"
+    where = "AND Country IS NOT NULL" if by_country else ""
+    xs = ["CAST(TimeIndex AS DOUBLE)", "MonthSin", "MonthCos", "CAST(Quarter AS DOUBLE)"]
+    aggs = ["count(*) AS n_train", "avg(y) AS my"] + [f"avg(x{i}) AS m{i}" for i in range(k)]
+    for i in range(k):
+        aggs += [f"covar_pop(x{i}, x{j}) AS s{i}{j}" for j in range(i, k)] + [f"covar_pop(x{i}, y) AS c{i}"]
+    a = {(i, j): f"s{min(i, j)}{max(i, j)}" for i in range(k) for j in range(k)}
+    c = {i: f"c{i}" for i in range(k)}
+    steps, prev, singular = [], "stats", "false"
+    for p in range(k):
+        piv = a[(p, p)]
+        cols = []
+        for i in range(p + 1, k):
+            factor = f"(CASE WHEN {piv} = 0 THEN NULL ELSE {a[(i, p)]} / {piv} END)"
+            cols += [f"{a[(i, j)]} - {factor} * {a[(p, j)]} AS a{p}_{i}{j}" for j in range(p + 1, k)]
+            cols.append(f"{c[i]} - {factor} * {c[p]} AS y{p}_{i}")
+        cols.append(f"({singular}) OR {piv} IS NULL OR {piv} <= {tol} * s{p}{p} AS sing{p}")
+        steps.append(f"e{p} AS (SELECT *, {', '.join(cols)} FROM {prev})")
+        for i in range(p + 1, k):
+            for j in range(p + 1, k):
+                a[(i, j)] = f"a{p}_{i}{j}"
+            c[i] = f"y{p}_{i}"
+        prev, singular = f"e{p}", f"sing{p}"
+    for i in reversed(range(k)):
+        acc = " - ".join([c[i]] + [f"{a[(i, j)]} * b{j}" for j in range(i + 1, k)])
+        steps.append(f"r{i} AS (SELECT *, CASE WHEN {a[(i, i)]} = 0 THEN NULL ELSE ({acc}) / {a[(i, i)]} END AS b{i} FROM {prev})")
+        prev = f"r{i}"
+    ok = f"n_train >= 5 AND NOT {singular}"
+    intercept = " - ".join(["my"] + [f"b{i} * m{i}" for i in range(k)])
+    group_by = "GROUP BY g" if by_country else ""
+    chain = CLEAN_LINES_SQL + f""",
+months AS (SELECT {g} AS g, YearMonth, CAST(sum(Revenue) AS DOUBLE) AS y
+           FROM clean WHERE YearMonth IS NOT NULL {where} GROUP BY ALL),
+indexed AS (SELECT *, CAST(row_number() OVER (PARTITION BY g ORDER BY YearMonth) - 1 AS INTEGER) AS TimeIndex,
+                   count(*) OVER (PARTITION BY g) AS n, CAST(substr(YearMonth, 6, 2) AS INTEGER) AS Month
+            FROM months),
+series AS (SELECT *, CAST((Month - 1) // 3 + 1 AS INTEGER) AS Quarter, sin(2 * pi() * Month / 12) AS MonthSin,
+                  cos(2 * pi() * Month / 12) AS MonthCos,
+                  CASE WHEN TimeIndex < floor(n * 0.8) THEN 'train' ELSE 'test' END AS Split
+           FROM indexed),
+stats AS (SELECT {"g, " if by_country else "'ALL' AS g, "}{", ".join(aggs)}
+          FROM (SELECT g, y, {", ".join(f"{x} AS x{i}" for i, x in enumerate(xs))} FROM series WHERE Split = 'train')
+          {group_by}),
+{", ".join(steps)},
+fit AS (SELECT g, {", ".join(f"CASE WHEN {ok} THEN b{i} END AS {COEFFICIENTS[i]}" for i in range(k))},
+               CASE WHEN {ok} THEN {intercept} END AS intercept, CAST(n_train AS INTEGER) AS n_train FROM {prev}),
+scored AS (SELECT s.*, f.intercept + {" + ".join(f"f.{COEFFICIENTS[i]} * {xs[i]}" for i in range(k))} AS Predicted
+           FROM series s LEFT JOIN fit f USING (g)),
+last AS (SELECT g, max(YearMonth) AS last_month, count(*) AS n FROM series GROUP BY g),
+future AS (SELECT g, strftime(CAST(last_month || '-01' AS DATE) + to_months(CAST(h AS INTEGER)), '%Y-%m') AS YearMonth,
+                  CAST(n - 1 + h AS INTEGER) AS TimeIndex
+           FROM last, range(1, {horizon + 1}) t(h)),
+future_x AS (SELECT *, CAST(substr(YearMonth, 6, 2) AS INTEGER) AS Month FROM future),
+ahead AS (SELECT g, YearMonth, TimeIndex, Month, CAST((Month - 1) // 3 + 1 AS INTEGER) AS Quarter,
+                 sin(2 * pi() * Month / 12) AS MonthSin, cos(2 * pi() * Month / 12) AS MonthCos
+          FROM future_x),
+forecast AS (SELECT a.*, round_even(CASE WHEN p < 0 THEN 0 ELSE p END * 100, 0) / 100 AS ForecastRevenue
+             FROM (SELECT a.*, f.intercept + {" + ".join(f"f.{COEFFICIENTS[i]} * {xs[i].replace('TimeIndex', 'a.TimeIndex').replace('Quarter', 'a.Quarter').replace('MonthSin', 'a.MonthSin').replace('MonthCos', 'a.MonthCos')}" for i in range(k))} AS p
+                   FROM ahead a LEFT JOIN fit f USING (g)) a)
+"""
+    cols = "YearMonth, TimeIndex, Month, Quarter, MonthSin, MonthCos, ForecastRevenue"
+    if by_country:
+        return {"forecast_by_country": chain + f"SELECT g AS Country, {cols} FROM forecast"}
+    e = "(y - Predicted)"
+    return {
+        "forecast_fit": chain + f"SELECT {', '.join(COEFFICIENTS)}, intercept, n_train FROM fit",
+        "actual_vs_predicted": chain + "SELECT YearMonth, TimeIndex, y AS Actual, Predicted, Split FROM scored",
+        "forecast_metrics": chain
+        + f"""SELECT round_even(avg(abs({e})) * 100, 0) / 100 AS MAE,
+       round_even(avg({e} * {e}) * 100, 0) / 100 AS MSE,
+       round_even(sqrt(avg({e} * {e})) * 100, 0) / 100 AS RMSE,
+       round_even((1 - sum({e} * {e}) / nullif(var_pop(y) * count(y), 0)) * 10000, 0) / 10000 AS R2
+FROM scored WHERE Split = 'test'""",
+        "revenue_forecast": chain + f"SELECT {cols} FROM forecast",
+        "history_with_forecast": chain
+        + "SELECT YearMonth, 'actual' AS Kind, y AS Revenue FROM series "
+        + "UNION ALL SELECT YearMonth, 'forecast', ForecastRevenue FROM forecast",
+        "forecast_total": chain
+        + """SELECT round_even(coalesce(sum(ForecastRevenue), 0) * 100, 0) / 100 AS Total,
+       coalesce(min(YearMonth), 'N/A') AS FirstPeriod, coalesce(max(YearMonth), 'N/A') AS LastPeriod
+FROM forecast""",
+        "forecast_vs_last_year": chain
+        + """SELECT f.YearMonth, f.ForecastRevenue,
+       strftime(CAST(f.YearMonth || '-01' AS DATE) - INTERVAL 12 MONTH, '%Y-%m') AS LastYearMonth,
+       s.y AS LastYearRevenue,
+       CASE WHEN s.y <> 0 THEN (f.ForecastRevenue / s.y - 1) * 100 END AS ChangePct
+FROM forecast f
+LEFT JOIN series s ON s.YearMonth = strftime(CAST(f.YearMonth || '-01' AS DATE) - INTERVAL 12 MONTH, '%Y-%m')""",
+    }
+
+
+FORECAST_SQL = {**forecast_sql(False), **forecast_sql(True)}
