@@ -177,3 +177,45 @@ def _describe_sql(value: str, source: str, label: str | None = None) -> str:
 # Reference SQL (DuckDB) for the summary statistics.
 DESCRIBE_REVENUE_SQL = CLEAN_LINES_SQL + _describe_sql("Revenue", "clean")
 DESCRIBE_RFM_SQL = RFM_SEGMENTS_SQL + "\nUNION ALL ".join(_describe_sql(m, "rfm", m) for m in RFM_METRICS)
+
+
+def _corr_sql() -> str:
+    names = CORRELATION_VARIABLES
+    parts = []
+    for i in range(len(names)):
+        for j in range(i):
+            a, b = names[i], names[j]
+            x = f"CASE WHEN {a} IS NOT NULL AND {b} IS NOT NULL THEN CAST({a} AS DOUBLE) END"
+            y = f"CASE WHEN {a} IS NOT NULL AND {b} IS NOT NULL THEN CAST({b} AS DOUBLE) END"
+            parts.append(
+                f"SELECT '{a}' AS row_var, '{b}' AS col_var, "
+                f"CASE WHEN stddev_samp({x}) > 0 AND stddev_samp({y}) > 0 "
+                f"THEN covar_samp({x}, {y}) / (stddev_samp({x}) * stddev_samp({y})) END AS corr FROM clean"
+            )
+    return CLEAN_LINES_SQL + "\nUNION ALL ".join(parts)
+
+
+CORRELATION_MATRIX_SQL = _corr_sql()
+
+SEGMENT_BOX_STATS_SQL = RFM_SEGMENTS_SQL + """,
+long AS (
+  SELECT 'Recency' AS metric, Segment, CAST(Recency AS DOUBLE) AS v FROM rfm WHERE Recency IS NOT NULL
+  UNION ALL SELECT 'Frequency', Segment, CAST(Frequency AS DOUBLE) FROM rfm WHERE Frequency IS NOT NULL
+  UNION ALL SELECT 'Monetary', Segment, CAST(Monetary AS DOUBLE) FROM rfm WHERE Monetary IS NOT NULL
+), q AS (
+  SELECT metric, Segment, quantile_cont(v, 0.25) AS Q1, quantile_cont(v, 0.5) AS Median,
+         quantile_cont(v, 0.75) AS Q3
+  FROM long GROUP BY metric, Segment
+), f AS (
+  SELECT *, Q1 - 1.5 * (Q3 - Q1) AS lo, Q3 + 1.5 * (Q3 - Q1) AS hi FROM q
+), w AS (
+  SELECT f.metric, f.Segment, any_value(f.Q1) AS Q1, any_value(f.Median) AS Median, any_value(f.Q3) AS Q3,
+         min(l.v) FILTER (WHERE l.v >= f.lo) AS WhiskerLow, max(l.v) FILTER (WHERE l.v <= f.hi) AS WhiskerHigh,
+         CAST(count(*) FILTER (WHERE l.v < f.lo OR l.v > f.hi) AS BIGINT) AS Outliers
+  FROM f JOIN long l USING (metric, Segment) GROUP BY f.metric, f.Segment
+)
+SELECT metric AS Metric, Segment, Q1, Median, Q3, WhiskerLow, WhiskerHigh, Outliers,
+       CAST(row_number() OVER (PARTITION BY metric ORDER BY
+            CASE WHEN metric = 'Recency' THEN -Median ELSE Median END, Segment) AS INTEGER) AS Position
+FROM w
+"""

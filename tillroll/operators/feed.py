@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import half_even
 from tillroll.operators.rankings import revenue_leaders, top_descriptions
 from tillroll.operators.rfm import segment_distribution, segment_share_map
+from tillroll.operators.cleaning import CLEAN_LINES_SQL
 from tillroll.schemas import FEED
 
 FEED_BLOCKS = ["Revenue", "Customer", "Product", "Geography", "Forecast"]
@@ -185,3 +186,17 @@ def business_report_figures(
             F.coalesce(F.max("YearMonth"), F.lit("N/A")).alias("forecast_last"),
         )
     return kpi_part.crossJoin(leaders).crossJoin(share).crossJoin(acc).crossJoin(fc)
+
+
+# Reference SQL (DuckDB) for the feed blocks computed from the clean lines alone.
+FEED_COUNTRY_SQL = CLEAN_LINES_SQL + """
+SELECT 'ALL' AS Period, 'Country Revenue: ' || Country AS Metric,
+       round_even(CAST(sum(Revenue) AS DOUBLE) * 100, 0) / 100 AS Value, 'Geography' AS Category
+FROM clean WHERE Country IS NOT NULL GROUP BY Country
+"""
+
+FEED_PRODUCT_SQL = CLEAN_LINES_SQL + """
+SELECT 'ALL' AS Period, 'Product Revenue: ' || Description AS Metric,
+       round_even(CAST(r AS DOUBLE) * 100, 0) / 100 AS Value, 'Product' AS Category
+FROM (SELECT Description, sum(Revenue) AS r FROM clean GROUP BY Description ORDER BY r DESC, Description LIMIT 20)
+"""

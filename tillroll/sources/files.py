@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators.quality import conform_transactions
+from tillroll.sources.tables import CSV_OPTIONS
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
@@ -27,7 +28,11 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 def write_csv(df: DataFrame, path: str) -> str:
     """Replace a headered CSV folder at ``path`` (RFC-4180 quoting)."""
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    (
+        df.write.mode("overwrite")
+        .options(**CSV_OPTIONS)
+        .csv(path)
+    )
     return path
 
 
@@ -54,7 +59,7 @@ def read_optional(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     try:
         reader = spark.read.schema(schema)
         if fmt == "csv":
-            return reader.option("header", True).option("escape", '"').csv(path)
+            return reader.options(**CSV_OPTIONS).csv(path)
         if fmt == "json":
             return reader.json(path)
         return reader.parquet(path)
@@ -105,3 +110,18 @@ def publish_tables(
         tables[name] = spark.read.parquet(f"{base}/{name}")
         tables[name].createOrReplaceTempView(name)
     return table_row_counts(tables)
+
+
+def _row_counts_sql() -> str:
+    from tillroll.operators.kpis import CUSTOMER_SUMMARY_CTE
+    from tillroll.operators.rfm import RFM_SEGMENTS_SQL
+
+    return RFM_SEGMENTS_SQL + CUSTOMER_SUMMARY_CTE + """
+SELECT 'transactions' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM clean
+UNION ALL SELECT 'customer_summary', CAST(count(*) AS BIGINT) FROM customer_summary
+UNION ALL SELECT 'rfm_segments', CAST(count(*) AS BIGINT) FROM rfm
+"""
+
+
+# Reference SQL (DuckDB) for the row counts of the three published tables.
+TABLE_ROW_COUNTS_SQL = _row_counts_sql()

@@ -10,6 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import schemas
 
+# Headered, RFC-4180 quoted CSV that keeps text exactly: no trimming of
+# leading or trailing blanks, empty text quoted so it stays apart from null.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 _SCHEMAS = {
     "invoice_lines": schemas.INVOICE_LINES,
     "landing_rows": schemas.LANDING_ROWS,
@@ -41,5 +50,5 @@ def read_clean_table(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     """Reload a written clean line table (Parquet, or headered CSV) with its declared 14 columns."""
     reader = spark.read.schema(schemas.TRANSACTIONS)
     if fmt == "csv":
-        reader = reader.option("header", True).option("escape", '"')
+        reader = reader.options(**CSV_OPTIONS)
     return reader.format(fmt).load(path).select(*schemas.CLEAN_COLUMNS)
