@@ -98,9 +98,10 @@ def landing_quarantine(spark, data_dir):
     return landing.quarantine(read_table(spark, data_dir, "landing_rows"))
 
 
-def landing_to_clean(spark, data_dir):
-    parsed = landing.read_raw_csv(read_table(spark, data_dir, "landing_rows"))
-    return _clean(parsed)
+def landing_to_clean(spark, data_dir, base: str | None = None):
+    """Load the landed files (each once, bad lines quarantined) and return the clean table written by month."""
+    out = output_dir(spark, "landing", base)
+    return run.load_landed_files(spark, read_table(spark, data_dir, "landing_rows"), out)
 
 
 def synth_transactions(spark, data_dir, n: int | None = None, seed: int = 42):
