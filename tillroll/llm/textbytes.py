@@ -70,8 +70,12 @@ WORDLIKE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
 def split_words(data: np.ndarray, offsets: np.ndarray, inside: np.ndarray = NOT_SPACE) -> Words:
-    """Maximal runs of the bytes marked in `inside`; none crosses from one text to the next."""
-    within = inside[data]
+    """Maximal runs of the byte values marked in `inside`; none crosses from one text to the next."""
+    return runs(data, inside[data], offsets)
+
+
+def runs(data: np.ndarray, within: np.ndarray, offsets: np.ndarray) -> Words:
+    """Maximal runs of the positions marked in `within`, text by text."""
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
     before, after = edge[:-1].copy(), edge[1:].copy()
