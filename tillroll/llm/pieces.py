@@ -105,7 +105,7 @@ def load(path: str, longest_run: int = 256) -> Vocabulary:
     return Vocabulary(
         keys[order], np.array(reached, np.int32)[order], score, left, right, length,
         np.frombuffer(b"".join(raw), np.uint8), np.cumsum([0, *map(len, raw)]), model.piece_to_id("<0x00>"), ids[chr(SPACE)], spaces, apart,
-    )
+    )
 
 
 def _ragged(start: np.ndarray, count: np.ndarray) -> np.ndarray:
