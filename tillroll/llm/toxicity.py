@@ -9,7 +9,7 @@ that scores highest answers for its text's label.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -208,22 +208,28 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 8000) -> Network:
     return net
 
 
-def toxicity(docs: DataFrame, net: Network) -> DataFrame:
-    """Score of every document of `docs` (doc_id, text): doc_id, held_out, score (0 to 1), predicted (score >= 0.5).
+def scorer(spark: SparkSession, net: Network) -> Callable[[Column | str], Column]:
+    """Column function from a text to its toxicity between 0 and 1.
 
-    Null, empty and wordless texts get the score of an empty window. Only the text enters a score. Repeated rows
-    get equal results. Other columns are ignored.
+    Null, empty and wordless texts get the score of an empty window.
     """
-    model = docs.sparkSession.sparkContext.broadcast(net)
+    model = spark.sparkContext.broadcast(net)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        pieces = tb.pieces(*tb.text_buffers(texts), tb.PIECE_BYTES // 2)
+        logits = [model.value.text_logits(part, at).astype(np.float64) for _, _, part, at in pieces]
+        return pa.array(1 / (1 + np.exp(-np.concatenate([*logits, np.zeros(0)]))))
+
+    return score
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            data, offsets = tb.text_buffers(batch.column("text"))
-            for lo, hi, part, at in tb.pieces(data, offsets, tb.PIECE_BYTES // 2):
-                scores = 1 / (1 + np.exp(-model.value.text_logits(part, at).astype(np.float64)))
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(lo, hi - lo), pa.array(scores)], ["doc_id", "score"])
 
-    scored = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(work, "doc_id long, score double")
+def toxicity(docs: DataFrame, net: Network) -> DataFrame:
+    """Score of every document of `docs` (doc_id, text): doc_id, held_out, score (0 to 1), predicted (score >= 0.5).
+
+    Only the text enters a score. Repeated rows get equal results. Other columns are ignored.
+    """
+    scored = docs.select(F.col("doc_id").cast("long"), scorer(docs.sparkSession, net)("text").alias("score"))
     return scored.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
