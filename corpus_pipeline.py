@@ -37,7 +37,7 @@ def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add the SentencePiece ids of each text."""
-    return pieces.encoded(docs, pieces.default_model())
+    return pieces.encoded(docs, pieces.shared_model(spark, pieces.default_model()))
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:

@@ -10,13 +10,16 @@ checked by undoing their merges from the latest to the earliest.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
 from tillroll.llm import textbytes as tb
 
@@ -24,7 +27,11 @@ SPACE = 0x2581
 #: Characters with a smaller code have a row in the table of pairs that no piece holds side by side.
 PAIRED = 0x250
 #: Distinct units whose pieces a task remembers before it starts afresh.
-REMEMBERED = 1 << 20
+REMEMBERED = 1 << 19
+#: Bytes of a column that are turned into one batch of results.
+STEP = 1 << 22
+#: Ids that are decoded together.
+DECODED = 1 << 17
 
 
 @dataclass
@@ -272,11 +279,16 @@ class Codec:
     def decode(self, column: pa.Array) -> pa.Array:
         """Text of each list of ids; a null list gives an empty text, and bytes that are not UTF-8 become U+FFFD."""
         lists = column.fill_null([]) if column.null_count else column
-        ids, ends = lists.flatten().to_numpy(zero_copy_only=False), np.concatenate([[0], np.cumsum(pa.compute.list_value_length(lists).to_numpy(zero_copy_only=False))]).astype(np.int64)
-        start, size = self.v.offsets[ids], self.v.offsets[ids + 1] - self.v.offsets[ids]
-        raw = self.v.data[_ragged(start, size)].tobytes()
-        at = np.concatenate([[0], np.cumsum(size)])[ends]
-        return pa.array([raw[i:j].decode("utf-8", "replace")[1:] for i, j in zip(at[:-1].tolist(), at[1:].tolist())], pa.string())
+        ids = lists.flatten().to_numpy(zero_copy_only=False)
+        ends = np.append(0, np.cumsum(pa.compute.list_value_length(lists).to_numpy(zero_copy_only=False))).astype(np.int64)
+        texts: list[str] = []
+        for first, last, part, at in tb.pieces(ids, ends, DECODED):
+            start = self.v.offsets[part]
+            size = self.v.offsets[part + 1] - start
+            raw = self.v.data[_ragged(start, size)].tobytes()
+            cuts = np.append(0, np.cumsum(size))[at].tolist()
+            texts += [raw[i:j].decode("utf-8", "replace")[1:] for i, j in zip(cuts[:-1], cuts[1:])]
+        return pa.array(texts, pa.string())
 
 
 _codecs: dict[int, Codec] = {}
@@ -290,29 +302,41 @@ def _codec(shared) -> Codec:
     return _codecs[id(shared)]
 
 
-def coders(spark: SparkSession, model_path: str) -> tuple:
-    """Column functions (encode: string -> array<int>, decode: array<int> -> string) for a model file.
+def _with_column(docs: DataFrame, name: str, kind: DataType, source: str, model: Broadcast[Vocabulary], work: Callable[[Codec, pa.Array], pa.Array]) -> DataFrame:
+    """`docs` with a column computed from `source`, a few megabytes of rows at a time."""
+    kept = docs.drop(name)
 
-    The file is read once, where the job is started. Null and empty texts encode to an empty array. Decoding gives
-    the text back exactly, except that the character U+2581, the model's own mark for a space, comes back as one.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = _codec(model)
+        for batch in batches:
+            step = max(1, batch.num_rows * STEP // max(batch.column(source).nbytes, 1))
+            for lo in range(0, batch.num_rows, step):
+                part = batch.slice(lo, step)
+                yield pa.RecordBatch.from_arrays([*part.columns, work(codec, part.column(source))], [*part.schema.names, name])
+
+    return kept.mapInArrow(run, StructType([*kept.schema.fields, StructField(name, kind)]))
+
+
+def encoded(docs: DataFrame, model: Broadcast[Vocabulary], text: str = "text", name: str = "piece_ids") -> DataFrame:
+    """`docs` with the ids of its `text` column in the array column `name`, which is replaced if there is one.
+
+    Null and empty texts give an empty array. Repeated rows get equal results.
     """
-    shared = spark.sparkContext.broadcast(load(model_path))
+    return _with_column(docs, name, ArrayType(IntegerType()), text, model, Codec.encode)
 
-    @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return _codec(shared).encode(texts)
 
-    @F.arrow_udf("string")
-    def decode(ids: pa.Array) -> pa.Array:
-        return _codec(shared).decode(ids)
+def decoded(docs: DataFrame, model: Broadcast[Vocabulary], ids: str = "piece_ids", name: str = "decoded") -> DataFrame:
+    """`docs` with the texts of its array column `ids` in the column `name`, which is replaced if there is one.
 
-    return encode, decode
+    The text comes back exactly, except that the character U+2581, the model's own mark for a space, comes back as
+    one. A null or empty array gives an empty text.
+    """
+    return _with_column(docs, name, StringType(), ids, model, Codec.decode)
 
 
-def encoded(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
-    """`docs` with the array column `piece_ids` for its `text` column."""
-    encode, _ = coders(docs.sparkSession, model_path)
-    return docs.withColumn("piece_ids", encode(F.col(text)))
+def shared_model(spark: SparkSession, path: str) -> Broadcast[Vocabulary]:
+    """The vocabulary of a model file, read where the job is started and sent to all tasks."""
+    return spark.sparkContext.broadcast(load(path))
 
 
 def default_model() -> str:
@@ -322,7 +346,7 @@ def default_model() -> str:
 
 def document_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Piece ids of every document, and whether decoding them restores the text."""
-    encode, decode = coders(spark, model_path or default_model())
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    ids = docs.withColumn("piece_ids", encode("text"))
-    return ids.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", (decode("piece_ids") == F.col("text")).alias("restored"))
+    model = shared_model(spark, model_path or default_model())
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
+    restored = decoded(encoded(docs, model), model)
+    return restored.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("restored"))
