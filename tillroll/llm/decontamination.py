@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import textbytes as tb
+from tillroll.workspace import materialize
 
 NUMBER_WORDS = (
     "one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen "
@@ -119,7 +120,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_coverage:
     sizes = items.groupBy("id").agg(F.countDistinct("place").alias("places"))
     items = items.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots")).distinct()
     found = template_windows(docs, "doc_id", width, _filter(items)).select(F.col("id").alias("doc_id"), "window", "slots").distinct()
-    matches = found.join(items, "window")
+    matches = materialize(found.join(items, "window"))
     pair = ["doc_id", "item_id"]
     covered = matches.groupBy(*pair, "item_place").agg(F.lit(1)).groupBy(*pair).agg(F.count("*").alias("covered"))
     values = matches.select(*pair, F.explode(F.arrays_zip("item_slots", "slots")).alias("v")).where("v.item_slots <> 0")
