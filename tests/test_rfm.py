@@ -52,13 +52,12 @@ def test_all_64_codes(spark):
     assert all(r["Segment"] == r["want"] for r in got)
 
 
-def test_range_by_range_row_number_equals_one_window(spark):
+def test_distributed_row_number_equals_a_plain_sort(spark):
     df = spark.range(5000).select(
         (F.col("id") * 7919 % 97).alias("k"), F.col("id").cast("string").alias("id")
     )
     order = [F.col("k"), F.col("id")]
-    small, n = global_row_number(df, order, "r", max_rows_per_range=300, samples_per_range=5)
-    assert n == 5000
+    small = global_row_number(df, order, "r")
     got = sorted((r["k"], r["id"], r["r"]) for r in small.collect())
     want = sorted((r["k"], r["id"]) for r in df.collect())
     assert [g[2] for g in got] == list(range(1, 5001))
@@ -70,17 +69,7 @@ def test_ranks_survive_timestamps_in_the_order(spark):
         "SELECT id, timestamp_ntz'2024-03-31 02:30:00' + make_interval(0, 0, 0, 0, id % 5, 0, 0) AS t "
         "FROM range(2000)"
     )
-    numbered, _ = global_row_number(df, [F.col("t"), F.col("id")], "r", max_rows_per_range=200)
+    numbered = global_row_number(df, [F.col("t"), F.col("id")], "r")
     rows = numbered.orderBy("r").collect()
     assert [r["r"] for r in rows] == list(range(1, 2001))
     assert [(r["t"], r["id"]) for r in rows] == sorted((r["t"], r["id"]) for r in rows)
-
-
-def test_partition_offset_row_numbers(spark):
-    df = spark.range(3000).select((F.col("id") * 7919 % 89).alias("k"), F.col("id").cast("string").alias("id"))
-    order = [F.col("k"), F.col("id")]
-    numbered, _ = global_row_number(df, order, "r", max_rows_per_range=100, max_ranges=3)
-    got = sorted((r["r"], r["k"], r["id"]) for r in numbered.collect())
-    want = sorted((r["k"], r["id"]) for r in df.collect())
-    assert [g[0] for g in got] == list(range(1, 3001))
-    assert [(g[1], g[2]) for g in got] == want

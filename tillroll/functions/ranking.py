@@ -1,24 +1,17 @@
 """Ranking helpers: top-k with a rank column, and exact global running counts.
 
 ``running_total`` gives every row the sum of a weight over all rows before it
-in a total order, without sending all rows through one task. Small inputs
-(at most ``max_rows_per_range`` rows, a bound checked with a count) use one
-window. Larger inputs are cut into ordered key ranges at sampled split
-points; each range gets its own window, shifted by the weight of the ranges
-before it. The split points become literals of the plan, so every branch of
-the plan sees the same ranges, and the result is exact whatever the sample:
-only the balance of the ranges depends on it. ``global_row_number`` is the
-running count plus one.
+in a total order, without sending all rows through one task. The rows are
+range-partitioned and sorted once and stored, which fixes each row's
+partition and place; a table with one row per partition holds the weight of
+the partitions before it. ``global_row_number`` is the same with every row
+counting one, where the place in the partition already is the number.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillroll.workspace import materialize
 
@@ -45,130 +38,36 @@ def quantile_bucket(rank: Column, n: int, q: int) -> Column:
     return F.greatest(F.lit(1), b.cast("int")).cast("int")
 
 
-def typed_literal(value, dtype: T.DataType) -> Column:
-    """A literal of exactly ``dtype`` for a value collected from a column of that type.
+def _placed(df: DataFrame, order: list[Column]) -> DataFrame:
+    """``df`` stored in ``order``, with each row's partition ``_pid`` and its place ``_at`` in it."""
+    stored = materialize(df.repartitionByRange(*order).sortWithinPartitions(*order))
+    pid = F.spark_partition_id()
+    return stored.withColumns({"_pid": pid, "_at": F.monotonically_increasing_id() - F.shiftleft(pid.cast("bigint"), 33)})
 
-    Zone-less timestamps go through their text form, so no time zone of the
-    Python process or the session can shift them.
-    """
-    if value is None:
-        return F.lit(None).cast(dtype)
-    if isinstance(dtype, T.TimestampNTZType) and isinstance(value, _dt.datetime):
-        return F.lit(value.isoformat(sep=" ")).cast(dtype)
-    if isinstance(dtype, T.DateType):
-        return F.lit(value.isoformat()).cast(dtype)
-    if isinstance(dtype, T.StructType):
-        return F.struct(
-            *[typed_literal(v, f.dataType).alias(f.name) for v, f in zip(value, dtype.fields)]
-        )
-    return F.lit(value).cast(dtype)
-
-
-def _range_id(key: Column, cuts: list[Column], lo: int, hi: int) -> Column:
-    """Number of cut points strictly below ``key`` among cuts[lo:hi], plus ``lo`` (binary search)."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(cuts[mid] < key, _range_id(key, cuts, mid + 1, hi)).otherwise(
-        _range_id(key, cuts, lo, mid)
-    )
+
+def _before(placed: DataFrame, weight: Column) -> DataFrame:
+    """Total weight of all partitions before each one: a row per partition."""
+    running = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sizes = placed.groupBy("_pid").agg(F.sum(weight).alias("_s"))
+    return sizes.select("_pid", (F.sum("_s").over(running) - F.col("_s")).alias("_off"))
 
 
-def running_total(
-    df: DataFrame,
-    order: list[Column],
-    weight: Column,
-    out: str,
-    *,
-    n: int | None = None,
-    max_rows_per_range: int = 4_000_000,
-    max_ranges: int = 2048,
-    samples_per_range: int = 40,
-    seed: int = 11,
-) -> tuple[DataFrame, int]:
+def running_total(df: DataFrame, order: list[Column], weight: Column, out: str) -> DataFrame:
     """Add ``out`` = sum of ``weight`` over all rows strictly before each row in ``order``.
 
     ``order`` must be ascending, non-null expressions forming a total order
-    (end with a unique key). Returns the frame and its row count ``n``
-    (counted here unless given).
+    (end with a unique key).
     """
-    if n is None:
-        n = df.count()
-    if n <= max_rows_per_range:
-        w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumn(out, F.sum(weight).over(w) - weight), n
-
-    ranges = min(max_ranges, math.ceil(n / max_rows_per_range))
-    keyed = df.withColumn("_key", F.struct(*order)).withColumn("_w", weight)
-    key_type = keyed.schema["_key"].dataType
-    fraction = min(1.0, samples_per_range * ranges / n)
-    sample = [
-        r["_key"] for r in keyed.select("_key").sample(False, fraction, seed).orderBy("_key").collect()
-    ]
-    ranges = max(1, min(ranges, len(sample)))
-    cut_values = [sample[(i * len(sample)) // ranges] for i in range(1, ranges)]
-    cuts = [typed_literal(cv, key_type) for cv in cut_values]
-
-    ranged = keyed.withColumn("_rid", _range_id(F.col("_key"), cuts, 0, len(cuts)))
-    offsets = (
-        ranged.groupBy("_rid")
-        .agg(F.sum("_w").alias("_s"))
-        .withColumn(
-            "_off",
-            F.sum("_s").over(Window.orderBy("_rid").rowsBetween(Window.unboundedPreceding, Window.currentRow))
-            - F.col("_s"),
-        )
-        .drop("_s")
-    )
-    w = Window.partitionBy("_rid").orderBy("_key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = ranged.join(F.broadcast(offsets), "_rid").withColumn(
-        out, F.sum("_w").over(w) - F.col("_w") + F.col("_off")
+    placed = _placed(df.withColumn("_w", weight), order)
+    within = Window.partitionBy("_pid").orderBy("_at").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    total = placed.join(F.broadcast(_before(placed, F.col("_w"))), "_pid").withColumn(
+        out, F.sum("_w").over(within) - F.col("_w") + F.col("_off")
     )
-    return numbered.drop("_rid", "_off", "_key", "_w"), n
+    return total.drop("_pid", "_at", "_off", "_w")
 
 
-def _row_numbers_by_partition(df: DataFrame, order: list[Column], out: str, partitions: int) -> DataFrame:
-    """Row numbers for inputs too large for literal cut points.
-
-    The rows are range-partitioned and sorted once and stored with a
-    reliable checkpoint, which fixes each row's partition and position; the
-    number is then the partition's offset (from a table with one row per
-    partition, broadcast) plus the position within it. One shuffle, no
-    window over the data.
-    """
-    stored = materialize(df.repartitionByRange(partitions, *order).sortWithinPartitions(*order))
-    placed = stored.withColumns({"_pid": F.spark_partition_id(), "_mid": F.monotonically_increasing_id()})
-    sizes = placed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_s"))
-    running = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    offsets = sizes.withColumn("_off", F.sum("_s").over(running) - F.col("_s")).drop("_s")
-    position = F.col("_mid") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
-    numbered = placed.join(F.broadcast(offsets), "_pid").withColumn(out, F.col("_off") + position + 1)
-    return numbered.drop("_pid", "_mid", "_off")
-
-
-def global_row_number(
-    df: DataFrame,
-    order: list[Column],
-    out: str = "RowNo",
-    *,
-    n: int | None = None,
-    max_rows_per_range: int = 4_000_000,
-    max_ranges: int = 2048,
-    **kwargs,
-) -> tuple[DataFrame, int]:
-    """Add ``out`` = row_number() over ``order`` (1-based) and return n.
-
-    Up to ``max_rows_per_range x max_ranges`` rows use ``running_total``;
-    beyond that the partition-offset method takes over, so no task ever
-    numbers more than about ``max_rows_per_range`` rows.
-    """
-    if n is None:
-        n = df.count()
-    if n > max_rows_per_range * max_ranges:
-        partitions = math.ceil(n / max_rows_per_range)
-        return _row_numbers_by_partition(df, order, out, partitions), n
-    numbered, n = running_total(
-        df, order, F.lit(1).cast("bigint"), out, n=n, max_rows_per_range=max_rows_per_range,
-        max_ranges=max_ranges, **kwargs
-    )
-    return numbered.withColumn(out, (F.col(out) + 1).cast("bigint")), n
+def global_row_number(df: DataFrame, order: list[Column], out: str = "RowNo") -> DataFrame:
+    """Add ``out`` = row_number() over ``order`` (1-based), with one shuffle and no window over the rows."""
+    placed = _placed(df, order)
+    numbered = placed.join(F.broadcast(_before(placed, F.lit(1).cast("bigint"))), "_pid")
+    return numbered.withColumn(out, (F.col("_off") + F.col("_at") + 1).cast("bigint")).drop("_pid", "_at", "_off")

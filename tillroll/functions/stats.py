@@ -50,7 +50,7 @@ def quantiles_of_counts(
     names = list(names or [f"p{int(round(p * 100))}" for p in probs])
     counted, keys = _keys(counts, by)
     order = [F.col(k) for k in keys] + [F.col(VALUE)]
-    cum, _ = running_total(counted, order, F.col(COUNT), "_before")
+    cum = running_total(counted, order, F.col(COUNT), "_before")
     # One row per group; the groups of these statistics are few (metrics x segments at most).
     group_start = cum.groupBy(*keys).agg(F.min("_before").alias("_start"), F.sum(COUNT).alias("_m"))
     ranked = cum.join(F.broadcast(group_start), keys).withColumn("_lo", F.col("_before") - F.col("_start"))

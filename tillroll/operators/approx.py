@@ -71,24 +71,22 @@ def approx_revenue_quantiles(
     """One row per probability with a Revenue value whose rank is within n / accuracy of p n."""
     probs = list(probs or QUANTILE_PROBS)
     q = clean.agg(F.percentile_approx("Revenue", probs, accuracy).alias("_q"))
-    return q.select(
-        F.explode(F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("p"), F.col("_q").alias("value"))).alias("_z")
-    ).select(F.col("_z.p").alias("p"), F.col("_z.value").cast("decimal(18,2)").alias("value"))
+    each = q.select("_q", F.posexplode(F.array(*[F.lit(float(p)) for p in probs])).alias("_i", "p"))
+    return each.select("p", F.get("_q", F.col("_i")).cast("decimal(18,2)").alias("value"))
 
 
 def _misra_gries(k: int):
     """Per-partition weighted Misra-Gries summary of (key, weight) batches, at most ``k`` counters."""
 
     def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[str, float] = {}
+        counters = pd.Series(dtype="float64", index=pd.Index([], dtype=object))
         for batch in batches:
             sums = batch.groupby("key", sort=False, dropna=False)["w"].sum()
-            for key, w in sums.items():
-                counters[key] = counters.get(key, 0.0) + float(w)
+            counters = pd.concat([counters, sums]).groupby(level=0, sort=False, dropna=False).sum()
             if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {key: c - cut for key, c in counters.items() if c > cut}
-        yield pd.DataFrame({"key": list(counters.keys()), "est": list(counters.values())})
+                counters -= counters.nlargest(k + 1).iloc[-1]
+                counters = counters[counters > 0]
+        yield pd.DataFrame({"key": counters.index.astype(object), "est": counters.to_numpy()})
 
     return summarise
 

@@ -202,6 +202,7 @@ def revenue_forecast(
         F.max("YearMonth").alias("_last"), F.count(F.lit(1)).cast("int").alias("_n")
     )
     ahead = last.select(*by, "_last", "_n", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_k"))
+    ahead = ahead.where(F.col("_last").isNotNull())
     first_day = F.to_date(F.concat(F.col("_last"), F.lit("-01")))
     future = ahead.select(
         *by,

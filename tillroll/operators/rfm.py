@@ -56,7 +56,7 @@ def _bucket(df: DataFrame, metric: str, out: str, n: int, q: int) -> DataFrame:
     """Add the quantile bucket of ``metric`` (ascending, nulls first, ties by CustomerID)."""
     is_null = F.col(metric).isNull()
     order = [F.when(is_null, 0).otherwise(1), F.coalesce(F.col(metric), F.lit(0)), F.col("CustomerID")]
-    numbered, _ = global_row_number(df, order, "_r", n=n)
+    numbered = global_row_number(df, order, "_r")
     return numbered.withColumn(out, quantile_bucket(F.col("_r"), n, q)).drop("_r")
 
 

@@ -31,7 +31,7 @@ from tillroll import schemas
 from tillroll.sources.tables import read_clean_table as reload_clean_table
 from tillroll.sources.tables import read_invoice_lines, read_raw_lines, read_table, table_path
 from tillroll.streaming import lines as streams
-from tillroll.workspace import materialize, output_dir
+from tillroll.workspace import materialize, output_dir, source_mark
 
 # The reference time of the slow-mover report when the caller gives none is
 # the current UTC time; jobs that must be repeatable pass one explicitly.
@@ -61,8 +61,9 @@ def _forecast(spark, data_dir, by=None):
 
 
 # Cleaning, quality and loading.
-def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_lines(spark, data_dir)
+def clean_transactions(spark: SparkSession, data_dir: str, base: str | None = None) -> DataFrame:
+    """The clean table, stored by month next to the customer summary and the quality report."""
+    return run.store_clean(spark, read_raw_lines(spark, data_dir), output_dir(spark, "clean", base))
 
 
 def quality_report(spark, data_dir):
@@ -100,7 +101,7 @@ def landing_quarantine(spark, data_dir):
 
 def landing_to_clean(spark, data_dir, base: str | None = None):
     """Load the landed files (each once, bad lines quarantined) and return the clean table written by month."""
-    out = output_dir(spark, "landing", base)
+    out = output_dir(spark, "landing", base, resume=data_dir)
     return run.load_landed_files(spark, read_table(spark, data_dir, "landing_rows"), out)
 
 
@@ -118,8 +119,9 @@ def inject_defects(spark, data_dir, seed: int = 7):
 
 
 # KPIs and time series.
-def kpi_summary(spark, data_dir):
-    return kpis.kpi_summary(clean_lines(spark, data_dir))
+def kpi_summary(spark, data_dir, base: str | None = None):
+    """The headline KPIs, stored as a JSON document and a one-row CSV and read back."""
+    return write_metrics_json(spark, data_dir, base)
 
 
 def kpis_by_country(spark, data_dir):
@@ -207,8 +209,10 @@ def describe_rfm(spark, data_dir):
 
 
 # RFM segmentation.
-def rfm_segments(spark, data_dir):
-    return _rfm(spark, data_dir)
+def rfm_segments(spark, data_dir, base: str | None = None):
+    """The segment table, stored and read back."""
+    out = files.write_table(_rfm(spark, data_dir), output_dir(spark, "rfm_segments", base))
+    return spark.read.schema(schemas.RFM_SEGMENTS).parquet(out)
 
 
 def segment_distribution(spark, data_dir):
@@ -259,8 +263,9 @@ def actual_vs_predicted(spark, data_dir):
     return forecast.actual_vs_predicted(series, forecast.forecast_fit(series))
 
 
-def revenue_forecast(spark, data_dir):
-    return _forecast(spark, data_dir)
+def revenue_forecast(spark, data_dir, base: str | None = None):
+    """The forecast, stored next to the model's accuracy and read back."""
+    return run.store_forecast(_series(spark, data_dir), output_dir(spark, "forecast", base))
 
 
 def history_with_forecast(spark, data_dir):
@@ -381,35 +386,36 @@ def publish_tables(spark, data_dir, base: str | None = None):
 
 
 # Streams over the invoice lines as they land: each call processes what has
-# arrived, keeps its progress under a fresh output folder, and returns the table.
+# arrived since the last one over the same tables, and returns the table.
 def stream_clean_lines(spark, data_dir, base: str | None = None):
-    out = output_dir(spark, "stream_clean_lines", base)
+    out = output_dir(spark, "stream_clean_lines", base, resume=data_dir)
     return streams.stream_clean_lines(spark, table_path(data_dir, "invoice_lines"), out)
 
 
 def stream_monthly_revenue(spark, data_dir, base: str | None = None):
-    out = output_dir(spark, "stream_monthly_revenue", base)
+    out = output_dir(spark, "stream_monthly_revenue", base, resume=data_dir)
     return streams.stream_monthly_revenue(spark, table_path(data_dir, "invoice_lines"), out)
 
 
 def stream_daily_revenue(spark, data_dir, base: str | None = None):
-    out = output_dir(spark, "stream_daily_revenue", base)
+    out = output_dir(spark, "stream_daily_revenue", base, resume=data_dir)
     return streams.stream_daily_revenue(spark, table_path(data_dir, "invoice_lines"), out)
 
 
 def stream_customer_upsert(spark, data_dir, base: str | None = None):
-    out = output_dir(spark, "stream_customer_upsert", base)
+    out = output_dir(spark, "stream_customer_upsert", base, resume=data_dir)
     return streams.stream_customer_upsert(spark, table_path(data_dir, "invoice_lines"), out)
 
 
 def stream_quality_monitor(spark, data_dir, base: str | None = None):
-    out = output_dir(spark, "stream_quality_monitor", base)
+    out = output_dir(spark, "stream_quality_monitor", base, resume=data_dir)
     return streams.stream_quality_monitor(spark, table_path(data_dir, "invoice_lines"), out)
 
 
-# The end-to-end run and the exploratory step, writing under a fresh output folder.
+# The end-to-end run, which resumes after a stop until the input changes, and the exploratory step.
 def analytics_run(spark, data_dir, base: str | None = None):
-    return run.analytics_run(spark, read_raw_lines(spark, data_dir), output_dir(spark, "analytics_run", base))
+    mark = source_mark(spark, table_path(data_dir, "invoice_lines"))
+    return run.analytics_run(spark, read_raw_lines(spark, data_dir), output_dir(spark, "analytics_run", base, resume=f"{data_dir} {mark}"))
 
 
 def exploratory_tables(spark, data_dir, base: str | None = None):
@@ -546,9 +552,12 @@ def write_metrics_json(spark, data_dir, base: str | None = None):
     return files.read_optional(spark, f"{out}/json", schemas.KPI_RECORD, "json")
 
 
-def read_metrics_json(spark, data_dir):
-    """The KPI document as written and read back; a missing document reads as an empty record."""
-    return write_metrics_json(spark, data_dir)
+def read_metrics_json(spark, data_dir, path: str | None = None):
+    """The KPI document at ``path``, by default one written for the purpose; a missing one reads as a record of nulls."""
+    if path is None:
+        path = output_dir(spark, "kpis")
+        files.write_metrics(kpis.kpi_summary(clean_lines(spark, data_dir)), path)
+    return files.read_record(spark, path, schemas.KPI_RECORD)
 
 
 def read_optional_table(spark, data_dir, name: str = "invoice_lines"):

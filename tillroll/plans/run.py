@@ -73,6 +73,27 @@ def _step(spark: SparkSession, outputs: list[str], work: Callable[[], None]) ->
         work()
 
 
+def _read_clean(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(schemas.TRANSACTIONS).parquet(path).select(*schemas.CLEAN_COLUMNS)
+
+
+def store_clean(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
+    """Write the clean lines by month, the customer summary and the quality report; return the clean lines."""
+    write_table(clean_transactions(raw), f"{out}/transactions_clean", ["YearMonth"])
+    stored = _read_clean(spark, f"{out}/transactions_clean")
+    write_table(kpis.customer_summary(stored), f"{out}/customer_summary")
+    write_table(quality.quality_report(raw, stored), f"{out}/quality_report")
+    return stored
+
+
+def store_forecast(series: DataFrame, out: str, horizon: int = 6) -> DataFrame:
+    """Write the forecast of a monthly series and the model's accuracy; return the forecast."""
+    fit = forecast.forecast_fit(series)
+    write_table(forecast.revenue_forecast(series, fit, horizon=horizon), f"{out}/forecast")
+    write_json(forecast.forecast_metrics(series, fit).coalesce(1), f"{out}/forecast_metrics")
+    return series.sparkSession.read.schema(schemas.FORECAST).parquet(f"{out}/forecast")
+
+
 def analytics_run(spark: SparkSession, raw: DataFrame, out: str, horizon: int = 6) -> DataFrame:
     """Every step from raw lines to published tables, feed and report figures; returns the key results."""
     p = {
@@ -90,33 +111,17 @@ def analytics_run(spark: SparkSession, raw: DataFrame, out: str, horizon: int =
         "report": f"{out}/report_figures",
     }
 
-    def clean_step() -> None:
-        clean = clean_transactions(raw)
-        write_table(clean, p["clean"], ["YearMonth"])
-        stored = read_clean()
-        write_table(kpis.customer_summary(stored), p["customers"])
-        write_table(quality.quality_report(raw, stored), p["quality"])
-
-    def read_clean() -> DataFrame:
-        return spark.read.schema(schemas.TRANSACTIONS).parquet(p["clean"]).select(*schemas.CLEAN_COLUMNS)
-
-    _step(spark, [p["clean"], p["customers"], p["quality"]], clean_step)
-    clean = read_clean()
+    _step(spark, [p["clean"], p["customers"], p["quality"]], lambda: store_clean(spark, raw, out))
+    clean = _read_clean(spark, p["clean"])
 
     _step(spark, [p["kpis"], p["kpis_csv"]], lambda: write_metrics(kpis.kpi_summary(clean), p["kpis"], p["kpis_csv"]))
     _step(spark, [f"{p['charts']}/{n}" for n in CHART_TABLES], lambda: exploratory_tables(clean, p["charts"]).collect())
     _step(spark, [p["rfm"]], lambda: write_table(rfm.rfm_segments(clean), p["rfm"]))
     segments = spark.read.schema(schemas.RFM_SEGMENTS).parquet(p["rfm"])
 
-    def forecast_step() -> None:
-        series = forecast.monthly_series(clean)
-        fit = forecast.forecast_fit(series)
-        write_table(forecast.revenue_forecast(series, fit, horizon=horizon), p["forecast"])
-        write_json(forecast.forecast_metrics(series, fit).coalesce(1), p["metrics"])
-
-    _step(spark, [p["forecast"], p["metrics"]], forecast_step)
+    _step(spark, [p["forecast"], p["metrics"]], lambda: store_forecast(forecast.monthly_series(clean), out, horizon))
     ahead = spark.read.schema(schemas.FORECAST).parquet(p["forecast"])
-    kpi_record = read_optional(spark, p["kpis"], schemas.KPI_RECORD, "json")
+    kpi_record = files.read_record(spark, p["kpis"], schemas.KPI_RECORD)
     metrics = read_optional(spark, p["metrics"], schemas.FORECAST_METRICS, "json")
 
     def feed_step() -> None:
@@ -124,7 +129,8 @@ def analytics_run(spark: SparkSession, raw: DataFrame, out: str, horizon: int =
         customers = spark.read.schema(schemas.CUSTOMER_SUMMARY).parquet(p["customers"])
         files.publish_tables(spark, clean, customers, segments, p["published"]).collect()
 
-    _step(spark, [p["feed"], f"{p['published']}/transactions"], feed_step)
+    _step(spark, [p["feed"], f"{p['published']}/row_counts"], feed_step)
+    files.register_tables(spark, p["published"])
     _step(
         spark,
         [p["report"]],

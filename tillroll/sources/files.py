@@ -17,6 +17,9 @@ from tillroll.operators.quality import conform_transactions
 from tillroll.sources.tables import CSV_OPTIONS
 
 
+CSV_FILE_ROWS = 500_000
+
+
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Replace the Parquet table at ``path``."""
     writer = df.write.mode("overwrite")
@@ -27,10 +30,14 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 
 
 def write_csv(df: DataFrame, path: str) -> str:
-    """Replace a headered CSV folder at ``path`` (RFC-4180 quoting)."""
+    """Replace a headered CSV folder at ``path`` (RFC-4180 quoting).
+
+    A file that may hold line breaks in quotes is read by one task, so files
+    are kept to a bounded number of rows.
+    """
     (
         df.write.mode("overwrite")
-        .options(**CSV_OPTIONS)
+        .options(**CSV_OPTIONS, maxRecordsPerFile=CSV_FILE_ROWS)
         .csv(path)
     )
     return path
@@ -69,6 +76,13 @@ def read_optional(spark: SparkSession, path: str, schema: T.StructType, fmt: str
         raise
 
 
+def read_record(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The one-row JSON document at ``path``; one row of nulls if it is absent."""
+    if exists(spark, path):
+        return spark.read.schema(schema).json(path)
+    return spark.createDataFrame([(None,) * len(schema)], T.StructType([T.StructField(f.name, f.dataType) for f in schema]))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the file system that holds it (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm
@@ -77,6 +91,7 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+DATABASE = "tillroll"
 PUBLISHED = ["transactions", "customer_summary", "rfm_segments"]
 
 
@@ -92,7 +107,7 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def publish_tables(
     spark: SparkSession, clean: DataFrame, customers: DataFrame, rfm: DataFrame, base: str
 ) -> DataFrame:
-    """Replace the three SQL tables under ``base``, register them as views, and return their row counts.
+    """Replace the three SQL tables under ``base``, register them for SQL, and return their row counts.
 
     ``transactions`` holds every clean line with its surrogate id and is
     partitioned by YearMonth. An empty customer table is skipped: not
@@ -105,11 +120,28 @@ def publish_tables(
             continue
         write_table(df, f"{base}/{name}")
         written.append(name)
+    tables = register_tables(spark, base, written)
+    write_table(table_row_counts(tables), f"{base}/row_counts")
+    return spark.read.parquet(f"{base}/row_counts")
+
+
+def register_tables(spark: SparkSession, base: str, names: list[str] | None = None) -> dict[str, DataFrame]:
+    """Make the tables published under ``base`` known to SQL: as views of the session and in the catalog.
+
+    The catalog tables stand in the database ``tillroll`` and last as long as the catalog does. They point to the
+    files under ``base``, so replacing an entry removes no data.
+    """
     tables = {}
-    for name in written:
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}")
+    for name in names or [n for n in PUBLISHED if exists(spark, f"{base}/{n}/_SUCCESS")]:
         tables[name] = spark.read.parquet(f"{base}/{name}")
         tables[name].createOrReplaceTempView(name)
-    return table_row_counts(tables)
+        if spark.catalog.tableExists(f"{DATABASE}.{name}"):
+            spark.sql(f"DROP TABLE {DATABASE}.{name}")
+        spark.catalog.createTable(f"{DATABASE}.{name}", path=f"{base}/{name}", source="parquet")
+        if "YearMonth" in tables[name].columns and name == "transactions":
+            spark.catalog.recoverPartitions(f"{DATABASE}.{name}")
+    return tables
 
 
 def _row_counts_sql() -> str:

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import schemas
 
 # Headered, RFC-4180 quoted CSV that keeps text exactly: no trimming of
-# leading or trailing blanks, empty text quoted so it stays apart from null.
+# leading or trailing blanks, and line breaks inside quotes belong to the text.
+# Empty text is written in quotes, but Spark reads it back as null.
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
+    "multiLine": True,
 }
 
 _SCHEMAS = {

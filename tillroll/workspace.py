@@ -8,6 +8,7 @@ only when none is set yet.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,6 +19,8 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir")
+        if root.startswith(("file:", "/")) and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return root.rstrip("/")
 
 
@@ -43,8 +46,24 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
-def output_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
-    """A folder for one job's outputs: ``base`` if given, else a fresh one under the shared root."""
+def source_mark(spark: SparkSession, path: str) -> str:
+    """A short hash of the names, sizes and times of the files under ``path``: it changes when the data does."""
+    jvm = spark.sparkContext._jvm
+    found = jvm.org.apache.hadoop.fs.Path(path)
+    fs = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(found)
+    listed = [status] if status.isFile() else list(fs.listStatus(found))
+    marks = sorted(f"{s.getPath()} {s.getLen()} {s.getModificationTime()}" for s in listed)
+    return hashlib.sha256("\n".join(marks).encode()).hexdigest()[:12]
+
+
+def output_dir(spark: SparkSession, job: str, base: str | None = None, resume: str | None = None) -> str:
+    """A folder for one job's outputs: ``base`` if given, else one under the shared root.
+
+    With ``resume``, a text that names what the job works on, every call gets the same folder, so that a job
+    started again finds its progress. Without it the folder is new.
+    """
     if base:
         return base.rstrip("/")
-    return f"{shared_root(spark)}/tillroll/{job}-{uuid.uuid4().hex[:12]}"
+    mark = hashlib.sha256(resume.encode()).hexdigest()[:12] if resume else uuid.uuid4().hex[:12]
+    return f"{shared_root(spark)}/tillroll/{job}-{mark}"
