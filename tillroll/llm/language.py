@@ -132,14 +132,16 @@ def build(languages: list[str], keys: np.ndarray, count: np.ndarray) -> Models:
     return models
 
 
-def fit(docs: DataFrame, most: int = 2000, least_accepted: float = 0.999) -> Models:
+def fit(docs: DataFrame, most: int = 2000, least_accepted: float = 0.999, most_languages: int = 1000) -> Models:
     """Learn one model per value of `lang` from documents that are not held out.
 
-    About `most` documents of each language are drawn by hashed id. A language accepts texts up to the cross-entropy
+    About `most` documents of each language are drawn by hashed id; of over `most_languages` languages, those with
+    most documents are learned. A language accepts texts up to the cross-entropy
     that the share `least_accepted` of its own drawn documents stay under, with a margin of a tenth.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "lang", "text")
     sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
+    sizes = F.broadcast(sizes.orderBy(F.desc("n"), "lang").limit(most_languages))
     drawn = known.join(sizes, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) * F.col("n") < F.lit(float(most << 30))).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
