@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from tillroll.workspace import materialize
 
 
-def top_k(df: DataFrame, n: int, order: list[Column], rank_col: str = "Rank") -> DataFrame:
+def top_k(df: DataFrame, n: int | None, order: list[Column], rank_col: str = "Rank") -> DataFrame:
     """The first ``n`` rows in ``order`` with a 1-based rank column in front.
 
     ``orderBy`` next to ``limit`` plans as a distributed top-k
-    (``TakeOrderedAndProject``); only the ``n`` survivors are ranked.
+    (``TakeOrderedAndProject``); only the ``n`` survivors are ranked. Without
+    ``n`` every row is ranked, which suits tables of a few groups.
     """
-    head = df.orderBy(*order).limit(n)
+    head = df if n is None else df.orderBy(*order).limit(n)
     ranked = head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
     return ranked.select(rank_col, *[c for c in df.columns]).orderBy(rank_col)
 

@@ -193,6 +193,49 @@ def kpi_summary(clean: DataFrame, by: list[str] | None = None, with_months: bool
     return out.orderBy(*by) if by else out
 
 
+def _one(value: Column, name: str, clean: DataFrame) -> DataFrame:
+    return clean.agg(value.alias(name))
+
+
+def total_revenue(clean: DataFrame) -> DataFrame:
+    """Revenue of all lines, 0 without lines."""
+    return _one(F.coalesce(F.sum("Revenue"), F.lit(0)).cast("decimal(28,2)"), "total_revenue", clean)
+
+
+def total_orders(clean: DataFrame) -> DataFrame:
+    """Number of distinct invoices."""
+    return _one(F.count_distinct("InvoiceNo"), "total_orders", clean)
+
+
+def total_customers(clean: DataFrame) -> DataFrame:
+    """Number of distinct customers."""
+    return _one(F.count_distinct("CustomerID"), "total_customers", clean)
+
+
+def avg_order_value(clean: DataFrame) -> DataFrame:
+    """Mean invoice total, null without invoices."""
+    mean = half_even(ratio(F.sum("Revenue"), F.count_distinct("InvoiceNo")))
+    return _one(mean, "avg_order_value", clean.where(F.col("InvoiceNo").isNotNull()))
+
+
+def revenue_per_customer(clean: DataFrame) -> DataFrame:
+    """Revenue over distinct customers, 0 without customers."""
+    mean = half_even(F.coalesce(ratio(F.sum("Revenue"), F.count_distinct("CustomerID")), F.lit(0.0)))
+    return _one(mean, "revenue_per_customer", clean)
+
+
+def repeat_purchase_rate(clean: DataFrame) -> DataFrame:
+    """Percent of customers with more than one invoice, 0 without customers."""
+    orders = clean.where(F.col("CustomerID").isNotNull()).groupBy("CustomerID").agg(F.count_distinct("InvoiceNo").alias("n"))
+    share = ratio(F.count_if(F.col("n") > 1) * 100, F.count(F.lit(1)))
+    return _one(half_even(F.coalesce(share, F.lit(0.0))), "repeat_purchase_rate", orders)
+
+
+def avg_monthly_growth(clean: DataFrame) -> DataFrame:
+    """Mean growth in percent from each observed month to the next, null with fewer than two."""
+    return _one(half_even(F.avg("GrowthPct")), "avg_monthly_growth_pct", monthly_growth(clean))
+
+
 def sliced_kpis(
     clean: DataFrame,
     rfm: DataFrame | None = None,

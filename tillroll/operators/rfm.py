@@ -29,22 +29,20 @@ def rfm_metrics(clean: DataFrame, snapshot: str | None = None) -> DataFrame:
     """CustomerID, Recency (whole days from last purchase to the snapshot), Frequency, Monetary.
 
     The snapshot defaults to the latest invoice time plus one day; it is a
-    one-row aggregate joined to every customer by broadcast.
+    one-row aggregate joined to every customer by broadcast, taken from the
+    stored per-customer table so that the lines are read once.
     """
-    per_customer = (
-        clean.where(F.col("CustomerID").isNotNull())
-        .groupBy("CustomerID")
-        .agg(
-            F.max("InvoiceDate").alias("_last"),
-            F.count_distinct("InvoiceNo").cast("bigint").alias("Frequency"),
-            F.sum("Revenue").cast(MONEY_SUM).alias("Monetary"),
-        )
+    per_customer = clean.groupBy("CustomerID").agg(
+        F.max("InvoiceDate").alias("_last"),
+        F.count_distinct("InvoiceNo").cast("bigint").alias("Frequency"),
+        F.sum("Revenue").cast(MONEY_SUM).alias("Monetary"),
     )
     if snapshot is None:
-        snap = clean.agg((F.max("InvoiceDate") + F.expr("INTERVAL 1 DAY")).alias("_snap"))
+        per_customer = materialize(per_customer)
+        snap = per_customer.agg((F.max("_last") + F.expr("INTERVAL 1 DAY")).alias("_snap"))
     else:
         snap = clean.sparkSession.range(1).select(F.to_timestamp_ntz(F.lit(snapshot)).alias("_snap"))
-    return per_customer.crossJoin(F.broadcast(snap)).select(
+    return per_customer.where(F.col("CustomerID").isNotNull()).crossJoin(F.broadcast(snap)).select(
         "CustomerID",
         whole_days(F.col("_last"), F.col("_snap")).alias("Recency"),
         "Frequency",
@@ -119,7 +117,7 @@ def segment_distribution(rfm: DataFrame) -> DataFrame:
 def segment_revenue(rfm: DataFrame) -> DataFrame:
     """Total monetary value per segment, ranked from highest."""
     per_segment = rfm.groupBy("Segment").agg(F.sum("Monetary").cast(MONEY_SUM).alias("Revenue"))
-    return top_k(per_segment, len(SEGMENTS) + 1, [F.col("Revenue").desc(), F.col("Segment")])
+    return top_k(per_segment, None, [F.col("Revenue").desc(), F.col("Segment")])
 
 
 def segment_profile(rfm: DataFrame) -> DataFrame:
@@ -143,7 +141,7 @@ def segment_profile(rfm: DataFrame) -> DataFrame:
         half_even(ratio(F.col("Customers") * 100, F.col("_n")), 1).alias("CustomerShare"),
         F.col("_rev"),
     )
-    ranked = top_k(shaped, len(SEGMENTS) + 1, [F.col("_rev").desc(), F.col("Segment")])
+    ranked = top_k(shaped, None, [F.col("_rev").desc(), F.col("Segment")])
     return ranked.drop("_rev")
 
 

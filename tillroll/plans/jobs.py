@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import (
     approx,
+    behaviour,
     distributions,
     feed,
     forecast,
@@ -91,8 +92,12 @@ def conform_transactions(spark, data_dir):
     return quality.conform_transactions(clean_lines(spark, data_dir))
 
 
-def read_raw_csv(spark, data_dir):
-    return landing.read_raw_csv(read_table(spark, data_dir, "landing_rows"))
+def read_raw_csv(spark, data_dir, base: str | None = None):
+    """The valid landed lines, stored as the raw line table next to the quarantined ones."""
+    out = output_dir(spark, "raw_lines", base)
+    rows = read_table(spark, data_dir, "landing_rows")
+    files.write_table(landing.quarantine(rows), f"{out}/quarantine")
+    return spark.read.parquet(files.write_table(landing.read_raw_csv(rows), f"{out}/lines"))
 
 
 def landing_quarantine(spark, data_dir):
@@ -333,6 +338,19 @@ def slow_moving_products(spark, data_dir, as_of: str | None = SLOW_MOVERS_AS_OF)
     return reports.slow_moving_products(clean_lines(spark, data_dir), as_of)
 
 
+# Buying behaviour.
+def product_return_rates(spark, data_dir):
+    return behaviour.product_return_rates(read_raw_lines(spark, data_dir))
+
+
+def cohort_retention(spark, data_dir):
+    return behaviour.cohort_retention(clean_lines(spark, data_dir))
+
+
+def bought_together(spark, data_dir):
+    return behaviour.bought_together(clean_lines(spark, data_dir))
+
+
 # Approximate aggregates.
 def approx_monthly_customers(spark, data_dir):
     return approx.approx_monthly_customers(clean_lines(spark, data_dir))
@@ -347,15 +365,26 @@ def approx_top_products(spark, data_dir):
 
 
 # BI feed and report figures.
-def dashboard_feed(spark, data_dir):
-    clean = materialize(clean_lines(spark, data_dir))
+def _feed(clean, segments):
     series = forecast.monthly_series(clean)
     ahead = forecast.revenue_forecast(series, forecast.forecast_fit(series))
-    return feed.dashboard_feed(clean, kpis.kpi_summary(clean), rfm.rfm_segments(clean), ahead)
+    return feed.dashboard_feed(clean, kpis.kpi_summary(clean), segments, ahead)
+
+
+def dashboard_feed(spark, data_dir, base: str | None = None):
+    """The BI feed, stored as an ordered CSV file next to the published SQL tables."""
+    out = output_dir(spark, "dashboard_feed", base)
+    clean = materialize(clean_lines(spark, data_dir))
+    segments = materialize(rfm.rfm_segments(clean))
+    rows = materialize(_feed(clean, segments))
+    files.write_csv(feed.feed_order(rows).coalesce(1), f"{out}/feed")
+    files.publish_tables(spark, clean, kpis.customer_summary(clean), segments, f"{out}/published")
+    return rows
 
 
 def feed_value_total(spark, data_dir, periods: list[str] | None = None):
-    return feed.feed_value_total(dashboard_feed(spark, data_dir), periods)
+    clean = materialize(clean_lines(spark, data_dir))
+    return feed.feed_value_total(_feed(clean, rfm.rfm_segments(clean)), periods)
 
 
 def business_report_figures(spark, data_dir):
@@ -457,40 +486,36 @@ def calendar_features(spark, data_dir):
 
 
 # Single headline KPIs, each a one-row, one-column table.
-def _kpi(spark, data_dir, column):
-    return kpis.kpi_summary(clean_lines(spark, data_dir), with_months=False).select(column)
-
-
 def total_revenue(spark, data_dir):
-    return _kpi(spark, data_dir, "total_revenue")
+    return kpis.total_revenue(clean_lines(spark, data_dir))
 
 
 def total_orders(spark, data_dir):
-    return _kpi(spark, data_dir, "total_orders")
+    return kpis.total_orders(clean_lines(spark, data_dir))
 
 
 def total_customers(spark, data_dir):
-    return _kpi(spark, data_dir, "total_customers")
+    return kpis.total_customers(clean_lines(spark, data_dir))
 
 
 def avg_order_value(spark, data_dir):
-    return _kpi(spark, data_dir, "avg_order_value")
+    return kpis.avg_order_value(clean_lines(spark, data_dir))
 
 
 def revenue_per_customer(spark, data_dir):
-    return _kpi(spark, data_dir, "revenue_per_customer")
+    return kpis.revenue_per_customer(clean_lines(spark, data_dir))
 
 
 def repeat_purchase_rate(spark, data_dir):
-    return _kpi(spark, data_dir, "repeat_purchase_rate")
+    return kpis.repeat_purchase_rate(clean_lines(spark, data_dir))
 
 
 def retention_rate(spark, data_dir):
-    return _kpi(spark, data_dir, "customer_retention_rate")
+    return kpis.kpi_summary(clean_lines(spark, data_dir), with_months=False).select("customer_retention_rate")
 
 
 def avg_monthly_growth(spark, data_dir):
-    return _kpi(spark, data_dir, "avg_monthly_growth_pct")
+    return kpis.avg_monthly_growth(clean_lines(spark, data_dir))
 
 
 def monthly_revenue(spark, data_dir):
