@@ -28,14 +28,13 @@ def top_k(df: DataFrame, n: int | None, order: list[Column], rank_col: str = "Ra
     return ranked.select(rank_col, *[c for c in df.columns]).orderBy(rank_col)
 
 
-def quantile_bucket(rank: Column, n: int, q: int) -> Column:
+def quantile_bucket(rank: Column, n: int | Column, q: int) -> Column:
     """Bucket 1..q of rank r in 1..n: max(1, ceil((r - 1) q / (n - 1))); 1 when n = 1.
 
     Computed in integers, so bucket sizes never depend on floating-point edges.
     """
-    if n <= 1:
-        return F.lit(1).cast("int")
-    b = F.floor(((rank - 1) * q + (n - 2)) / F.lit(n - 1))
+    size = F.lit(n) if isinstance(n, int) else n
+    b = F.floor(F.try_divide((rank - 1) * q + (size - 2), size - 1))
     return F.greatest(F.lit(1), b.cast("int")).cast("int")
 
 

@@ -18,6 +18,9 @@ from tillroll.functions.timeparts import elapsed_micros, whole_days
 from tillroll.operators.cleaning import CLEAN_LINES_SQL
 from tillroll.workspace import materialize
 
+# Parts into which the customers of one group are dealt when its figures are joined to them.
+SALTS = 64
+
 KPI_COLUMNS = [
     "total_revenue",
     "total_orders",
@@ -30,19 +33,29 @@ KPI_COLUMNS = [
 ]
 
 
+def main_markets(clean: DataFrame) -> DataFrame:
+    """Each customer's most frequent market: ties go to the smallest name, and it is null if no line names one.
+
+    Lines are counted per customer and market first, so a large account reaches the choice as a few rows.
+    """
+    counts = clean.groupBy("CustomerID", "Country").agg((-F.count(F.lit(1))).alias("_n"))
+    best = F.min(F.when(F.col("Country").isNotNull(), F.struct("_n", "Country")))
+    return counts.groupBy("CustomerID").agg(best["Country"].alias("Country"))
+
+
 def customer_summary(clean: DataFrame) -> DataFrame:
     """One row per customer: revenue, orders, items, first and last purchase, main market, order value, tenure."""
+    known = clean.where(F.col("CustomerID").isNotNull())
     per_customer = (
-        clean.where(F.col("CustomerID").isNotNull())
-        .groupBy("CustomerID")
+        known.groupBy("CustomerID")
         .agg(
             F.sum("Revenue").alias("TotalRevenue"),
             F.count_distinct("InvoiceNo").alias("TotalOrders"),
             F.sum("Quantity").alias("TotalItems"),
             F.min("InvoiceDate").alias("FirstPurchase"),
             F.max("InvoiceDate").alias("LastPurchase"),
-            F.mode("Country", True).alias("Country"),
         )
+        .join(main_markets(known), "CustomerID")
     )
     return per_customer.select(
         "CustomerID",
@@ -103,6 +116,25 @@ def _keyed_join(left: DataFrame, right: DataFrame, by: list[str]) -> DataFrame:
     return left.crossJoin(right)
 
 
+def _with_halves(customers: DataFrame, by: list[str]) -> DataFrame:
+    """Customers with ``_early`` and ``_late``: first seen by, last seen after, the middle of their group's time span.
+
+    A group's span is joined under several salts, so that the customers of one large group spread over many tasks.
+    """
+    bounds = customers.groupBy(*by).agg(F.min("first").alias("lo"), F.max("last").alias("hi"))
+    known = customers.where(F.col("CustomerID").isNotNull())
+    if by:
+        salted = known.withColumn("_salt", F.pmod(F.xxhash64("CustomerID"), F.lit(SALTS)))
+        spans = bounds.withColumn("_salt", F.explode(F.expr(f"sequence(0L, {SALTS - 1}L)")))
+        joined = salted.join(spans, [*by, "_salt"]).drop("_salt")
+    else:
+        joined = known.crossJoin(F.broadcast(bounds))
+    span = elapsed_micros("lo", "hi")
+    return joined.withColumns(
+        {"_early": elapsed_micros("lo", "first") * 2 <= span, "_late": elapsed_micros("lo", "last") * 2 > span}
+    )
+
+
 def kpi_summary(clean: DataFrame, by: list[str] | None = None, with_months: bool = True) -> DataFrame:
     """Headline KPI record (one row, or one row per ``by`` group).
 
@@ -155,16 +187,11 @@ def kpi_summary(clean: DataFrame, by: list[str] | None = None, with_months: bool
         F.min("first").alias("first"),
         F.max("last").alias("last"),
     )
-    bounds = customers.groupBy(*by).agg(F.min("first").alias("lo"), F.max("last").alias("hi"))
-    span = elapsed_micros("lo", "hi")
-    flagged = _keyed_join(customers.where(F.col("CustomerID").isNotNull()), F.broadcast(bounds) if not by else bounds, by)
-    early = elapsed_micros("lo", "first") * 2 <= span
-    late = elapsed_micros("lo", "last") * 2 > span
-    customer_kpis = flagged.groupBy(*by).agg(
+    customer_kpis = _with_halves(customers, by).groupBy(*by).agg(
         F.count(F.lit(1)).alias("total_customers"),
         F.count_if(F.col("n_inv") > 1).alias("_repeat"),
-        F.count_if(early).alias("_early"),
-        F.count_if(early & late).alias("_retained"),
+        F.count_if("_early").alias("_early"),
+        F.count_if(F.col("_early") & F.col("_late")).alias("_retained"),
     )
 
     joined = _keyed_join(_keyed_join(_keyed_join(revenue, invoice_kpis, by), customer_kpis, by), month_kpis, by)
@@ -231,6 +258,14 @@ def repeat_purchase_rate(clean: DataFrame) -> DataFrame:
     return _one(half_even(F.coalesce(share, F.lit(0.0))), "repeat_purchase_rate", orders)
 
 
+def retention_rate(clean: DataFrame) -> DataFrame:
+    """Percent of customers seen by the middle of the observed time span who are seen after it too, 0 without any."""
+    customers = clean.groupBy("CustomerID").agg(F.min("InvoiceDate").alias("first"), F.max("InvoiceDate").alias("last"))
+    retained = ratio(F.count_if(F.col("_early") & F.col("_late")) * 100, F.count_if("_early"))
+    share = half_even(F.coalesce(retained, F.lit(0.0)))
+    return _one(share, "customer_retention_rate", _with_halves(materialize(customers), []))
+
+
 def avg_monthly_growth(clean: DataFrame) -> DataFrame:
     """Mean growth in percent from each observed month to the next, null with fewer than two."""
     return _one(half_even(F.avg("GrowthPct")), "avg_monthly_growth_pct", monthly_growth(clean))

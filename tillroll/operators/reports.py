@@ -21,7 +21,7 @@ from tillroll.functions.money import exact_mean, half_up, ratio
 from tillroll.functions.ranking import top_k
 from tillroll.functions.timeparts import fractional_days
 from tillroll.operators.cleaning import CLEAN_LINES_SQL
-from tillroll.operators.kpis import CUSTOMER_SUMMARY_CTE
+from tillroll.operators.kpis import CUSTOMER_SUMMARY_CTE, main_markets
 from tillroll.operators.rfm import RFM_SEGMENTS_SQL
 
 
@@ -39,11 +39,10 @@ def customer_leaderboard(clean: DataFrame, n: int = 10) -> DataFrame:
     """Top ``n`` customers by lifetime revenue with main market, orders, items and line mean.
 
     The main market is the customer's most frequent country (ties to the
-    smallest name), the same rule as the customer summary, taken in the same
-    aggregation instead of a second pass and a join.
+    smallest name), the same rule as the customer summary, looked up for the
+    ``n`` customers only.
     """
     per_customer = clean.groupBy("CustomerID").agg(
-        F.mode("Country", True).alias("Country"),
         F.sum("Revenue").alias("LifetimeRevenue"),
         _orders().alias("TotalOrders"),
         F.sum("Quantity").alias("TotalItemsBought"),
@@ -51,7 +50,9 @@ def customer_leaderboard(clean: DataFrame, n: int = 10) -> DataFrame:
         F.min("InvoiceDate").alias("FirstPurchase"),
         F.max("InvoiceDate").alias("LastPurchase"),
     )
-    return top_k(per_customer, n, [F.col("LifetimeRevenue").desc(), F.col("CustomerID").asc()])
+    top = top_k(per_customer, n, [F.col("LifetimeRevenue").desc(), F.col("CustomerID").asc()])
+    rest = [c for c in top.columns if c not in ("Rank", "CustomerID")]
+    return top.join(main_markets(clean), "CustomerID", "left").select("Rank", "CustomerID", "Country", *rest).orderBy("Rank")
 
 
 def product_leaderboard(clean: DataFrame, n: int = 20) -> DataFrame:

@@ -19,6 +19,7 @@ from tillroll.operators import (
     feed,
     forecast,
     kpis,
+    outlook,
     quality,
     rankings,
     reports,
@@ -351,6 +352,19 @@ def bought_together(spark, data_dir):
     return behaviour.bought_together(clean_lines(spark, data_dir))
 
 
+# Outlook: coming demand, and customers on the move between segments.
+def product_demand_forecast(spark, data_dir, base: str | None = None):
+    """The demand forecast, stored next to its accuracy in the held-out months and read back."""
+    out = output_dir(spark, "product_demand", base)
+    demand = spark.read.parquet(files.write_table(outlook.product_demand_forecast(clean_lines(spark, data_dir)), f"{out}/forecast"))
+    files.write_json(outlook.demand_metrics(demand).coalesce(1), f"{out}/metrics")
+    return demand
+
+
+def segment_changes(spark, data_dir):
+    return outlook.segment_changes(clean_lines(spark, data_dir))
+
+
 # Approximate aggregates.
 def approx_monthly_customers(spark, data_dir):
     return approx.approx_monthly_customers(clean_lines(spark, data_dir))
@@ -511,7 +525,7 @@ def repeat_purchase_rate(spark, data_dir):
 
 
 def retention_rate(spark, data_dir):
-    return kpis.kpi_summary(clean_lines(spark, data_dir), with_months=False).select("customer_retention_rate")
+    return kpis.retention_rate(clean_lines(spark, data_dir))
 
 
 def avg_monthly_growth(spark, data_dir):

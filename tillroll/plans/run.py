@@ -22,7 +22,7 @@ from tillroll import schemas
 from tillroll.operators import distributions, feed, forecast, kpis, quality, rankings, rfm
 from tillroll.operators.cleaning import clean_transactions
 from tillroll.sources import files, landing
-from tillroll.sources.files import exists, read_optional, write_csv, write_json, write_metrics, write_table
+from tillroll.sources.files import exists, read_optional, replace_parts, write_csv, write_json, write_metrics, write_table
 
 CHART_TABLES = [
     "monthly_revenue",
@@ -146,26 +146,47 @@ def analytics_run(spark: SparkSession, raw: DataFrame, out: str, horizon: int =
 
 
 def load_landed_files(spark: SparkSession, landing_rows: DataFrame, out: str) -> DataFrame:
-    """Load the landed files not loaded before, then rebuild the clean table over all loaded lines.
+    """Load the landed files not loaded before and bring the clean table up to date.
 
     Each run takes the files missing from the ledger, writes their parsed
-    lines and their quarantined lines under a new run number, rebuilds the
-    clean table (copies are found across all files), and records the files
-    in the ledger last. A run stopped before its ledger entry is redone under
-    the same number, replacing its partial output, so no file is loaded
-    twice or lost. Returns the clean table.
+    lines and their quarantined lines under a new run number, rewrites the
+    months of the clean table that those lines touch (copies, which share
+    their month, are found across all files), and records the files in the
+    ledger last. A run stopped before its ledger entry is redone under the
+    same number, replacing its partial output, so no file is loaded twice or
+    lost. Returns the clean table.
     """
     ledger = read_optional(spark, f"{out}/ledger", _LEDGER_SCHEMA)
     run_no = ledger.agg(F.coalesce(F.max("run"), F.lit(-1)).alias("r")).collect()[0]["r"] + 1
     done = ledger.select("SourceFile").distinct()
     todo = landing_rows.join(done, "SourceFile", "left_anti")
     part = f"run={run_no}"
-    write_table(landing.read_raw_csv(todo), f"{out}/raw/{part}")
+    month = F.coalesce(F.date_format("InvoiceDate", "yyyy-MM"), F.lit("none"))
+    write_table(landing.read_raw_csv(todo).withColumn(LINE_MONTH, month), f"{out}/raw/{part}", [LINE_MONTH])
     write_table(landing.quarantine(todo), f"{out}/quarantine/{part}")
-    raw = spark.read.option("basePath", f"{out}/raw").parquet(f"{out}/raw").where(F.col("run") <= run_no)
-    write_table(clean_transactions(raw.select(*schemas.RAW_COLUMNS)), f"{out}/clean", ["YearMonth"])
+    raw = spark.read.schema(_RAW_SCHEMA).option("basePath", f"{out}/raw").parquet(f"{out}/raw").where(F.col("run") <= run_no)
+    touched = raw.where(F.col("run") == run_no).select(LINE_MONTH).distinct()
+    lines = raw.join(touched, LINE_MONTH, "left_semi").select(*schemas.RAW_COLUMNS)
+    replace_parts(clean_transactions(lines), f"{out}/clean", ["YearMonth"])
     write_table(todo.select("SourceFile").distinct(), f"{out}/ledger/{part}")
-    return spark.read.schema(schemas.TRANSACTIONS).parquet(f"{out}/clean").select(*schemas.CLEAN_COLUMNS)
+    return read_optional(spark, f"{out}/clean", schemas.TRANSACTIONS).select(*schemas.CLEAN_COLUMNS)
 
 
+def import_csv_files(spark: SparkSession, path: str, out: str) -> DataFrame:
+    """Load whole CSV files whose quoted fields may hold line breaks; store invalid records with their reason."""
+    records = landing.csv_records(spark, path)
+    write_table(landing.quarantine(records).drop("LineNo"), f"{out}/quarantine")
+    return spark.read.parquet(write_table(landing.read_raw_csv(records).drop("LineNo"), f"{out}/lines"))
+
+
+LINE_MONTH = "LineMonth"
 _LEDGER_SCHEMA = T.StructType([T.StructField("SourceFile", T.StringType()), T.StructField("run", T.LongType())])
+_RAW_SCHEMA = T.StructType(
+    [
+        T.StructField("SourceFile", T.StringType()),
+        T.StructField("LineNo", T.LongType()),
+        *[schemas.INVOICE_LINES[c] for c in schemas.RAW_COLUMNS],
+        T.StructField("run", T.LongType()),
+        T.StructField(LINE_MONTH, T.StringType()),
+    ]
+)

@@ -9,7 +9,7 @@ empty table when the path does not exist, and raise on any other error.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,13 +22,24 @@ CSV_FILE_ROWS = 500_000
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
     """Replace the Parquet table at ``path``."""
-    writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        _parts_writer(df, partition_by).parquet(path)
+    else:
+        df.write.mode("overwrite").parquet(path)
     return path
 
 
+def replace_parts(df: DataFrame, path: str, partition_by: list[str]) -> str:
+    """Replace only the partitions of the Parquet table at ``path`` that ``df`` has rows for."""
+    _parts_writer(df, partition_by).option("partitionOverwriteMode", "dynamic").parquet(path)
+    return path
+
+
+def _parts_writer(df: DataFrame, partition_by: list[str]) -> DataFrameWriter:
+    """Rows of one partition go to few tasks, and a large partition to several, so files are few and of even size."""
+    return df.hint("rebalance", *partition_by).write.mode("overwrite").partitionBy(*partition_by)
+
+
 def write_csv(df: DataFrame, path: str) -> str:
     """Replace a headered CSV folder at ``path`` (RFC-4180 quoting).
 

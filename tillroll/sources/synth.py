@@ -3,22 +3,23 @@
 Every random draw is a hash of (seed, row identity, field tag) mapped to
 [0, 1), so the same parameters give the same rows however Spark partitions
 the work, and ``spark.range(n)`` spreads generation over the cluster.
-Products are drawn from the catalogue by row index (a broadcast join of a
-table of checked, fixed size); markets by cumulative weight, an expression
-built from the fixed-size market list.
+Products are drawn from the catalogue by row number, markets by their share of
+the weights; both are joined by key, so neither list has a size limit.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.ranking import global_row_number, running_total
 from tillroll.schemas import PRICE, RAW_COLUMNS
+from tillroll.workspace import materialize
 
-# Largest catalogue or market list that may be broadcast or inlined.
-MAX_LOOKUP_ROWS = 100_000
+# Equal cells of [0, 1) that key the choice of a market by weight.
+CELLS = 1024
 _SCALE = float(1 << 53)
 
 
@@ -28,27 +29,22 @@ def uniform(seed: int, tag: str, *ident: Column) -> Column:
     return F.pmod(h, F.lit(1 << 53)).cast("double") / _SCALE
 
 
-def _checked_size(df: DataFrame, what: str) -> int:
-    n = df.count()
-    if n > MAX_LOOKUP_ROWS:
-        raise ValueError(f"{what} has {n} rows; at most {MAX_LOOKUP_ROWS} can be used as a lookup")
-    if n == 0:
-        raise ValueError(f"{what} is empty")
-    return n
+def _market_cells(country_mix: DataFrame) -> DataFrame:
+    """Each market's share of [0, 1) as (_lo, _hi), once per cell that it touches.
 
-
-def _country_choice(country_mix: DataFrame, u: Column) -> Column:
-    """The market whose cumulative-weight interval holds ``u`` (weights normalised to sum 1)."""
-    _checked_size(country_mix, "country_mix")
-    rows = country_mix.orderBy("Country").collect()
-    total = sum(float(r["Weight"]) for r in rows)
-    expr = None
-    acc = 0.0
-    for r in rows[:-1]:
-        acc += float(r["Weight"]) / total
-        expr = (F.when(u < acc, F.lit(r["Country"])) if expr is None else expr.when(u < acc, F.lit(r["Country"])))
-    last = F.lit(rows[-1]["Country"])
-    return last if expr is None else expr.otherwise(last)
+    Weights are summed as decimals, so that neighbouring shares meet exactly.
+    """
+    weight = F.sum(F.col("Weight").cast("decimal(28,12)")).alias("_weight")
+    markets = materialize(country_mix.groupBy("Country").agg(weight).where("Country IS NOT NULL AND _weight > 0"))
+    total = markets.agg(F.sum("_weight").cast("double").alias("_all"))
+    placed = running_total(markets, [F.col("Country")], F.col("_weight"), "_before").crossJoin(F.broadcast(total))
+    shares = placed.select(
+        "Country",
+        (F.col("_before").cast("double") / F.col("_all")).alias("_lo"),
+        ((F.col("_before") + F.col("_weight")).cast("double") / F.col("_all")).alias("_hi"),
+    )
+    first, last = F.floor(F.col("_lo") * CELLS), F.least(F.floor(F.col("_hi") * CELLS), F.lit(CELLS - 1))
+    return shares.withColumn("_cell", F.explode(F.sequence(first, last)))
 
 
 def synth_transactions(
@@ -66,13 +62,12 @@ def synth_transactions(
     peak_share: float = 0.30,
 ) -> DataFrame:
     """Exactly ``n`` synthetic lines in the eight raw columns, with no nulls."""
-    pool_size = _checked_size(product_pool, "product_pool")
-    catalogue = product_pool.select(
-        (F.row_number().over(Window.orderBy("StockCode", "Description", "ListPrice")) - 1).alias("_p"),
-        "StockCode",
-        "Description",
-        "ListPrice",
-    )
+    products = materialize(product_pool.select("StockCode", "Description", "ListPrice"))
+    pool_size = products.count()
+    if pool_size == 0:
+        raise ValueError("product_pool is empty")
+    filled = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in products.columns]
+    catalogue = global_row_number(products, filled, "_p").withColumn("_p", F.col("_p") - 1)
     days = (dt.date.fromisoformat(end) - dt.date.fromisoformat(start)).days + 1
     invoice_pool = max(1, int(n * 0.45))
     rid = F.col("id")
@@ -82,7 +77,7 @@ def synth_transactions(
 
     base = spark.range(n).select(
         rid,
-        F.floor(u("product") * pool_size).cast("int").alias("_p"),
+        F.floor(u("product") * pool_size).cast("bigint").alias("_p"),
         F.floor(u("invoice") * invoice_pool).cast("bigint").alias("_inv"),
         F.date_add(F.lit(start).cast("date"), F.floor(u("day") * days).cast("int")).alias("_day"),
         (u("peak") < peak_share).alias("_peak"),
@@ -91,12 +86,13 @@ def synth_transactions(
         (F.lit(0.8) + F.lit(0.4) * u("price")).alias("_factor"),
         (F.lit(1) + F.floor(u("quantity") * 49)).cast("bigint").alias("Quantity"),
         (F.lit(first_customer) + F.floor(u("customer") * customers)).cast("bigint").cast("string").alias("CustomerID"),
-        _country_choice(country_mix, u("country")).alias("Country"),
+        u("country").alias("_u"),
+        F.floor(u("country") * CELLS).alias("_cell"),
     )
     cancelled = uniform(seed, "cancel", F.col("_inv")) < cancel_rate
     number = (F.lit(first_invoice) + F.col("_inv")).cast("string")
     day = F.when(F.col("_peak"), F.make_date(F.year("_day"), F.col("_pm"), F.col("_pd"))).otherwise(F.col("_day"))
-    lines = base.join(F.broadcast(catalogue), "_p")
+    lines = base.join(catalogue, "_p").join(_market_cells(country_mix), "_cell").where("_lo <= _u AND _u < _hi")
     return lines.select(
         F.when(cancelled, F.concat(F.lit("C"), number)).otherwise(number).alias("InvoiceNo"),
         "StockCode",
