@@ -73,9 +73,11 @@ def test_clean_lines_stream(landed):
     assert sum(r["Copies"] for r in hours) == table.count() - table.select(*RAW_COLUMNS).distinct().count()
 
 
-def test_customer_upsert_stream(landed):
+@pytest.mark.parametrize("merge_every", [2, 16])
+def test_customer_upsert_stream(landed, monkeypatch, merge_every):
+    monkeypatch.setattr(streams, "MERGE_EVERY", merge_every)
     table = landed[0]
-    got = run_in_two_goes(streams.stream_customer_upsert, landed, "customers")
+    got = run_in_two_goes(streams.stream_customer_upsert, landed, f"customers{merge_every}-")
     want = kpis.customer_summary(clean_transactions(table.select(*RAW_COLUMNS)))
     assert_same_rows(got.collect(), want.collect())
 

@@ -42,6 +42,11 @@ def _keys(counts: DataFrame, by: list[str]) -> tuple[DataFrame, list[str]]:
     return counts.withColumn(_ONE_GROUP, F.lit(0)), [_ONE_GROUP]
 
 
+def _per_group(figures: DataFrame, by: list[str]) -> DataFrame:
+    """Figures to join to their groups' values: broadcast if there is one group, else Spark decides by their size."""
+    return figures if by else F.broadcast(figures)
+
+
 def quantiles_of_counts(
     counts: DataFrame, probs: list[float], by: list[str] | None = None, names: list[str] | None = None
 ) -> DataFrame:
@@ -51,9 +56,8 @@ def quantiles_of_counts(
     counted, keys = _keys(counts, by)
     order = [F.col(k) for k in keys] + [F.col(VALUE)]
     cum = running_total(counted, order, F.col(COUNT), "_before")
-    # One row per group; the groups of these statistics are few (metrics x segments at most).
     group_start = cum.groupBy(*keys).agg(F.min("_before").alias("_start"), F.sum(COUNT).alias("_m"))
-    ranked = cum.join(F.broadcast(group_start), keys).withColumn("_lo", F.col("_before") - F.col("_start"))
+    ranked = cum.join(_per_group(group_start, by), keys).withColumn("_lo", F.col("_before") - F.col("_start"))
 
     # Wanted ranks per group, with the group keys renamed so the joins below are unambiguous.
     renamed = {k: f"_t{i}" for i, k in enumerate(keys)}
@@ -79,8 +83,7 @@ def quantiles_of_counts(
             F.col("_lo") <= F.col(rank_col),
             F.col(rank_col) < F.col("_lo") + F.col(COUNT),
         ]
-        # ``wanted`` has groups x probabilities rows, so it is broadcast to the counted values.
-        return ranked.select(*keys, "_lo", COUNT, VALUE).join(F.broadcast(wanted), cond).select(
+        return ranked.select(*keys, "_lo", COUNT, VALUE).join(_per_group(wanted, by), cond).select(
             *keys, "_i", "_frac", F.col(VALUE).cast("double").alias(out)
         )
 

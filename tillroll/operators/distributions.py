@@ -136,7 +136,7 @@ def segment_box_stats(rfm: DataFrame) -> DataFrame:
         }
     )
     v = F.col(VALUE).cast("double")
-    inside = counts.join(F.broadcast(fenced), keys).groupBy(*keys).agg(
+    inside = counts.join(fenced, keys).groupBy(*keys).agg(
         F.min(F.when(v >= F.col("_lo"), v)).alias("WhiskerLow"),
         F.max(F.when(v <= F.col("_hi"), v)).alias("WhiskerHigh"),
         F.sum(F.when((v < F.col("_lo")) | (v > F.col("_hi")), F.col(COUNT)).otherwise(0)).alias("Outliers"),
