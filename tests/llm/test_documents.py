@@ -63,6 +63,13 @@ def test_frequent_lines_deplete_all_but_the_first_document(spark):
     assert quality.quality_rules(copies, least_documents=10).where("kept").count() == 30
 
 
+def test_a_frequent_line_is_found_in_a_host_of_any_size(spark):
+    menu = " ".join(f"menu{i}" for i in range(30))
+    docs = [(i, f"{menu}\nown{i}" if i < 25 else " ".join(f"w{i}x{k}" for k in range(25)), "site", "") for i in range(3000)]
+    got = quality.quality_rules(spark.createDataFrame(docs, SCHEMA)).where("not kept").collect()
+    assert {r.doc_id for r in got} == set(range(1, 25))
+
+
 def plain_fingerprint(text):
     words = words_of(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[k : k + 3]) for k in range(max(1, len(words) - 2))] if words else []

@@ -107,16 +107,15 @@ def quality_rules(
     docs: DataFrame,
     host: str = "source",
     least_documents: int = 20,
-    most_share: float = 0.01,
     least_words: int = 20,
     most_removed: float = 0.7,
     most_repeated: float = 0.3,
 ) -> DataFrame:
     """Judge every document of `docs` (doc_id, text and the `host` column); one output row per input row.
 
-    A line is removed where it stands in at least `least_documents` different texts of a host and in more than
-    `most_share` of them. Exact copies count as one text, and the text with the smallest doc_id keeps the line, so
-    that no content is lost everywhere. `base_failed` marks documents with fewer than `least_words` words or with
+    A line is removed where it stands in at least `least_documents` different texts of a host, however large the host
+    is. Exact copies count as one text, and the text with the smallest doc_id keeps the line, so that no content is
+    lost everywhere. `base_failed` marks documents with fewer than `least_words` words or with
     more than `most_repeated` of their words in repeated passages. `kept` is false for those, and where the removed
     lines hold more than `most_removed` of the words or leave fewer than `least_words`.
 
@@ -127,13 +126,10 @@ def quality_rules(
     site = F.xxhash64(F.coalesce(F.concat(F.lit("h"), "host"), F.lit("")))
     found = measured.select("doc_id", site.alias("site"), "text_key", F.explode("lines").alias("l"))
     lines = materialize(found.groupBy("site", "text_key", F.col("l.line").alias("line")).agg(F.min("doc_id").alias("doc_id"), F.first("l.words").alias("words")))
-    texts = measured.select(site.alias("site"), "text_key").distinct().groupBy("site").agg(F.count("*").alias("texts"))
     frequent = (
         lines.groupBy("site", "line")
         .agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key")).alias("first"))
         .where(F.col("n") >= least_documents)
-        .join(texts, "site")
-        .where(F.col("n") > most_share * F.col("texts"))
         .select("site", "line", F.col("first.text_key").alias("keeper"))
     )
     removed = (
