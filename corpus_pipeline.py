@@ -20,8 +20,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the quality rules."""
-    return _only(docs, quality.quality_rules(docs).where("kept"))
+    """Keep the documents that pass the quality rules, without the lines that are frequent in their source."""
+    kept = quality.judged(docs).where("kept")
+    own = {"text": F.col("text"), "n_chars": F.length("text").cast(dict(docs.dtypes).get("n_chars", "long"))}
+    return kept.select(*(own.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

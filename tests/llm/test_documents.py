@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+import corpus_pipeline
 from tillroll.llm import components, decontamination, language, licenses, likelihood, quality, simhash, toxicity
 from tillroll.llm import textbytes as tb
 
@@ -70,6 +71,19 @@ def test_a_frequent_line_is_found_in_a_host_of_any_size(spark):
     assert {r.doc_id for r in got} == set(range(1, 25))
 
 
+def test_frequent_lines_are_taken_out_of_the_texts(spark):
+    own = [" ".join(f"w{i}x{k}" for k in range(30)) for i in range(30)]
+    texts = [f"Home | About\n{t}\n\nlast {i}\nhome |  about\nAll rights é reserved" for i, t in enumerate(own)]
+    docs = spark.createDataFrame([(i if i else None, t, "site", "x") for i, t in enumerate(texts)] + [(99, None, "site", "x")], SCHEMA)
+    got = {r.doc_id: r for r in quality.quality_rules(docs).collect()}
+    whole = [i for i in got if i != 99 and got[i].text == texts[i or 0]]
+    assert len(whole) == 1 and got[99].text is None
+    assert all(got[i].text == f"{own[i or 0]}\n\nlast {i or 0}" and got[i].removed_words == 10 for i in got if i not in (whole[0], 99))
+    passed = corpus_pipeline.drop_poor(spark, docs, "")
+    assert passed.columns == docs.columns
+    assert sorted(r.text for r in passed.collect()) == sorted(r.text for i, r in got.items() if i != 99)
+
+
 def plain_fingerprint(text):
     words = words_of(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[k : k + 3]) for k in range(max(1, len(words) - 2))] if words else []
