@@ -138,6 +138,14 @@ def test_slots_must_agree(spark):
     assert [r.doc_id for r in found.collect()] == [1]
 
 
+def test_variants_of_an_item_do_not_hide_each_other(spark):
+    item = "Alice has 12 apples and gives 5 kg of them to Bob before the long winter begins."
+    variants = [item.replace("Alice", a).replace("12", b).replace("5", c).replace("Bob", d) for a, b, c, d in (("Maria", "30", "7", "Jon"), ("Eve", "41", "8", "Tim"), ("Zoe", "56", "9", "Max"))]
+    docs = [f"{item} {variants[0]}", " ".join(variants), f"{variants[0]} {' '.join(WORDS)} {variants[1]}", " ".join(WORDS)]
+    found = decontamination.leaks(spark.createDataFrame(rows(docs), SCHEMA), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert {(r.doc_id, r.item_id, r.consistency) for r in found.collect()} == {(0, 7, 1.0), (1, 7, 1.0), (2, 7, 1.0)}
+
+
 def test_toxicity_generalises_to_held_out_documents(spark):
     rng = random.Random(2)  # made-up insults: words that begin with "grub"
     docs, labels = [], []

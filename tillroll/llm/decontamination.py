@@ -2,7 +2,7 @@
 
 Numbers, names and units are replaced by typed placeholders, so that a question asked again with other values still
 has the same template. Windows of template words are hashed and joined with those of the benchmark. A match then
-counts only if its slots are consistent: each benchmark value must stand for one value in the document.
+counts only if its slots are consistent: each benchmark value must stand for one value where the item occurs.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import textbytes as tb
@@ -106,40 +106,62 @@ def _filter(windows: DataFrame) -> np.ndarray:
     return bits.view(np.uint8)
 
 
+def _parts(matches: DataFrame, width: int) -> DataFrame:
+    """Each match once for every `part` of the document in which its item is judged.
+
+    These are the whole document, the plain windows, and the occurrences: matches whose place in the document is
+    equally far from that in the item, and runs of matches where it shifts by less than `width` words at a time, as
+    it does where a value has more words than the benchmark's.
+    """
+    shift = F.col("place") - F.col("item_place")
+    by_shift = Window.partitionBy("doc_id", "item_id").orderBy("shift")
+    jump = F.coalesce((F.col("shift") - F.lag("shift").over(by_shift) >= width).cast("long"), F.lit(0))
+    part = lambda kind, number: F.struct(F.lit(kind).alias("kind"), number.cast("long").alias("number"))
+    plain = F.when(~F.exists("item_slots", lambda v: v != 0), part("plain", F.lit(0)))
+    parts = F.array_compact(F.array(part("document", F.lit(0)), plain, part("shift", F.col("shift")), part("run", F.col("run"))))
+    runs = matches.withColumn("shift", shift).withColumn("jump", jump).withColumn("run", F.sum("jump").over(by_shift))
+    return runs.select("doc_id", "item_id", "item_place", "item_slots", "slots", F.explode(parts).alias("part"))
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_coverage: float = 0.5, least_consistency: float = 0.8) -> DataFrame:
     """Benchmark items that stand in documents: one row per (doc_id, item_id).
 
     `docs` has (doc_id, text) and `benchmark` (item_id, text). `coverage` is the share of the item's word places
     with a window of `width` words in the document, plain or as a template; at least `least_coverage` is needed.
     `consistency` is the share of matched slots that agree with the commonest value for their benchmark value (1
-    where the match is verbatim); at least `least_consistency` is needed. Items with fewer than `width` words
+    where the match is verbatim); at least `least_consistency` is needed. Both must hold in the whole document or in
+    one occurrence of the item, so that variants with different values do not hide each other. Windows of plain words
+    that cover enough of the item need no look at slots. Items with fewer than `width` words
     cannot be told from ordinary speech and never match. Null and empty texts have no windows. Repeated rows count
     once. Other columns are ignored.
     """
     items = template_windows(benchmark, "item_id", width)
     sizes = items.groupBy("id").agg(F.countDistinct("place").alias("places"))
     items = items.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "window", F.col("slots").alias("item_slots")).distinct()
-    found = template_windows(docs, "doc_id", width, _filter(items)).select(F.col("id").alias("doc_id"), "window", "slots").distinct()
-    matches = materialize(found.join(items, "window"))
+    found = template_windows(docs, "doc_id", width, _filter(items)).select(F.col("id").alias("doc_id"), "place", "window", "slots").distinct()
+    matches = materialize(_parts(found.join(items, "window"), width))
     pair = ["doc_id", "item_id"]
-    covered = matches.groupBy(*pair, "item_place").agg(F.lit(1)).groupBy(*pair).agg(F.count("*").alias("covered"))
-    values = matches.select(*pair, F.explode(F.arrays_zip("item_slots", "slots")).alias("v")).where("v.item_slots <> 0")
+    part = [*pair, "part"]
+    covered = matches.groupBy(*part, "item_place").agg(F.lit(1)).groupBy(*part).agg(F.count("*").alias("covered"))
+    values = matches.select(*part, F.explode(F.arrays_zip("item_slots", "slots")).alias("v")).where("v.item_slots <> 0")
     agreed = (
-        values.groupBy(*pair, "v.item_slots", "v.slots")
+        values.groupBy(*part, "v.item_slots", "v.slots")
         .agg(F.count("*").alias("n"))
-        .groupBy(*pair, "item_slots")
+        .groupBy(*part, "item_slots")
         .agg(F.max("n").alias("most"), F.sum("n").alias("n"))
-        .groupBy(*pair)
+        .groupBy(*part)
         .agg((F.sum("most") / F.sum("n")).alias("consistency"))
     )
     return (
         covered.join(sizes.withColumnRenamed("id", "item_id"), "item_id")
         .withColumn("coverage", F.col("covered") / F.col("places"))
         .where(F.col("coverage") >= least_coverage)
-        .join(agreed, pair, "left")
+        .join(agreed, part, "left")
         .withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
         .where(F.col("consistency") >= least_consistency)
-        .select(*pair, "coverage", "consistency")
+        .groupBy(*pair)
+        .agg(F.max(F.struct("coverage", "consistency")).alias("best"))
+        .select(*pair, "best.*")
     )
 
 
