@@ -146,6 +146,17 @@ def test_variants_of_an_item_do_not_hide_each_other(spark):
     assert {(r.doc_id, r.item_id, r.consistency) for r in found.collect()} == {(0, 7, 1.0), (1, 7, 1.0), (2, 7, 1.0)}
 
 
+def test_stages_select_rows_and_not_ids(spark, tmp_path):
+    rng = random.Random(8)
+    own = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(40)) for _ in range(5)]
+    docs = spark.createDataFrame([(None, own[0], "s", ""), (None, own[1], "s", ""), (3, own[2], "s", ""), (3, own[2], "s", ""), (3, own[3], "s", ""), (2, own[2], "s", ""), (None, own[2], "s", "")], SCHEMA)
+    left = lambda frame: sorted((r.doc_id or 0, r.text) for r in frame.collect())
+    assert left(corpus_pipeline.drop_near_copies(spark, docs, "")) == sorted([(0, own[0]), (0, own[1]), (2, own[2]), (3, own[3])])
+    assert corpus_pipeline.drop_poor(spark, docs, "").count() == 7
+    spark.createDataFrame([(1, own[1]), (2, own[3])], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    assert left(corpus_pipeline.drop_leaked(spark, docs, str(tmp_path))) == sorted([(0, own[0]), (0, own[2]), (2, own[2]), (3, own[2]), (3, own[2])])
+
+
 def test_toxicity_generalises_to_held_out_documents(spark):
     rng = random.Random(2)  # made-up insults: words that begin with "grub"
     docs, labels = [], []
