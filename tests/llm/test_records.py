@@ -55,6 +55,18 @@ def test_layouts_become_the_same_turns(spark):
     assert all(got[i].layout is None and got[i].formatted == "" for i in range(len(records), len(got)))
 
 
+def test_further_fields_do_not_hide_a_layout():
+    said = [("user", "hi"), ("assistant", "yo")]  # made-up turns
+    listed = [{"from": "human", "value": "hi", "weight": 1}, {"from": "gpt", "value": "yo"}]
+    assert chat.canonical({"id": "a1", "conversations": listed, "meta": {"source": ["x"]}}) == ("conversations", said)
+    assert chat.canonical({"conversations": listed, "system": "be kind"}) == ("conversations", [("system", "be kind"), *said])
+    assert chat.canonical({"prompt": "hi", "response": "yo", "prompt_id": "7"}) == ("prompt_response", said)
+    messages = [{"role": "user", "content": "hi"}, {"role": "assistant", "content": "yo"}]
+    assert chat.canonical({"prompt": "hi", "messages": messages}) == ("messages", said)
+    assert chat.canonical({"prompt": {"text": "hi"}, "response": "yo"}) == (None, [])
+    assert chat.canonical({"id": "a1", "source": "x"}) == (None, [])
+
+
 def test_template_is_reversible():
     rng = random.Random(0)
     for _ in range(500):

@@ -1,7 +1,7 @@
 """Chat formatting with schema fingerprints.
 
-Training chats come in many layouts. The set of field paths in a record is hashed, and the hash selects a declarative
-mapping that says where the turns are. All layouts become the same list of turns, which a template then marks up
+Training chats come in many layouts. The set of field paths that a layout knows in a record is hashed, and the hash
+selects a declarative mapping that says where the turns are; further fields do not matter. All layouts become the same list of turns, which a template then marks up
 reversibly, with the spans that count for the loss.
 """
 
@@ -11,6 +11,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import combinations
 from typing import Any
 
@@ -18,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Layouts: a list of messages (its field, the role and text fields in it), or fields that each hold one turn.
+#: Layouts: a list of messages (its field, the role and text fields in it), or fields that each hold one turn. A
+#: system text may stand beside a list. Where a record has the fields of several layouts, the first one counts.
 #: Fields after "may" can be absent. Fields with the same role are joined by an empty line.
 LAYOUTS: dict[str, dict[str, Any]] = {
     "messages": {"list": "messages", "role": "role", "text": "content"},
@@ -63,7 +65,7 @@ def _mappings() -> dict[str, str]:
     for name, layout in LAYOUTS.items():
         if "list" in layout:
             top, inner = f".{layout['list']}[]", [layout["role"], layout["text"]]
-            forms = [{top, *(f"{top}.{f}" for f in some)} for n in range(3) for some in combinations(inner, n)]
+            forms = [{top, *(f"{top}.{f}" for f in some), *system} for n in range(3) for some in combinations(inner, n) for system in ((), (".system",))]
         else:
             extra = layout["may"]
             forms = [{f".{f}" for f in (*layout["fields"], *some)} for n in range(len(extra) + 1) for some in combinations(extra, n)]
@@ -74,14 +76,34 @@ def _mappings() -> dict[str, str]:
 MAPPINGS = _mappings()
 
 
+def _values(layout: dict[str, Any]) -> tuple[str, ...]:
+    """Paths of the fields that a layout reads a text from."""
+    if "list" in layout:
+        return (".system", *(f".{layout['list']}[].{layout[f]}" for f in ("role", "text")))
+    return tuple(f".{f}" for f in (*layout["fields"], *layout["may"]))
+
+
+@lru_cache(4096)
+def layout_of(found: frozenset[str]) -> str | None:
+    """The first layout whose mapping is selected by the paths it knows; what lies below a text's path counts too."""
+    for name, layout in LAYOUTS.items():
+        values = _values(layout)
+        below = tuple(v + mark for v in values for mark in ".[")
+        own = {p for p in found if p in values or p.startswith(below) or p == f".{layout.get('list')}[]"}
+        if MAPPINGS.get(fingerprint(own)) == name:
+            return name
+    return None
+
+
 def canonical(record: dict[str, Any]) -> tuple[str | None, list[tuple[str, str]]]:
     """Layout of a record and its turns as (role, text). An unknown layout gives None and no turns."""
-    name = MAPPINGS.get(fingerprint(paths(record)))
+    name = layout_of(frozenset(paths(record)))
     if name is None:
         return None, []
     layout = LAYOUTS[name]
     if "list" in layout:
-        return name, [(ROLES.get(role := m.get(layout["role"]) or "", role), m.get(layout["text"]) or "") for m in record[layout["list"]] if m is not None]
+        system = [("system", record["system"])] if record.get("system") is not None else []
+        return name, system + [(ROLES.get(role := m.get(layout["role"]) or "", role), m.get(layout["text"]) or "") for m in record[layout["list"]] if m is not None]
     roles, turns = layout["fields"] | layout["may"], []
     for field in sorted((f for f in roles if record.get(f) is not None), key=ORDER.index):
         if turns and turns[-1][0] == roles[field]:
