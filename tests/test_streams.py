@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows
 from tillroll.operators import kpis
 from tillroll.operators.cleaning import clean_transactions
+from tillroll.plans import jobs
 from tillroll.schemas import RAW_COLUMNS
 from tillroll.sources.tables import read_invoice_lines
 from tillroll.streaming import lines as streams
@@ -130,3 +131,13 @@ def test_quality_monitor_stream(landed):
         assert r["NullCustomer"] == int(grp["CustomerID"].isna().sum())
         late = grp["InvoiceDate"].notna() & ((grp["LoadedAt"] - grp["InvoiceDate"]) > pd.Timedelta(days=1))
         assert r["Late"] == int(late.sum())
+
+
+def test_a_single_file_written_anew_is_read_again(spark, data_root, scratch_dir):
+    lines = pq.read_table(f"{data_root}/sf0.001/invoice_lines.parquet")
+    counts = []
+    for rows in (lines.slice(0, 500), lines.slice(0, 500), lines):
+        if not counts or len(rows) > 500:
+            pq.write_table(rows, f"{scratch_dir}/invoice_lines.parquet")
+        counts.append(jobs.stream_clean_lines(spark, scratch_dir).count())
+    assert 0 < counts[0] == counts[1] < counts[2]

@@ -33,7 +33,7 @@ from tillroll import schemas
 from tillroll.sources.tables import read_clean_table as reload_clean_table
 from tillroll.sources.tables import read_invoice_lines, read_raw_lines, read_table, table_path
 from tillroll.streaming import lines as streams
-from tillroll.workspace import materialize, output_dir, source_mark
+from tillroll.workspace import is_file, materialize, output_dir, source_mark
 
 # The reference time of the slow-mover report when the caller gives none is
 # the current UTC time; jobs that must be repeatable pass one explicitly.
@@ -430,28 +430,35 @@ def publish_tables(spark, data_dir, base: str | None = None):
 
 # Streams over the invoice lines as they land: each call processes what has
 # arrived since the last one over the same tables, and returns the table.
+def _stream_dir(spark, data_dir, job, base):
+    """Folder of a stream's progress. Files added to a folder continue it; a single file written anew starts afresh."""
+    path = table_path(data_dir, "invoice_lines")
+    mark = f" {source_mark(spark, path)}" if is_file(spark, path) else ""
+    return output_dir(spark, job, base, resume=f"{data_dir}{mark}")
+
+
 def stream_clean_lines(spark, data_dir, base: str | None = None):
-    out = output_dir(spark, "stream_clean_lines", base, resume=data_dir)
+    out = _stream_dir(spark, data_dir, "stream_clean_lines", base)
     return streams.stream_clean_lines(spark, table_path(data_dir, "invoice_lines"), out)
 
 
 def stream_monthly_revenue(spark, data_dir, base: str | None = None):
-    out = output_dir(spark, "stream_monthly_revenue", base, resume=data_dir)
+    out = _stream_dir(spark, data_dir, "stream_monthly_revenue", base)
     return streams.stream_monthly_revenue(spark, table_path(data_dir, "invoice_lines"), out)
 
 
 def stream_daily_revenue(spark, data_dir, base: str | None = None):
-    out = output_dir(spark, "stream_daily_revenue", base, resume=data_dir)
+    out = _stream_dir(spark, data_dir, "stream_daily_revenue", base)
     return streams.stream_daily_revenue(spark, table_path(data_dir, "invoice_lines"), out)
 
 
 def stream_customer_upsert(spark, data_dir, base: str | None = None):
-    out = output_dir(spark, "stream_customer_upsert", base, resume=data_dir)
+    out = _stream_dir(spark, data_dir, "stream_customer_upsert", base)
     return streams.stream_customer_upsert(spark, table_path(data_dir, "invoice_lines"), out)
 
 
 def stream_quality_monitor(spark, data_dir, base: str | None = None):
-    out = output_dir(spark, "stream_quality_monitor", base, resume=data_dir)
+    out = _stream_dir(spark, data_dir, "stream_quality_monitor", base)
     return streams.stream_quality_monitor(spark, table_path(data_dir, "invoice_lines"), out)
 
 

@@ -46,6 +46,12 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, in any store that Spark reads."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(found).isFile()
+
+
 def source_mark(spark: SparkSession, path: str) -> str:
     """A short hash of the names, sizes and times of the files under ``path``: it changes when the data does."""
     jvm = spark.sparkContext._jvm
