@@ -250,3 +250,14 @@ def test_words_never_cross_texts():
     data, offsets = tb.text_buffers(pa.array(["ab", "cd e", None, "f"]))
     words = tb.split_words(data, offsets)
     assert words.per_text.tolist() == [1, 2, 0, 1]
+
+
+def test_leaks_check_slots_without_an_id(spark):
+    item = "Tom gave 5 pears to Tom and 5 plums to Tom while 5 birds sat near Tom today again"
+    mixed = "Ann gave 1 pears to Bob and 2 plums to Cid while 3 birds sat near Dan today again"
+    bench = spark.createDataFrame([(1, item)], "item_id long, text string")
+    for doc_id in (7, None):
+        docs = spark.createDataFrame([(doc_id, mixed)], "doc_id long, text string")
+        assert decontamination.leaks(docs, bench).count() == 0
+        docs = spark.createDataFrame([(doc_id, item)], "doc_id long, text string")
+        assert [r.doc_id for r in decontamination.leaks(docs, bench).collect()] == [doc_id]

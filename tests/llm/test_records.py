@@ -8,6 +8,7 @@ import json
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -87,3 +88,10 @@ def test_pieces_match_the_model_library(spark):
     assert [r.piece_ids for r in got] == [library.encode(t or "") for t in texts]
     assert [r.decoded for r in got] == [t or "" for t in texts]
     assert os.path.exists(path)
+
+
+def test_long_runs_of_spaces(spark):
+    path = pieces.default_model()
+    library, codec = sentencepiece.SentencePieceProcessor(model_file=path), pieces.Codec(pieces.load(path))
+    texts = ["a" + " " * k + "b" for k in (257, 1000, 4095)] + [" " * 300_000]
+    assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)

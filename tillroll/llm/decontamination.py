@@ -111,12 +111,13 @@ def _parts(matches: DataFrame, width: int) -> DataFrame:
 
     These are the whole document, the plain windows, and the occurrences: matches whose place in the document is
     equally far from that in the item, and runs of matches where it shifts by less than `width` words at a time, as
-    it does where a value has more words than the benchmark's.
+    it does where a value has more words than the benchmark's. A part names its document, so that parts of documents
+    without an id can be joined too.
     """
     shift = F.col("place") - F.col("item_place")
     by_shift = Window.partitionBy("doc_id", "item_id").orderBy("shift")
     jump = F.coalesce((F.col("shift") - F.lag("shift").over(by_shift) >= width).cast("long"), F.lit(0))
-    part = lambda kind, number: F.struct(F.lit(kind).alias("kind"), number.cast("long").alias("number"))
+    part = lambda kind, number: F.struct(F.lit(kind).alias("kind"), number.cast("long").alias("number"), "doc_id")
     plain = F.when(~F.exists("item_slots", lambda v: v != 0), part("plain", F.lit(0)))
     parts = F.array_compact(F.array(part("document", F.lit(0)), plain, part("shift", F.col("shift")), part("run", F.col("run"))))
     runs = matches.withColumn("shift", shift).withColumn("jump", jump).withColumn("run", F.sum("jump").over(by_shift))
@@ -133,7 +134,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_coverage:
     one occurrence of the item, so that variants with different values do not hide each other. Windows of plain words
     that cover enough of the item need no look at slots. Items with fewer than `width` words
     cannot be told from ordinary speech and never match. Null and empty texts have no windows. Repeated rows count
-    once. Other columns are ignored.
+    once, and all rows without a doc_id count as one document. Other columns are ignored.
     """
     items = template_windows(benchmark, "item_id", width)
     sizes = items.groupBy("id").agg(F.countDistinct("place").alias("places"))
@@ -156,7 +157,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_coverage:
         covered.join(sizes.withColumnRenamed("id", "item_id"), "item_id")
         .withColumn("coverage", F.col("covered") / F.col("places"))
         .where(F.col("coverage") >= least_coverage)
-        .join(agreed, part, "left")
+        .join(agreed.drop("doc_id"), ["item_id", "part"], "left")
         .withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
         .where(F.col("consistency") >= least_consistency)
         .groupBy(*pair)

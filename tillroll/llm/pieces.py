@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -62,15 +63,23 @@ def _rows(codes: np.ndarray) -> np.ndarray:
 
 
 def _merge(text: str, scores: dict[str, float]) -> tuple[list[str], tuple[str, str]]:
-    """Pieces that merging leaves of a text, and the parts of the last merge."""
+    """Pieces that merging leaves of a text, and the parts of the last merge: best pairs first, of equals the leftmost."""
     parts, last = list(text), ("", "")
-    while True:
-        options = [(scores[a + b], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in scores]
-        if not options:
-            return parts, last
-        i = -max(options)[1]
-        last = (parts[i], parts[i + 1])
-        parts[i : i + 2] = ["".join(last)]
+    before, after = list(range(-1, len(parts) - 1)), [*range(1, len(parts)), -1]
+    pairs = [(-scores[a + b], i, a, b) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in scores]
+    heapify(pairs)
+    while pairs:
+        _, i, a, b = heappop(pairs)
+        j = after[i]
+        if j < 0 or (parts[i], parts[j]) != (a, b):
+            continue  # one of the two has been merged since
+        last, parts[i], parts[j], after[i] = (a, b), a + b, "", after[j]
+        if after[i] >= 0:
+            before[after[i]] = i
+        for k in (before[i], i):
+            if k >= 0 and after[k] >= 0 and parts[k] + parts[after[k]] in scores:
+                heappush(pairs, (-scores[parts[k] + parts[after[k]]], k, parts[k], parts[after[k]]))
+    return [part for part in parts if part], last
 
 
 def load(path: str, longest_run: int = 256) -> Vocabulary:

@@ -1,7 +1,7 @@
 """SimHash near-duplicate detection over a hierarchical index in Gray order.
 
-Fingerprints that differ in at most d bits agree in at least one of d + 1 bit blocks, so equal blocks deal them
-into cells. Inside a cell they are sorted by Gray rank, where neighbours share long bit patterns. Runs of
+Fingerprints that differ in at most d bits agree in at least two of d + 2 bit blocks, so every two equal blocks deal
+them into cells. Inside a cell they are sorted by Gray rank, where neighbours share long bit patterns. Runs of
 neighbours are factored into nodes that hold the bits their members share, level upon level. A search goes down
 pairs of nodes and drops whole groups once their shared bits already differ too often.
 """
@@ -9,6 +9,7 @@ pairs of nodes and drops whole groups once their shared bits already differ too
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -124,12 +125,15 @@ def near_links(codes: DataFrame, most: int = 3, tile: int = 4096) -> DataFrame:
     """Links (a, b) that join all ids of `codes` (id, fingerprint; fingerprints distinct) at most `most` bits apart.
 
     The links connect exactly what the full pair list would connect, but a cell of m fingerprints gives fewer than
-    m of them. A cell of over `tile` members is cut into tiles, one for each two of its parts, so no task has to
-    hold a crowded cell.
+    m of them. Fingerprints are cut into `most` + 2 blocks of bits. Two of them at most `most` bits apart agree in two
+    blocks at least, so a cell holds those that share two blocks. A cell of over `tile` members is cut into tiles, one
+    for each two of its parts. Tasks read cell by cell, so none has to hold more than a few of them.
     """
-    width = 64 // (most + 1)
-    blocks = [F.struct(F.lit(k).alias("block"), F.shiftrightunsigned("fingerprint", k * width).bitwiseAND(F.lit((1 << width) - 1 if k < most else (1 << (64 - most * width)) - 1)).alias("bits")) for k in range(most + 1)]
-    rows = codes.select("id", "fingerprint", F.explode(F.array(*blocks)).alias("cell")).select("id", "fingerprint", F.xxhash64("cell.block", "cell.bits").alias("cell"))
+    edges = [64 * k // (most + 2) for k in range(most + 3)]
+    masks = [((1 << b) - (1 << a)) for a, b in zip(edges, edges[1:])]
+    signed = lambda mask: F.lit(mask - (1 << 64) if mask >> 63 else mask)
+    blocks = [F.xxhash64(F.lit(k), F.col("fingerprint").bitwiseAND(signed(a | b))) for k, (a, b) in enumerate(combinations(masks, 2))]
+    rows = codes.select("id", "fingerprint", F.explode(F.array(*blocks)).alias("cell"))
     crowded = rows.groupBy("cell").agg(F.count("*").alias("n")).where(F.col("n") > tile).select("cell", F.ceil(F.col("n") / tile).cast("int").alias("parts"))
     own = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
     tiles = (
@@ -140,20 +144,17 @@ def near_links(codes: DataFrame, most: int = 3, tile: int = 4096) -> DataFrame:
     )
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        if not len(table):
-            return
-        ids, codes, cells = (table.column(c).to_numpy() for c in ("id", "fingerprint", "cell"))
-        order = np.argsort(cells, kind="stable")
-        ids, codes, cells = ids[order], codes[order].view(np.uint64), cells[order]
-        heads = np.append(np.flatnonzero(np.append(True, cells[1:] != cells[:-1])), len(cells))
-        begin = 0
-        while begin < len(cells):
-            end = max(heads[np.searchsorted(heads, begin, "right")], heads[np.searchsorted(heads, begin + RUN, "right") - 1])
-            yield _cell_links(cells[begin:end], codes[begin:end], ids[begin:end], most)
-            begin = end
-
-    return tiles.repartition("cell").mapInArrow(work, "a long, b long")
+        held = np.zeros((3, 0), np.int64)
+        for batch in batches:
+            held = np.concatenate([held, [batch.column(c).to_numpy() for c in ("cell", "fingerprint", "id")]], 1)
+            done = int(np.searchsorted(held[0], held[0, -1])) if held.size else 0  # the last cell can go on
+            if done >= RUN:
+                yield _cell_links(held[0, :done], held[1, :done].view(np.uint64), held[2, :done], most)
+                held = held[:, done:]
+        if held.size:
+            yield _cell_links(held[0], held[1].view(np.uint64), held[2], most)
+
+    return tiles.repartition("cell").sortWithinPartitions("cell").mapInArrow(work, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, shingle: int = 3, most_bits: int = 3) -> DataFrame:

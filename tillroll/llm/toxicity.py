@@ -192,7 +192,8 @@ def held_out(doc_id: Column) -> Column:
 def fit(docs: DataFrame, labels: DataFrame, most: int = 8000) -> Network:
     """Network fitted to at most `most` labelled documents, drawn by hashed id from those not held out.
 
-    `labels` holds (doc_id, toxic); null labels are skipped, and of conflicting ones the higher counts.
+    `labels` holds (doc_id, toxic); null labels are skipped, and of conflicting ones the higher counts. Without a usable
+    label every text gets the same score, below 0.5.
     """
     usable = labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     drawn = usable.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
@@ -200,11 +201,16 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 8000) -> Network:
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches))
-        net = train(table.column("text"), table.column("toxic").to_numpy().astype(np.float32)) if len(table) else Network()
-        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(net.p)], pa.binary())], ["net"])
+        if len(table):
+            net = train(table.column("text"), table.column("toxic").to_numpy().astype(np.float32))
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(net.p)], pa.binary())], ["net"])
 
     net = Network()
-    net.p = pickle.loads(sample.sortWithinPartitions("doc_id").select("text", "toxic").mapInArrow(work, "net binary").first()["net"])
+    fitted = sample.sortWithinPartitions("doc_id").select("text", "toxic").mapInArrow(work, "net binary").first()
+    if fitted:
+        net.p = pickle.loads(fitted["net"])
+    else:
+        net.p["w"][:] = 0
     return net
 
 
