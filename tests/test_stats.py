@@ -68,3 +68,15 @@ def test_capped_values_land_in_last_bin(spark):
     df = values(spark, [1, 2, 3, 35, 40]).select(F.least(F.col("v"), F.lit(30.0)).alias("v"))
     got = histogram(df, "v", 30).orderBy("bin").collect()
     assert got[-1]["n"] == 2 and sum(r["n"] for r in got) == 5
+
+
+@pytest.mark.parametrize("size", [1, 2, 5, 23, 40_000])
+def test_selected_quantiles_of_groups(spark, size):
+    rng = np.random.default_rng(size)
+    xs = np.where(rng.random(size) < 0.4, 7.0, np.round(rng.exponential(1000, size), 2))  # many ties
+    rows = [("a", float(x)) for x in xs] + [(None, 1.0), (None, None), ("b", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    probs = [0.0, 0.001, 0.25, 0.5, 0.62, 0.999, 1.0]
+    got = {r["g"]: list(r)[1:] for r in exact_quantiles(df, "v", probs, ["g"], [f"q{i}" for i in range(len(probs))]).collect()}
+    assert set(got) == {"a", None} and got[None] == [1.0] * len(probs)
+    assert got["a"] == pytest.approx([np.quantile(xs, p) for p in probs])

@@ -1,7 +1,6 @@
 """Exact quantiles, summary statistics and equal-width histograms from value counts.
 
-Every statistic here starts from ``value_counts``: the distinct values of a
-column (per group) with their multiplicities, computed in one
+Statistics of a whole column start from ``value_counts``: its distinct values with their multiplicities, computed in one
 partial-aggregated pass over the input and stored once. Quantiles,
 moments, capping and histogram bins are then computed on that table, which
 is never larger than the input and usually far smaller (prices, order
@@ -10,135 +9,133 @@ statistics are asked for.
 
 Exact quantiles interpolate linearly between order statistics: for m sorted
 values and probability p the position is p (m - 1). Spark's ``percentile``
-keeps every distinct value of a group in one buffer; here the counted values
-are numbered with a distributed running total and the wanted ranks are
-looked up with an equi-join on the group key, so no task holds a whole
-group.
+keeps every distinct value of a group in one buffer. Here the counted values
+of a whole column are numbered with a distributed running total. Quantiles
+per group are selected without sorting: a mergeable sketch brackets each
+wanted rank, and a second pass counts the values below and inside the
+brackets, which settles them exactly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import half_even, ratio
 from tillroll.functions.ranking import running_total
 from tillroll.workspace import materialize
 
-_ONE_GROUP = "_all"
 VALUE, COUNT = "_v", "_c"
 
 
-def value_counts(df: DataFrame, value: str, by: list[str] | None = None) -> DataFrame:
-    """Stored table of (by..., ``_v``, ``_c``): each non-null value of ``value`` and how often it occurs."""
-    by = list(by or [])
-    base = df.select(*by, F.col(value).alias(VALUE)).where(F.col(VALUE).isNotNull())
-    return materialize(base.groupBy(*by, VALUE).agg(F.count(F.lit(1)).alias(COUNT)))
+def value_counts(df: DataFrame, value: str) -> DataFrame:
+    """Stored table of (``_v``, ``_c``): each non-null value of ``value`` and how often it occurs."""
+    base = df.select(F.col(value).alias(VALUE)).where(F.col(VALUE).isNotNull())
+    return materialize(base.groupBy(VALUE).agg(F.count(F.lit(1)).alias(COUNT)))
 
 
-def _keys(counts: DataFrame, by: list[str]) -> tuple[DataFrame, list[str]]:
-    if by:
-        return counts, by
-    return counts.withColumn(_ONE_GROUP, F.lit(0)), [_ONE_GROUP]
-
+def quantiles_of_counts(counts: DataFrame, probs: list[float], names: list[str] | None = None) -> DataFrame:
+    """One row with a double column per probability, from the value-count table of a whole column; no row if it is empty."""
+    names = list(names or [f"p{int(round(p * 100))}" for p in probs])
+    ranked = running_total(counts, [F.col(VALUE)], F.col(COUNT), "_before")
+    size = F.broadcast(counts.agg(F.sum(COUNT).alias("_m")))
+    up_to = F.col("_before") + F.col(COUNT)
+    place = lambda p: F.lit(float(p)) * (F.col("_m") - 1)
+    at = lambda rank: F.min(F.when(up_to > rank, F.col(VALUE).cast("double")))
+    picked = [at(F.floor(place(p)) + step).alias(f"_{i}_{step}") for i, p in enumerate(probs) for step in (0, 1)]
+    one = ranked.crossJoin(size).agg(F.first("_m").alias("_m"), *picked).where(F.col("_m") > 0)
+    return one.select(*[_between(F.col(f"_{i}_0"), F.col(f"_{i}_1"), place(p)).alias(name) for i, (p, name) in enumerate(zip(probs, names))])
 
-def _per_group(figures: DataFrame, by: list[str]) -> DataFrame:
-    """Figures to join to their groups' values: broadcast if there is one group, else Spark decides by their size."""
-    return figures if by else F.broadcast(figures)
 
+def _between(low: Column, high: Column, place: Column) -> Column:
+    return low + (F.coalesce(high, low) - low) * (place - F.floor(place))
 
-def quantiles_of_counts(
-    counts: DataFrame, probs: list[float], by: list[str] | None = None, names: list[str] | None = None
-) -> DataFrame:
-    """One row per group with a double column per probability, from a value-count table."""
-    by = list(by or [])
-    names = list(names or [f"p{int(round(p * 100))}" for p in probs])
-    counted, keys = _keys(counts, by)
-    order = [F.col(k) for k in keys] + [F.col(VALUE)]
-    cum = running_total(counted, order, F.col(COUNT), "_before")
-    group_start = cum.groupBy(*keys).agg(F.min("_before").alias("_start"), F.sum(COUNT).alias("_m"))
-    ranked = cum.join(_per_group(group_start, by), keys).withColumn("_lo", F.col("_before") - F.col("_start"))
-
-    # Wanted ranks per group, with the group keys renamed so the joins below are unambiguous.
-    renamed = {k: f"_t{i}" for i, k in enumerate(keys)}
-    targets = []
-    for i, p in enumerate(probs):
-        pos = F.lit(float(p)) * (F.col("_m") - 1)
-        k = F.floor(pos).cast("bigint")
-        targets.append(
-            group_start.select(
-                *[F.col(key).alias(alias) for key, alias in renamed.items()],
-                F.lit(i).alias("_i"),
-                k.alias("_k"),
-                (pos - k).alias("_frac"),
-                F.least(k + 1, F.col("_m") - 1).alias("_k1"),
-            )
-        )
-    wanted = targets[0]
-    for t in targets[1:]:
-        wanted = wanted.unionByName(t)
-
-    def pick(rank_col: str, out: str) -> DataFrame:
-        cond = [F.col(k) == F.col(alias) for k, alias in renamed.items()] + [
-            F.col("_lo") <= F.col(rank_col),
-            F.col(rank_col) < F.col("_lo") + F.col(COUNT),
-        ]
-        return ranked.select(*keys, "_lo", COUNT, VALUE).join(_per_group(wanted, by), cond).select(
-            *keys, "_i", "_frac", F.col(VALUE).cast("double").alias(out)
-        )
 
-    lo = pick("_k", "_a")
-    hi = pick("_k1", "_b").drop("_frac")
-    interp = lo.join(hi, keys + ["_i"]).withColumn(
-        "_q", F.col("_a") + (F.col("_b") - F.col("_a")) * F.col("_frac")
-    )
-    out = interp.groupBy(*keys).pivot("_i", list(range(len(probs)))).agg(F.first("_q"))
-    out = out.select(*keys, *[F.col(str(i)).alias(name) for i, name in enumerate(names)])
-    return out if by else out.drop(_ONE_GROUP)
+# Sketch error as 1 / accuracy of all ranks, evenly spaced quantiles read from a sketch, and groups that are broadcast.
+_ACCURACY, _GRID, _MOST_GROUPS = 10_000, 1_000, 10_000
 
 
 def exact_quantiles(
-    df: DataFrame,
-    value: str,
-    probs: list[float],
-    by: list[str] | None = None,
-    names: list[str] | None = None,
+    df: DataFrame, value: str, probs: list[float], by: list[str] | None = None, names: list[str] | None = None
 ) -> DataFrame:
-    """One row per ``by`` group with a double column per probability; nulls left out, empty groups absent."""
-    return quantiles_of_counts(value_counts(df, value, by), probs, by, names)
+    """One row per ``by`` group with a double column per probability; nulls left out, empty groups absent.
+
+    Reads ``df`` twice for groups, so store it first if it is costly.
+    """
+    if not by:
+        return quantiles_of_counts(value_counts(df, value), probs, names)
+    names = list(names or [f"p{int(round(p * 100))}" for p in probs])
+    rows = df.select(*by, F.col(value).cast("double").alias(VALUE)).where(F.col(VALUE).isNotNull())
+    grid = F.expr(f"percentile_approx({VALUE}, array({', '.join(f'{i / _GRID}D' for i in range(_GRID + 1))}), {_ACCURACY})")
+    groups = materialize(rows.groupBy(*by).agg(F.count("*").alias("_m"), grid.alias("_grid")))
+    rank = lambda p: F.floor(F.lit(float(p)) * (F.col("_m") - 1))
+
+    def edge(p: float, side: int) -> Column:
+        """A value surely below the wanted rank, or above the one after it; without limit near the ends."""
+        share = (rank(p) + side) / F.col("_m") + side / _ACCURACY
+        at = F.floor(share * _GRID).cast("int") + 2 * side
+        return F.coalesce(F.when((at >= 0) & (at <= _GRID), F.get("_grid", at)), F.lit(side * float("inf")))
+
+    brackets = F.array(*[F.struct(edge(p, -1).alias("low"), edge(p, 1).alias("high"), rank(p).alias("rank")) for p in probs])
+    groups = groups.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(by)], "_m", brackets.alias("_b"))
+    # Few groups go to every task. Many are joined by key, since then no few keys hold all rows.
+    groups = F.broadcast(groups) if groups.count() <= _MOST_GROUPS else groups
+    same = [F.col(k).eqNullSafe(F.col(f"_k{i}")) for i, k in enumerate(by)]
+    inside = F.exists("_b", lambda b: (F.col(VALUE) >= b["low"]) & (F.col(VALUE) <= b["high"]))
+    below = [F.count_if(F.col(VALUE) < F.col("_b")[i]["low"]).alias(f"_below{i}") for i in range(len(probs))]
+    counted = rows.join(groups, same).groupBy(*by, F.when(inside, F.col(VALUE)).alias("_in")).agg(
+        F.count("*").alias(COUNT), F.first("_m").alias("_m"), F.first("_b").alias("_b"), *below
+    )
+    cut = F.posexplode(F.array(*[F.struct(F.col("_b")[i].alias("b"), F.col(f"_below{i}").alias("below")) for i in range(len(probs))])).alias("_i", "_cut")
+    cuts = counted.select(*by, "_in", COUNT, "_m", cut)
+    held = F.when((F.col("_in") >= F.col("_cut.b.low")) & (F.col("_in") <= F.col("_cut.b.high")), F.col(COUNT)).otherwise(0)
+    group = Window.partitionBy(*by, "_i")
+    up_to = F.sum("_cut.below").over(group) + F.sum(held).over(group.orderBy("_in").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    settled = cuts.withColumn("_held", held).withColumn("_up_to", up_to).where(F.col("_held") > 0)
+    at = lambda step: F.min(F.when(F.col("_up_to") > F.col("_cut.b.rank") + step, F.col("_in")))
+    chosen = settled.groupBy(*by, "_i").agg(F.first("_m").alias("_m"), at(0).alias("_low"), at(1).alias("_high"))
+    return chosen.groupBy(*by).agg(
+        *[
+            F.max(F.when(F.col("_i") == i, _between(F.col("_low"), F.col("_high"), F.lit(float(p)) * (F.col("_m") - 1)))).alias(name)
+            for i, (p, name) in enumerate(zip(probs, names))
+        ]
+    )
 
 
 STAT_COLUMNS = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
 
 
-def describe_counts(counts: DataFrame, by: list[str] | None = None) -> DataFrame:
-    """count, mean, sample std, min, exact quartiles and max from a value-count table (2 places).
+def describe(df: DataFrame, value: str, by: list[str] | None = None) -> DataFrame:
+    """count, mean, sample std, min, exact quartiles and max of ``value`` (2 places), per ``by`` group.
 
     The mean is the exact sum over the count; the deviation is taken around
-    that mean in a second pass over the (small) count table. Without ``by``
-    there is exactly one row, also for empty input (count 0, the rest null).
+    that mean in a second pass. Without ``by`` there is exactly one row, also
+    for empty input (count 0, the rest null), and ``df`` is read once.
     """
-    by = list(by or [])
-    v, c = F.col(VALUE), F.col(COUNT)
-    first = counts.groupBy(*by).agg(
-        F.sum(c).alias("count"),
-        ratio(F.sum(v * c), F.sum(c)).alias("mean"),
-        F.min(v).cast("double").alias("min"),
-        F.max(v).cast("double").alias("max"),
-    )
-    centred = counts.join(first.select(*by, "mean"), by) if by else counts.crossJoin(first.select("mean"))
-    spread = centred.groupBy(*by).agg(
-        F.sqrt(
-            F.try_divide(F.sum(F.pow(v.cast("double") - F.col("mean"), 2) * c), F.sum(c) - 1)
-        ).alias("std")
-    )
-    quartiles = quantiles_of_counts(counts, [0.25, 0.5, 0.75], by, ["q25", "q50", "q75"])
+    by, quartiles, v = list(by or []), ["q25", "q50", "q75"], F.col(VALUE)
     if by:
-        joined = first.join(spread, by, "left").join(quartiles, by, "left")
+        rows = df.select(*by, F.col(value).alias(VALUE)).where(v.isNotNull())
+        first = rows.groupBy(*by).agg(
+            F.count("*").alias("count"),
+            ratio(F.sum(v), F.count("*")).alias("mean"),
+            F.stddev_samp(v.cast("double")).alias("std"),
+            F.min(v).cast("double").alias("min"),
+            F.max(v).cast("double").alias("max"),
+        )
+        joined = first.join(exact_quantiles(df, value, [0.25, 0.5, 0.75], by, quartiles), by)
     else:
+        counts, c = value_counts(df, value), F.col(COUNT)
+        first = counts.agg(
+            F.sum(c).alias("count"),
+            ratio(F.sum(v * c), F.sum(c)).alias("mean"),
+            F.min(v).cast("double").alias("min"),
+            F.max(v).cast("double").alias("max"),
+        )
+        squares = F.sum(F.pow(v.cast("double") - F.col("mean"), 2) * c)
+        spread = counts.crossJoin(first.select("mean")).agg(F.sqrt(F.try_divide(squares, F.sum(c) - 1)).alias("std"))
         # Global aggregates always have one row, so the statistics keep theirs on empty input.
-        one_q = quartiles.agg(*[F.max(q).alias(q) for q in ["q25", "q50", "q75"]])
-        joined = first.crossJoin(spread).crossJoin(one_q)
+        middle = quantiles_of_counts(counts, [0.25, 0.5, 0.75], quartiles).agg(*[F.max(q).alias(q) for q in quartiles])
+        joined = first.crossJoin(spread).crossJoin(middle)
     std = F.when(F.col("count") >= 2, F.col("std"))
     return joined.select(
         *by,
@@ -149,11 +146,6 @@ def describe_counts(counts: DataFrame, by: list[str] | None = None) -> DataFrame
     )
 
 
-def describe(df: DataFrame, value: str, by: list[str] | None = None) -> DataFrame:
-    """The eight summary statistics of ``value`` (per ``by`` group), reading ``df`` once."""
-    return describe_counts(value_counts(df, value, by), by)
-
-
 def _edge(i: Column, bins: int) -> Column:
     width = (F.col("_hi") - F.col("_lo")) / float(bins)
     return F.when(i >= bins, F.col("_hi")).otherwise(F.col("_lo") + i.cast("double") * width)
@@ -225,7 +217,6 @@ __all__ = [
     "VALUE",
     "capped_counts",
     "describe",
-    "describe_counts",
     "exact_quantiles",
     "histogram",
     "histogram_of_counts",

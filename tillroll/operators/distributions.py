@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.stats import (
-    COUNT,
     STAT_COLUMNS,
-    VALUE,
     capped_counts,
     describe,
+    exact_quantiles,
     histogram_of_counts,
     mean_of_counts,
     quantiles_of_counts,
@@ -44,7 +43,7 @@ def _with_marks(counts: DataFrame, bins: int, median: bool) -> DataFrame:
     hist = histogram_of_counts(counts, bins)
     marks = mean_of_counts(counts)
     if median:
-        mid = quantiles_of_counts(counts, [0.5], names=["median"]).agg(F.max("median").alias("median"))
+        mid = quantiles_of_counts(counts, [0.5], ["median"]).agg(F.max("median").alias("median"))
         marks = marks.crossJoin(mid)
     return hist.crossJoin(F.broadcast(marks))
 
@@ -59,7 +58,7 @@ def order_frequency_histogram(clean: DataFrame, cap: int = 30, bins: int = 30) -
 def _capped_histogram(values: DataFrame, bins: int, p: float) -> DataFrame:
     """Histogram of values capped at their exact ``p`` quantile, from one pass over ``values``."""
     counts = value_counts(values, "v")
-    cap = quantiles_of_counts(counts, [p], names=["q"])
+    cap = quantiles_of_counts(counts, [p], ["q"])
     return _with_marks(materialize(capped_counts(counts, cap)), bins, median=False)
 
 
@@ -112,7 +111,7 @@ def _long_rfm(rfm: DataFrame) -> DataFrame:
 
 def describe_rfm(rfm: DataFrame) -> DataFrame:
     """The eight summary statistics for each of Recency, Frequency and Monetary."""
-    stats = describe(_long_rfm(rfm), "value", by=["metric"])
+    stats = describe(materialize(_long_rfm(rfm)), "value", by=["metric"])
     metrics = rfm.sparkSession.createDataFrame([(m,) for m in RFM_METRICS], "metric string")
     return metrics.join(stats, "metric", "left").select(
         "metric", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"), *STAT_COLUMNS[1:]
@@ -122,24 +121,25 @@ def describe_rfm(rfm: DataFrame) -> DataFrame:
 def segment_box_stats(rfm: DataFrame) -> DataFrame:
     """Box-plot figures per (metric, segment): quartiles, whiskers, outlier count, display order.
 
-    Everything comes from the per-(metric, segment) value counts: the
-    whiskers are the extreme values inside the fences, and the values
-    outside the whiskers are exactly those outside the fences.
+    The whiskers are the extreme values inside the fences, and the values
+    outside the whiskers are exactly those outside the fences. There are as
+    many groups as metrics times segment names, so their fences are broadcast.
     """
     keys = ["metric", "Segment"]
-    counts = value_counts(_long_rfm(rfm), "value", keys)
-    quart = quantiles_of_counts(counts, [0.25, 0.5, 0.75], keys, ["Q1", "Median", "Q3"])
+    values = materialize(_long_rfm(rfm).where(F.col("value").isNotNull()))
+    quart = exact_quantiles(values, "value", [0.25, 0.5, 0.75], keys, ["Q1", "Median", "Q3"])
     fenced = quart.withColumns(
         {
             "_lo": F.col("Q1") - 1.5 * (F.col("Q3") - F.col("Q1")),
             "_hi": F.col("Q3") + 1.5 * (F.col("Q3") - F.col("Q1")),
         }
     )
-    v = F.col(VALUE).cast("double")
-    inside = counts.join(fenced, keys).groupBy(*keys).agg(
+    fenced = materialize(fenced)
+    v = F.col("value").cast("double")
+    inside = values.join(F.broadcast(fenced), keys).groupBy(*keys).agg(
         F.min(F.when(v >= F.col("_lo"), v)).alias("WhiskerLow"),
         F.max(F.when(v <= F.col("_hi"), v)).alias("WhiskerHigh"),
-        F.sum(F.when((v < F.col("_lo")) | (v > F.col("_hi")), F.col(COUNT)).otherwise(0)).alias("Outliers"),
+        F.count_if((v < F.col("_lo")) | (v > F.col("_hi"))).alias("Outliers"),
     )
     table = fenced.join(inside, keys)
     sort_key = F.when(F.col("metric") == "Recency", -F.col("Median")).otherwise(F.col("Median"))

@@ -12,11 +12,11 @@ global row numbers computed range by range (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact_mean, half_even, half_up, ratio
-from tillroll.functions.ranking import global_row_number, quantile_bucket, top_k
+from tillroll.functions.ranking import global_row_number, top_k
 from tillroll.functions.timeparts import whole_days
 from tillroll.operators.cleaning import CLEAN_LINES_SQL
 from tillroll.schemas import MONEY_SUM
@@ -50,12 +50,24 @@ def rfm_metrics(clean: DataFrame, snapshot: str | None = None) -> DataFrame:
     )
 
 
-def _bucket(df: DataFrame, metric: str, out: str, n: int, q: int) -> DataFrame:
-    """Add the quantile bucket of ``metric`` (ascending, nulls first, ties by CustomerID)."""
-    is_null = F.col(metric).isNull()
-    order = [F.when(is_null, 0).otherwise(1), F.coalesce(F.col(metric), F.lit(0)), F.col("CustomerID")]
-    numbered = global_row_number(df, order, "_r")
-    return numbered.withColumn(out, quantile_bucket(F.col("_r"), n, q)).drop("_r")
+def _sort_key(metric: str) -> Column:
+    """Order of the customers by ``metric``: ascending, nulls first, ties by CustomerID."""
+    value = F.col(metric).cast(MONEY_SUM)
+    return F.struct(value.isNotNull().alias("known"), F.coalesce(value, F.lit(0).cast(MONEY_SUM)).alias("value"), "CustomerID")
+
+
+def _cuts(metrics: DataFrame, names: list[str], n: int, q: int) -> DataFrame:
+    """One row: for each metric, the sort keys of the last customers of buckets 1 to q - 1, in the column ``name``.
+
+    The customers' keys for all metrics are sorted together, metric by metric, so one distributed sort of narrow rows
+    serves all buckets. Rank r lies in bucket max(1, ceil((r - 1) q / (n - 1))), so bucket b ends at rank
+    1 + floor(b (n - 1) / q).
+    """
+    keys = F.explode(F.array(*[F.struct(F.lit(i).alias("metric"), _sort_key(name).alias("key")) for i, name in enumerate(names)]))
+    numbered = global_row_number(metrics.select(keys.alias("k")).select("k.*"), [F.col("metric"), F.col("key")], "rank")
+    last = [1 + b * (n - 1) // q for b in range(1, q)]
+    at = lambda i, rank: F.max(F.when((F.col("metric") == i) & (F.col("rank") == i * n + rank), F.col("key")))
+    return numbered.agg(*[F.array(*[at(i, rank) for rank in last]).alias(f"_{name}") for i, name in enumerate(names)])
 
 
 def segment_label(r: str = "R_Score", f: str = "F_Score", m: str = "M_Score"):
@@ -74,15 +86,15 @@ def rfm_scores(metrics: DataFrame, q: int = 4, n: int | None = None) -> DataFram
     """Add R/F/M scores, their sum, the R-F-M code and the segment.
 
     ``n`` (the number of customers) is counted once if not given; the three
-    rankings share it.
+    metrics share it and one sort.
     """
-    # The three rankings and the count read the per-customer table, so it is stored once.
-    metrics = materialize(metrics)
+    # The sort, the count and the scores read the per-customer table, so it is stored once.
+    metrics, scores = materialize(metrics), {"Recency": "_rb", "Frequency": "F_Score", "Monetary": "M_Score"}
     if n is None:
         n = metrics.count()
-    scored = metrics
-    for metric, out in (("Recency", "_rb"), ("Frequency", "F_Score"), ("Monetary", "M_Score")):
-        scored = _bucket(scored, metric, out, n, q)
+    cuts = F.broadcast(_cuts(metrics, list(scores), n, q))
+    bucket = lambda name: (1 + F.size(F.filter(f"_{name}", lambda cut: _sort_key(name) > cut))).cast("int")
+    scored = metrics.crossJoin(cuts).withColumns({out: bucket(name) for name, out in scores.items()})
     scored = scored.withColumn("R_Score", (F.lit(q + 1) - F.col("_rb")).cast("int"))
     return scored.select(
         "CustomerID",
