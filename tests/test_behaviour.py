@@ -53,7 +53,7 @@ def test_feed_and_published_tables_are_stored(spark, data_root, scratch_dir):
     stored = spark.read.schema(rows.schema).options(**CSV_OPTIONS).csv(f"{scratch_dir}/feed").collect()
     assert Counter(stored) == Counter(rows.collect())
     assert list(dict.fromkeys(r["Category"] for r in stored)) == ["Revenue", "Customer", "Product", "Geography", "Forecast"]
-    assert spark.read.parquet(f"{scratch_dir}/published/row_counts").count() == 3
+    assert spark.read.parquet(f"{scratch_dir}/published/*/row_counts").count() == 3
 
 
 def test_raw_lines_and_quarantine_are_stored(spark, data_root, scratch_dir):

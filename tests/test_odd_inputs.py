@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 import pytest
@@ -71,12 +72,12 @@ def test_running_total_matches_a_plain_sum(spark):
         total += r["w"]
 
 
-@pytest.mark.parametrize("lost", ["published/row_counts", "customer_summary"])
+@pytest.mark.parametrize("lost", ["published/*/row_counts", "customer_summary"])
 def test_a_stopped_run_ends_complete_when_started_again(spark, data_root, lost):
     folder = f"{data_root}/sf0.001"
     first = jobs.analytics_run(spark, folder).collect()
     out = jobs.output_dir(spark, "analytics_run", resume=f"{folder} {jobs.source_mark(spark, folder + '/invoice_lines.parquet')}")
-    os.remove(f"{out}/{lost}/_SUCCESS")
+    os.remove(glob.glob(f"{out}/{lost}/_SUCCESS")[0])
     for name in files.PUBLISHED:
         spark.catalog.dropTempView(name)
     assert jobs.analytics_run(spark, folder).collect() == first

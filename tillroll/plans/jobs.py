@@ -19,7 +19,10 @@ from tillroll.operators import (
     feed,
     forecast,
     kpis,
+    lifetime,
     outlook,
+    products,
+    promotion,
     quality,
     rankings,
     reports,
@@ -33,7 +36,7 @@ from tillroll import schemas
 from tillroll.sources.tables import read_clean_table as reload_clean_table
 from tillroll.sources.tables import read_invoice_lines, read_raw_lines, read_table, table_path
 from tillroll.streaming import lines as streams
-from tillroll.workspace import is_file, materialize, output_dir, source_mark
+from tillroll.workspace import is_file, latest_version, materialize, new_version, output_dir, source_mark
 
 # The reference time of the slow-mover report when the caller gives none is
 # the current UTC time; jobs that must be repeatable pass one explicitly.
@@ -45,6 +48,24 @@ def clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _clean(read_raw_lines(spark, data_dir))
 
 
+def stored_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean lines as a stored table, for jobs that read them many times.
+
+    It is written by the first such job, and again after the invoice lines have changed.
+    """
+    mark = source_mark(spark, table_path(data_dir, "invoice_lines"))
+    folder = output_dir(spark, "clean_lines", resume=f"{data_dir} {mark}")
+    version = latest_version(spark, folder) or files.write_table(clean_lines(spark, data_dir), new_version(folder))
+    return spark.read.schema(schemas.TRANSACTIONS).parquet(version).select(*schemas.CLEAN_COLUMNS)
+
+
+def _progress_dir(spark, data_dir, table, job, base):
+    """Folder of a job's progress over a table. Files added to a folder continue it; a single file written anew starts afresh."""
+    path = table_path(data_dir, table)
+    mark = f" {source_mark(spark, path)}" if is_file(spark, path) else ""
+    return output_dir(spark, job, base, resume=f"{data_dir}{mark}")
+
+
 def _customers(spark, data_dir):
     return kpis.customer_summary(clean_lines(spark, data_dir))
 
@@ -107,7 +128,7 @@ def landing_quarantine(spark, data_dir):
 
 def landing_to_clean(spark, data_dir, base: str | None = None):
     """Load the landed files (each once, bad lines quarantined) and return the clean table written by month."""
-    out = output_dir(spark, "landing", base, resume=data_dir)
+    out = _progress_dir(spark, data_dir, "landing_rows", "landing", base)
     return run.load_landed_files(spark, read_table(spark, data_dir, "landing_rows"), out)
 
 
@@ -365,6 +386,24 @@ def segment_changes(spark, data_dir):
     return outlook.segment_changes(clean_lines(spark, data_dir))
 
 
+def predicted_customer_value(spark, data_dir, days: int = 180):
+    return lifetime.predicted_customer_value(clean_lines(spark, data_dir), days)
+
+
+# Products and prices.
+def product_identity(spark, data_dir):
+    return products.product_identity(read_raw_lines(spark, data_dir))
+
+
+def price_sensitivity(spark, data_dir):
+    return products.price_sensitivity(clean_lines(spark, data_dir))
+
+
+def promotion_test(spark, data_dir, promoted: str = "CustomerID RLIKE '[13579]$'"):
+    """The promotion's effect on customer KPIs; ``promoted`` is a condition on the customer summary, by default odd ids."""
+    return promotion.promotion_test(_customers(spark, data_dir), F.expr(promoted))
+
+
 # Approximate aggregates.
 def approx_monthly_customers(spark, data_dir):
     return approx.approx_monthly_customers(clean_lines(spark, data_dir))
@@ -388,7 +427,7 @@ def _feed(clean, segments):
 def dashboard_feed(spark, data_dir, base: str | None = None):
     """The BI feed, stored as an ordered CSV file next to the published SQL tables."""
     out = output_dir(spark, "dashboard_feed", base)
-    clean = materialize(clean_lines(spark, data_dir))
+    clean = stored_clean_lines(spark, data_dir)
     segments = materialize(rfm.rfm_segments(clean))
     rows = materialize(_feed(clean, segments))
     files.write_csv(feed.feed_order(rows).coalesce(1), f"{out}/feed")
@@ -397,20 +436,27 @@ def dashboard_feed(spark, data_dir, base: str | None = None):
 
 
 def feed_value_total(spark, data_dir, periods: list[str] | None = None):
-    clean = materialize(clean_lines(spark, data_dir))
+    clean = stored_clean_lines(spark, data_dir)
     return feed.feed_value_total(_feed(clean, rfm.rfm_segments(clean)), periods)
 
 
-def business_report_figures(spark, data_dir):
-    clean = materialize(clean_lines(spark, data_dir))
-    series = forecast.monthly_series(clean)
-    fit = forecast.forecast_fit(series)
+def business_report_figures(spark, data_dir, documents: str | None = None):
+    """The figures of the business report, from stored documents; a missing one reads as empty.
+
+    ``documents`` is a folder as the end-to-end run fills it, holding the KPI record (``kpis_json``), the model's accuracy
+    (``forecast_metrics``) and the ``forecast``. Without it they are written first.
+    """
+    clean = stored_clean_lines(spark, data_dir)
+    if documents is None:
+        documents = output_dir(spark, "report")
+        files.write_metrics(kpis.kpi_summary(clean), f"{documents}/kpis_json")
+        run.store_forecast(forecast.monthly_series(clean), documents)
     return feed.business_report_figures(
         clean,
-        kpis.kpi_summary(clean, with_months=False),
+        files.read_record(spark, f"{documents}/kpis_json", schemas.KPI_RECORD),
         rfm.rfm_segments(clean),
-        forecast.forecast_metrics(series, fit),
-        forecast.revenue_forecast(series, fit),
+        files.read_optional(spark, f"{documents}/forecast_metrics", schemas.FORECAST_METRICS, "json"),
+        files.read_optional(spark, f"{documents}/forecast", schemas.FORECAST),
     )
 
 
@@ -422,7 +468,7 @@ def table_row_counts(spark, data_dir):
 
 
 def publish_tables(spark, data_dir, base: str | None = None):
-    clean = materialize(clean_lines(spark, data_dir))
+    clean = stored_clean_lines(spark, data_dir)
     return files.publish_tables(
         spark, clean, kpis.customer_summary(clean), rfm.rfm_segments(clean), output_dir(spark, "published", base)
     )
@@ -430,35 +476,28 @@ def publish_tables(spark, data_dir, base: str | None = None):
 
 # Streams over the invoice lines as they land: each call processes what has
 # arrived since the last one over the same tables, and returns the table.
-def _stream_dir(spark, data_dir, job, base):
-    """Folder of a stream's progress. Files added to a folder continue it; a single file written anew starts afresh."""
-    path = table_path(data_dir, "invoice_lines")
-    mark = f" {source_mark(spark, path)}" if is_file(spark, path) else ""
-    return output_dir(spark, job, base, resume=f"{data_dir}{mark}")
-
-
 def stream_clean_lines(spark, data_dir, base: str | None = None):
-    out = _stream_dir(spark, data_dir, "stream_clean_lines", base)
+    out = _progress_dir(spark, data_dir, "invoice_lines", "stream_clean_lines", base)
     return streams.stream_clean_lines(spark, table_path(data_dir, "invoice_lines"), out)
 
 
 def stream_monthly_revenue(spark, data_dir, base: str | None = None):
-    out = _stream_dir(spark, data_dir, "stream_monthly_revenue", base)
+    out = _progress_dir(spark, data_dir, "invoice_lines", "stream_monthly_revenue", base)
     return streams.stream_monthly_revenue(spark, table_path(data_dir, "invoice_lines"), out)
 
 
 def stream_daily_revenue(spark, data_dir, base: str | None = None):
-    out = _stream_dir(spark, data_dir, "stream_daily_revenue", base)
+    out = _progress_dir(spark, data_dir, "invoice_lines", "stream_daily_revenue", base)
     return streams.stream_daily_revenue(spark, table_path(data_dir, "invoice_lines"), out)
 
 
 def stream_customer_upsert(spark, data_dir, base: str | None = None):
-    out = _stream_dir(spark, data_dir, "stream_customer_upsert", base)
+    out = _progress_dir(spark, data_dir, "invoice_lines", "stream_customer_upsert", base)
     return streams.stream_customer_upsert(spark, table_path(data_dir, "invoice_lines"), out)
 
 
 def stream_quality_monitor(spark, data_dir, base: str | None = None):
-    out = _stream_dir(spark, data_dir, "stream_quality_monitor", base)
+    out = _progress_dir(spark, data_dir, "invoice_lines", "stream_quality_monitor", base)
     return streams.stream_quality_monitor(spark, table_path(data_dir, "invoice_lines"), out)
 
 
@@ -469,7 +508,7 @@ def analytics_run(spark, data_dir, base: str | None = None):
 
 
 def exploratory_tables(spark, data_dir, base: str | None = None):
-    clean = materialize(clean_lines(spark, data_dir))
+    clean = stored_clean_lines(spark, data_dir)
     return run.exploratory_tables(clean, output_dir(spark, "exploratory_tables", base))
 
 

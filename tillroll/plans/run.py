@@ -124,13 +124,16 @@ def analytics_run(spark: SparkSession, raw: DataFrame, out: str, horizon: int =
     kpi_record = files.read_record(spark, p["kpis"], schemas.KPI_RECORD)
     metrics = read_optional(spark, p["metrics"], schemas.FORECAST_METRICS, "json")
 
-    def feed_step() -> None:
-        write_csv(feed.feed_order(feed.dashboard_feed(clean, kpi_record, segments, ahead)).coalesce(1), p["feed"])
+    _step(
+        spark,
+        [p["feed"]],
+        lambda: write_csv(feed.feed_order(feed.dashboard_feed(clean, kpi_record, segments, ahead)).coalesce(1), p["feed"]),
+    )
+    if files.published_version(spark, p["published"]):
+        files.register_tables(spark, p["published"])
+    else:
         customers = spark.read.schema(schemas.CUSTOMER_SUMMARY).parquet(p["customers"])
-        files.publish_tables(spark, clean, customers, segments, p["published"]).collect()
-
-    _step(spark, [p["feed"], f"{p['published']}/row_counts"], feed_step)
-    files.register_tables(spark, p["published"])
+        files.publish_tables(spark, clean, customers, segments, p["published"])
     _step(
         spark,
         [p["report"]],

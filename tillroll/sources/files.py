@@ -1,7 +1,8 @@
 """Writers and readers for the jobs' outputs, and publishing tables for SQL.
 
 Tables are Parquet, replaced on every write; the clean line table is
-partitioned by ``YearMonth`` so month filters prune files. CSV and JSON are
+partitioned by ``YearMonth`` so month filters prune files. Published tables
+are stored anew each time, and SQL then switches to the new version. CSV and JSON are
 for exchange with BI tools. Readers of optional outputs return a typed,
 empty table when the path does not exist, and raise on any other error.
 """
@@ -14,7 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators.quality import conform_transactions
-from tillroll.sources.tables import CSV_OPTIONS
+from tillroll.sources.tables import CSV_OPTIONS, CSV_READ_OPTIONS
+from tillroll.workspace import latest_version, new_version
 
 
 CSV_FILE_ROWS = 500_000
@@ -77,7 +79,7 @@ def read_optional(spark: SparkSession, path: str, schema: T.StructType, fmt: str
     try:
         reader = spark.read.schema(schema)
         if fmt == "csv":
-            return reader.options(**CSV_OPTIONS).csv(path)
+            return reader.options(**CSV_READ_OPTIONS).csv(path)
         if fmt == "json":
             return reader.json(path)
         return reader.parquet(path)
@@ -104,6 +106,7 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 DATABASE = "tillroll"
 PUBLISHED = ["transactions", "customer_summary", "rfm_segments"]
+ROW_COUNTS = "row_counts"
 
 
 def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
@@ -118,40 +121,48 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 def publish_tables(
     spark: SparkSession, clean: DataFrame, customers: DataFrame, rfm: DataFrame, base: str
 ) -> DataFrame:
-    """Replace the three SQL tables under ``base``, register them for SQL, and return their row counts.
+    """Store a new version of the three SQL tables under ``base``, switch SQL over to it, and return their row counts.
 
     ``transactions`` holds every clean line with its surrogate id and is
     partitioned by YearMonth. An empty customer table is skipped: not
-    written and not counted.
+    written and not counted. Earlier versions stay for queries that still
+    read them, until their folders are deleted.
     """
+    version = new_version(base)
     written = ["transactions"]
-    write_table(conform_transactions(clean), f"{base}/transactions", ["YearMonth"])
+    write_table(conform_transactions(clean), f"{version}/transactions", ["YearMonth"])
     for name, df in (("customer_summary", customers), ("rfm_segments", rfm)):
         if df.isEmpty():
             continue
-        write_table(df, f"{base}/{name}")
+        write_table(df, f"{version}/{name}")
         written.append(name)
-    tables = register_tables(spark, base, written)
-    write_table(table_row_counts(tables), f"{base}/row_counts")
-    return spark.read.parquet(f"{base}/row_counts")
+    write_table(table_row_counts({name: spark.read.parquet(f"{version}/{name}") for name in written}), f"{version}/{ROW_COUNTS}")
+    register_tables(spark, base)
+    return spark.read.parquet(f"{version}/{ROW_COUNTS}")
 
 
-def register_tables(spark: SparkSession, base: str, names: list[str] | None = None) -> dict[str, DataFrame]:
-    """Make the tables published under ``base`` known to SQL: as views of the session and in the catalog.
+def published_version(spark: SparkSession, base: str) -> str | None:
+    """The folder of the newest complete version under ``base``; row counts are written last."""
+    return latest_version(spark, base, ROW_COUNTS)
 
-    The catalog tables stand in the database ``tillroll`` and last as long as the catalog does. They point to the
-    files under ``base``, so replacing an entry removes no data.
+
+def register_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    """Make the newest tables published under ``base`` known to SQL: as views of the session and in the catalog.
+
+    The catalog entries stand in the database ``tillroll``, last as long as the catalog does, and are views of the
+    version's files. Altering a view is one step of the catalog, so readers find the old version or the new one, never
+    a missing or half-written table.
     """
-    tables = {}
+    version, tables = published_version(spark, base), {}
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {DATABASE}")
-    for name in names or [n for n in PUBLISHED if exists(spark, f"{base}/{n}/_SUCCESS")]:
-        tables[name] = spark.read.parquet(f"{base}/{name}")
+    for name in [n for n in PUBLISHED if version and exists(spark, f"{version}/{n}/_SUCCESS")]:
+        tables[name] = spark.read.parquet(f"{version}/{name}")
         tables[name].createOrReplaceTempView(name)
-        if spark.catalog.tableExists(f"{DATABASE}.{name}"):
+        known = spark.catalog.tableExists(f"{DATABASE}.{name}")
+        if known and spark.catalog.getTable(f"{DATABASE}.{name}").tableType != "VIEW":
             spark.sql(f"DROP TABLE {DATABASE}.{name}")
-        spark.catalog.createTable(f"{DATABASE}.{name}", path=f"{base}/{name}", source="parquet")
-        if "YearMonth" in tables[name].columns and name == "transactions":
-            spark.catalog.recoverPartitions(f"{DATABASE}.{name}")
+            known = False
+        spark.sql(f"{'ALTER' if known else 'CREATE'} VIEW {DATABASE}.{name} AS SELECT * FROM parquet.`{version}/{name}`")
     return tables
 
 

@@ -12,7 +12,7 @@ from tillroll import schemas
 
 # Headered, RFC-4180 quoted CSV that keeps text exactly: no trimming of
 # leading or trailing blanks, and line breaks inside quotes belong to the text.
-# Empty text is written in quotes, but Spark reads it back as null.
+# Null is written as nothing and empty text as two quotes.
 CSV_OPTIONS = {
     "header": True,
     "escape": '"',
@@ -21,6 +21,10 @@ CSV_OPTIONS = {
     "multiLine": True,
 }
 
+# Spark tells the two apart on reading only if null has a mark of its own; the
+# mark stands for an unquoted empty field and never appears in a file.
+CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\0", "emptyValue": ""}
+
 _SCHEMAS = {
     "invoice_lines": schemas.INVOICE_LINES,
     "landing_rows": schemas.LANDING_ROWS,
@@ -52,5 +56,5 @@ def read_clean_table(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     """Reload a written clean line table (Parquet, or headered CSV) with its declared 14 columns."""
     reader = spark.read.schema(schemas.TRANSACTIONS)
     if fmt == "csv":
-        reader = reader.options(**CSV_OPTIONS)
+        reader = reader.options(**CSV_READ_OPTIONS)
     return reader.format(fmt).load(path).select(*schemas.CLEAN_COLUMNS)

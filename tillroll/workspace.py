@@ -9,6 +9,7 @@ only when none is set yet.
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -53,13 +54,15 @@ def is_file(spark: SparkSession, path: str) -> bool:
 
 
 def source_mark(spark: SparkSession, path: str) -> str:
-    """A short hash of the names, sizes and times of the files under ``path``: it changes when the data does."""
+    """A short hash of what stands under ``path`` (names, times, sizes in all folders): it changes when the data does."""
     jvm = spark.sparkContext._jvm
     found = jvm.org.apache.hadoop.fs.Path(path)
     fs = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     status = fs.getFileStatus(found)
     listed = [status] if status.isFile() else list(fs.listStatus(found))
     marks = sorted(f"{s.getPath()} {s.getLen()} {s.getModificationTime()}" for s in listed)
+    whole = fs.getContentSummary(found)
+    marks.append(f"{whole.getLength()} {whole.getFileCount()}")
     return hashlib.sha256("\n".join(marks).encode()).hexdigest()[:12]
 
 
@@ -73,3 +76,18 @@ def output_dir(spark: SparkSession, job: str, base: str | None = None, resume: s
         return base.rstrip("/")
     mark = hashlib.sha256(resume.encode()).hexdigest()[:12] if resume else uuid.uuid4().hex[:12]
     return f"{shared_root(spark)}/tillroll/{job}-{mark}"
+
+
+def new_version(folder: str) -> str:
+    """A new folder under ``folder`` for one complete state of its tables; later ones sort behind earlier ones."""
+    return f"{folder}/{time.time_ns():020d}-{uuid.uuid4().hex[:6]}"
+
+
+def latest_version(spark: SparkSession, folder: str, last_written: str = "") -> str | None:
+    """The newest state under ``folder`` that was written to the end, that is, up to its table ``last_written``."""
+    jvm = spark.sparkContext._jvm
+    found = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = sorted((s.getPath().getName() for s in fs.listStatus(found)), reverse=True) if fs.exists(found) else []
+    done = lambda name: fs.exists(jvm.org.apache.hadoop.fs.Path("/".join(p for p in (folder, name, last_written, "_SUCCESS") if p)))
+    return next((f"{folder}/{name}" for name in names if done(name)), None)
