@@ -13,7 +13,8 @@ import pytest
 import xxhash
 
 import corpus_pipeline
-from tillroll.llm import components, decontamination, language, licenses, likelihood, quality, simhash, toxicity
+from tillroll.functions import components
+from tillroll.llm import decontamination, language, licenses, likelihood, quality, simhash, toxicity
 from tillroll.llm import textbytes as tb
 
 SCHEMA = "doc_id long, text string, source string, n_words string"  # n_words clashes with a result's column
