@@ -58,11 +58,12 @@ def test_report_reads_stored_documents_and_does_without_missing_ones(spark, data
 def test_publishing_again_switches_sql_to_the_new_version(spark, data_root, scratch_dir):
     clean = jobs.stored_clean_lines(spark, f"{data_root}/sf0.001")
     publish = lambda lines: files.publish_tables(spark, lines, kpis.customer_summary(lines), rfm.rfm_segments(lines), scratch_dir)
-    old = {r.table_name: r.row_count for r in publish(clean.where("Country = 'United Kingdom'")).collect()}
+    old = {r.table_name: r.row_count for r in publish(clean.where("Quantity > 5")).collect()}
     reading = spark.table(f"{files.DATABASE}.transactions").select("Revenue")
     new = {r.table_name: r.row_count for r in publish(clean).collect()}
     assert new["transactions"] == clean.count() > old["transactions"] == reading.count()
     assert {name: spark.table(f"{files.DATABASE}.{name}").count() for name in files.PUBLISHED} == new
+    assert [tuple(r) for r in publish(clean.limit(0)).collect()] == [("transactions", 0)] and publish(clean).count() == 3
     # A version that was not written to the end is never picked up.
     unfinished = f"{scratch_dir}/99999999999999999999-broken"
     os.makedirs(unfinished)

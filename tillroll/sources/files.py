@@ -130,7 +130,8 @@ def publish_tables(
     """
     version = new_version(base)
     written = ["transactions"]
-    write_table(conform_transactions(clean), f"{version}/transactions", ["YearMonth"])
+    # Without rows there are no month folders to tell the columns from, so an empty table is written as one file.
+    write_table(conform_transactions(clean), f"{version}/transactions", None if clean.isEmpty() else ["YearMonth"])
     for name, df in (("customer_summary", customers), ("rfm_segments", rfm)):
         if df.isEmpty():
             continue
