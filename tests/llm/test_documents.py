@@ -262,3 +262,10 @@ def test_leaks_check_slots_without_an_id(spark):
         assert decontamination.leaks(docs, bench).count() == 0
         docs = spark.createDataFrame([(doc_id, item)], "doc_id long, text string")
         assert [r.doc_id for r in decontamination.leaks(docs, bench).collect()] == [doc_id]
+
+
+def test_short_items_match_word_for_word(spark):
+    bench = spark.createDataFrame([(1, "What is the capital of Peru?"), (2, "What is 7 times 8?"), (3, "Who am I?"), (4, None)], "item_id long, text string")
+    docs = ["Quiz: what is the capital of Peru? Lima.", "what is the capital of Chile", "What is 7 times 8? What is 7 times 8?", "What is 9 times 8?", "who am i?", None, ""]
+    found = decontamination.leaks(spark.createDataFrame(rows(docs), SCHEMA), bench).collect()
+    assert sorted(tuple(r) for r in found) == [(0, 1, 1.0, 1.0), (2, 2, 1.0, 1.0)]

@@ -8,6 +8,7 @@ counts only if its slots are consistent: each benchmark value must stand for one
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -124,7 +125,25 @@ def _parts(matches: DataFrame, width: int) -> DataFrame:
     return runs.select("doc_id", "item_id", "item_place", "item_slots", "slots", F.explode(parts).alias("part"))
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_coverage: float = 0.5, least_consistency: float = 0.8) -> DataFrame:
+def _short_leaks(docs: DataFrame, benchmark: DataFrame, lengths: range) -> Iterator[DataFrame]:
+    """Documents that hold an item of so few words verbatim; one pass over them for each of the lengths that occur."""
+
+    @F.arrow_udf("int")
+    def words(texts: pa.Array) -> pa.Array:
+        return pa.array(_template(*tb.text_buffers(texts))[2].astype(np.int32))
+
+    sized = benchmark.select("item_id", "text", words("text").alias("words"))
+    plain = ~F.exists("slots", lambda v: v != 0)
+    for (length,) in sized.where(F.col("words").isin(list(lengths))).select("words").distinct().collect():
+        items = template_windows(sized.where(F.col("words") == length), "item_id", length).where(plain)
+        found = template_windows(docs, "doc_id", length, _filter(items)).where(plain).select(F.col("id").alias("doc_id"), "window").distinct()
+        pairs = found.join(items.select(F.col("id").alias("item_id"), "window").distinct(), "window").select("doc_id", "item_id").distinct()
+        yield pairs.select("*", F.lit(1.0).alias("coverage"), F.lit(1.0).alias("consistency"))
+
+
+def leaks(
+    docs: DataFrame, benchmark: DataFrame, width: int = 8, least_coverage: float = 0.5, least_consistency: float = 0.8, least_words: int = 4
+) -> DataFrame:
     """Benchmark items that stand in documents: one row per (doc_id, item_id).
 
     `docs` has (doc_id, text) and `benchmark` (item_id, text). `coverage` is the share of the item's word places
@@ -132,8 +151,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_coverage:
     `consistency` is the share of matched slots that agree with the commonest value for their benchmark value (1
     where the match is verbatim); at least `least_consistency` is needed. Both must hold in the whole document or in
     one occurrence of the item, so that variants with different values do not hide each other. Windows of plain words
-    that cover enough of the item need no look at slots. Items with fewer than `width` words
-    cannot be told from ordinary speech and never match. Null and empty texts have no windows. Repeated rows count
+    that cover enough of the item need no look at slots. Items with fewer than `width` words match where they stand word
+    for word; those with fewer than `least_words` cannot be told from ordinary speech and never match. Null and empty texts have no windows. Repeated rows count
     once, and all rows without a doc_id count as one document. Other columns are ignored.
     """
     items = template_windows(benchmark, "item_id", width)
@@ -153,7 +172,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_coverage:
         .groupBy(*part)
         .agg((F.sum("most") / F.sum("n")).alias("consistency"))
     )
-    return (
+    long_items = (
         covered.join(sizes.withColumnRenamed("id", "item_id"), "item_id")
         .withColumn("coverage", F.col("covered") / F.col("places"))
         .where(F.col("coverage") >= least_coverage)
@@ -164,6 +183,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, width: int = 8, least_coverage:
         .agg(F.max(F.struct("coverage", "consistency")).alias("best"))
         .select(*pair, "best.*")
     )
+    return reduce(DataFrame.unionByName, _short_leaks(docs, benchmark, range(least_words, width)), long_items)
 
 
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
