@@ -68,6 +68,21 @@ def test_further_fields_do_not_hide_a_layout():
     assert chat.canonical({"id": "a1", "source": "x"}) == (None, [])
 
 
+def test_texts_of_other_types(spark):
+    said = [("user", "hi"), ("assistant", "yo")]  # made-up turns
+    parts = [{"type": "text", "text": "h"}, {"type": "image", "url": "x"}, "i"]
+    assert chat.canonical({"messages": [{"role": "user", "content": parts}, {"role": "assistant", "content": "yo"}]}) == ("messages", said)
+    assert chat.canonical({"messages": ["hi", "yo"]}) == ("messages", said)
+    assert chat.canonical({"messages": [["hi"], None, 7]}) == ("messages", [("user", "hi"), ("user", "7")])
+    assert chat.canonical({"prompt": 12, "response": True}) == ("prompt_response", [("user", "12"), ("assistant", "true")])
+    assert chat.canonical({"instruction": "hi", "input": "", "output": "yo"}) == ("instruction", said)
+    assert chat.canonical({"instruction": "", "output": "yo"}) == ("instruction", [("user", ""), ("assistant", "yo")])
+    clash = spark.createDataFrame([(json.dumps({"prompt": 1.5, "response": []}), "a", "b", "c")], "record string, turns string, layout string, loss string")
+    (row,) = chat.format_records(clash).collect()
+    assert row.layout == "prompt_response" and [tuple(t) for t in row.turns] == [("user", "1.5"), ("assistant", "")]
+    assert chat.format_records(clash.limit(0)).collect() == []
+
+
 def test_template_is_reversible():
     rng = random.Random(0)
     for _ in range(500):

@@ -1,8 +1,8 @@
 """Chat formatting with schema fingerprints.
 
 Training chats come in many layouts. The set of field paths that a layout knows in a record is hashed, and the hash
-selects a declarative mapping that says where the turns are; further fields do not matter. All layouts become the same list of turns, which a template then marks up
-reversibly, with the spans that count for the loss.
+selects a declarative mapping that says where the turns are; further fields do not matter. All layouts become the same
+list of turns, which a template then marks up reversibly, with the spans that count for the loss.
 """
 
 from __future__ import annotations
@@ -88,13 +88,31 @@ def layout_of(found: frozenset[str]) -> str | None:
     """The first layout whose mapping is selected by the paths it knows; what lies below a text's path counts too."""
     for name, layout in LAYOUTS.items():
         values = _values(layout)
-        below = tuple(v + mark for v in values for mark in ".[")
-        own = {p for p in found if p in values or p.startswith(below) or p == f".{layout.get('list')}[]"}
+        # A text may be a list of parts, whose own fields don't matter; a text with fields of its own is another layout.
+        whole = {next((v for v in values if p.startswith(f"{v}[]")), p) for p in found}
+        own = {p for p in whole if p in values or p.startswith(tuple(f"{v}." for v in values)) or p == f".{layout.get('list')}[]"}
         if MAPPINGS.get(fingerprint(own)) == name:
             return name
     return None
 
 
+def text_of(value: Any) -> str:
+    """A field's text: numbers and truth values as JSON writes them, and the texts of a list of parts one after the other."""
+    if isinstance(value, str):
+        return value
+    if isinstance(value, list):
+        return "".join(text_of(part.get("text") if isinstance(part, dict) else part) for part in value)
+    return "" if value is None else json.dumps(value, ensure_ascii=False)
+
+
+def _message(message: Any, place: int, layout: dict[str, Any]) -> tuple[str, str]:
+    """Role and text of a list's member; in a list of plain texts, user and assistant take turns."""
+    if not isinstance(message, dict):
+        return ("user", "assistant")[place % 2], text_of(message)
+    role = text_of(message.get(layout["role"]))
+    return ROLES.get(role, role), text_of(message.get(layout["text"]))
+
+
 def canonical(record: dict[str, Any]) -> tuple[str | None, list[tuple[str, str]]]:
     """Layout of a record and its turns as (role, text). An unknown layout gives None and no turns."""
     name = layout_of(frozenset(paths(record)))
@@ -102,14 +120,15 @@ def canonical(record: dict[str, Any]) -> tuple[str | None, list[tuple[str, str]]
         return None, []
     layout = LAYOUTS[name]
     if "list" in layout:
-        system = [("system", record["system"])] if record.get("system") is not None else []
-        return name, system + [(ROLES.get(role := m.get(layout["role"]) or "", role), m.get(layout["text"]) or "") for m in record[layout["list"]] if m is not None]
+        system = [("system", text_of(record["system"]))] if record.get("system") is not None else []
+        return name, system + [_message(m, i, layout) for i, m in enumerate(record[layout["list"]]) if m is not None]
     roles, turns = layout["fields"] | layout["may"], []
-    for field in sorted((f for f in roles if record.get(f) is not None), key=ORDER.index):
+    texts = {field: text_of(record.get(field)) for field in roles}
+    for field in sorted((f for f in roles if f in layout["fields"] or texts[f]), key=ORDER.index):
         if turns and turns[-1][0] == roles[field]:
-            turns[-1] = (roles[field], f"{turns[-1][1]}\n\n{record[field]}")
+            turns[-1] = (roles[field], f"{turns[-1][1]}\n\n{texts[field]}")
         else:
-            turns.append((roles[field], record[field]))
+            turns.append((roles[field], texts[field]))
     return name, turns
 
 
@@ -144,7 +163,8 @@ def format_records(records: DataFrame, column: str = "record") -> DataFrame:
     """Add layout, turns, formatted and loss to `records`, whose JSON text is in `column`.
 
     Records that are null, not a JSON object or of an unknown layout get a null layout, no turns and an empty text.
-    A null role or text counts as empty. Other columns must not have the names of the added ones.
+    A null role or text counts as empty, and an empty field that can be absent as absent. Parts of a text without words,
+    such as images, are left out. Columns with the names of the added ones are replaced.
     """
 
     @F.arrow_udf(RESULT)
@@ -160,7 +180,7 @@ def format_records(records: DataFrame, column: str = "record") -> DataFrame:
             rows.append({"layout": layout, "turns": [dict(zip(("role", "text"), t)) for t in turns], "formatted": formatted, "loss": [dict(zip(("start", "end"), s)) for s in loss]})
         return pa.array(rows, RESULT_TYPE)
 
-    return records.withColumn("_chat", work(column)).select(*records.columns, "_chat.*")
+    return records.withColumn("_chat", work(column)).select(*(c for c in records.columns if c not in RESULT_TYPE.names), "_chat.*")
 
 
 def conversation_records(rows: DataFrame) -> DataFrame:
