@@ -228,9 +228,54 @@ def test_pseudo_likelihood_uses_both_sides(spark):
     mixed = likelihood.score(spark.createDataFrame([(0, shuffled)], "doc_id long, text string"), net).first()
     assert got[0].log_per_word > mixed.log_per_word + 0.5
     assert got[900].n_words == got[901].n_words == 0 and got[900].log_per_word is None
-    own, near = net.contexts(*likelihood._buckets(np.frombuffer(docs[0][1].encode(), np.uint8), np.array([0, len(docs[0][1])])))
-    plain = sum(np.log(net.forward(near[:, k : k + 1])[1][0, own[k]]) for k in range(len(own)))
-    assert got[0].log_likelihood == pytest.approx(plain + sum(net.log_share[likelihood._buckets(np.frombuffer(docs[0][1].encode(), np.uint8), np.array([0, len(docs[0][1])]))[0]]), rel=1e-5)
+    text = np.frombuffer(docs[0][1].encode(), np.uint8)
+    own, near = net.contexts(*likelihood._words(text, np.array([0, len(text)])))
+    plain = sum(np.log(plain_word_chances(net, near[:, k])[own[k]]) for k in range(len(own)))
+    assert got[0].log_likelihood == pytest.approx(plain, rel=1e-5)
+
+
+def plain_word_chances(net, near):
+    """Probability of every place of the vocabulary between the neighbours `near`, by the definition."""
+    w, per_class, digits = net.weights, likelihood.PER_CLASS, likelihood.DIGITS
+    total = w["base"].astype(float)
+    for s, place in enumerate(near):
+        c, group, word = place // per_class, place // digits % digits, place % digits
+        total = total + w["near"][s][c]
+        if abs(likelihood.SIDES[s]) == 1:
+            total = total + w["side"][s - 1] * (w["near_group"][c * digits + group] + w["near_word"][c * digits + word])
+    hidden = np.tanh(total)
+    share = lambda logits: np.exp(logits) / np.exp(logits).sum()
+    classes, chances = share(hidden @ w["out"] + w["prior"]), []
+    for c in range(likelihood.CLASSES):
+        groups = share(hidden @ w["group"][c] + net.group_share[c]) if net.sizes[c] > digits else np.eye(digits)[0]
+        for g in range(digits):
+            words = share(hidden @ w["word"][c] + net.word_share[c * digits + g]) if net.sizes[c] > 1 else np.eye(digits)[0]
+            chances.append(classes[c] * groups[g] * words)
+    return np.concatenate(chances)
+
+
+def test_pseudo_likelihood_tells_equally_frequent_words_apart(spark):
+    rng = random.Random(6)  # 400 equally frequent words, so that classes hold several; each word has one fixed successor
+    words = [f"w{k}" for k in range(400)]
+    docs = [(i, " ".join(f"{words[k]} {words[k + 1]}" for k in rng.sample(range(0, 400, 2), 200))) for i in range(150)]
+    net = likelihood.fit(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert max(net.sizes[:-1]) > 1
+    together = [w for w, place in zip(net.words, net.places) if place // likelihood.PER_CLASS == 20]
+    hashes, per_text = likelihood._words(*tb.text_buffers(pa.array([docs[0][1]])))
+    swapped = hashes.copy()
+    swapped[hashes == together[0]], swapped[hashes == together[1]] = together[1], together[0]
+    assert net.word_logs(hashes, per_text).sum() > net.word_logs(swapped, per_text).sum() + 0.1
+    own, near = net.contexts(hashes, per_text)
+    assert plain_word_chances(net, near[:, 7]).sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_words_outside_the_vocabulary_share_what_is_left():
+    known = likelihood.Vocabulary(np.arange(5, dtype=np.int64), np.array([9, 5, 5, 2, 2]), rare_words=100_000, rare_count=100_000)
+    net = likelihood.Network.start(known)
+    own, _ = net.contexts(np.array([0, 4, 77, 4096 + 77]), np.array([4]))
+    assert own[0] < likelihood.RARE and own[1] < likelihood.RARE and own[2] == own[3] == likelihood.RARE + 77
+    logs = net.word_logs(np.array([0, 77]), np.array([1, 1]))
+    assert logs[1] == pytest.approx(-np.log(100_000), abs=0.5) and logs[0] > logs[1]
 
 
 def test_license_texts_are_found_in_place(spark):
