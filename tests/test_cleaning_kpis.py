@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators import kpis, quality, reports
-from tillroll.operators.cleaning import clean_transactions
+from tillroll.operators.cleaning import clean_transactions, drop_duplicate_lines
 from tillroll.plans import jobs
 from tillroll.schemas import RAW_LINE
 
@@ -30,6 +30,21 @@ def test_copies_and_fill_order(spark):
     assert len(out) == 2 and all(r["Description"] == "Unknown Product" for r in out)
 
 
+def test_lines_are_dealt_out_before_copies_are_dropped(spark):
+    lines = raw(spark, [line(), line(), line(desc=None), line(desc=None), line(qty=2)])
+    plan = drop_duplicate_lines(lines)._jdf.queryExecution().sparkPlan().toString()
+    assert drop_duplicate_lines(lines).count() == 3
+    assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.index("Exchange") :]
+
+
+def test_quality_counts_shuffle_fingerprints_only(spark):
+    lines = raw(spark, [line(), line(), line(inv="a", code=None), line(inv=None, code="a"), line(qty=-1, price=None)])
+    report = quality.quality_before_after(lines, lines)
+    assert [(r["check"], r["before"]) for r in report.collect()] == [("rows", 5), ("duplicates", 1), ("missing_customer", 0), ("negative_quantity", 1), ("invalid_price", 0)]
+    keys = [x for x in report._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in x]
+    assert keys and not any("Description" in x for x in keys)
+
+
 def test_cancellation_prefix(spark):
     rows = [line(inv="C1"), line(inv="c1"), line(inv=None)]
     out = sorted(str(r["InvoiceNo"]) for r in clean_transactions(raw(spark, rows)).collect())
