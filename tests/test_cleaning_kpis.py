@@ -8,7 +8,7 @@ import decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators import kpis, quality, reports
+from tillroll.operators import cleaning, kpis, quality, reports
 from tillroll.operators.cleaning import clean_transactions, drop_duplicate_lines
 from tillroll.plans import jobs
 from tillroll.schemas import RAW_LINE
@@ -37,6 +37,13 @@ def test_lines_are_dealt_out_before_copies_are_dropped(spark):
     assert "HashAggregate" in plan and "HashAggregate" not in plan[plan.index("Exchange") :]
 
 
+def test_more_lines_are_dealt_out_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 10)
+    lines = raw(spark, [line(qty=n) for n in range(300)] * 2)
+    distinct = drop_duplicate_lines(lines)
+    assert distinct.rdd.getNumPartitions() == 60 and distinct.count() == 300
+
+
 def test_quality_counts_shuffle_fingerprints_only(spark):
     lines = raw(spark, [line(), line(), line(inv="a", code=None), line(inv=None, code="a"), line(qty=-1, price=None)])
     report = quality.quality_before_after(lines, lines)
