@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from decimal import Decimal as D
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tillroll.operators import kpis, rfm
-from tillroll.plans import jobs
+from tillroll.operators import cleaning, kpis, quality, rfm
+from tillroll.plans import jobs, run
+from tillroll.schemas import RAW_LINE
 from tillroll.sources import files
 from tillroll.sources.tables import read_table, table_path
 
@@ -69,3 +72,20 @@ def test_publishing_again_switches_sql_to_the_new_version(spark, data_root, scra
     os.makedirs(unfinished)
     clean.limit(1).withColumn("x", F.lit(1)).write.parquet(f"{unfinished}/transactions")
     assert files.register_tables(spark, scratch_dir)["transactions"].count() == new["transactions"]
+
+
+def test_lines_stored_in_order_are_numbered_without_another_sort(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 100)
+    texts = ["B", None, "Unknown Product", "a"]
+    rows = [(None if n % 9 == 0 else str(n % 37), "S", texts[n % 4], 1 + n % 3, dt.datetime(2023, 1 + n % 5, 1), D("1.5"), "7", None) for n in range(700)]
+    raw = spark.createDataFrame(rows, RAW_LINE)
+    files.write_table(cleaning.placed_transactions(raw), scratch_dir, ["YearMonth"], as_dealt=True)
+    stored = run.read_placed(spark, scratch_dir)
+    numbered = quality.conform_transactions(stored)
+    plan = numbered._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning" not in plan and "Scan ExistingRDD" not in plan
+    key = lambda r: [(r[c] is not None, r[c]) if r[c] is not None else (False,) for c in cleaning.RAW_COLUMNS]
+    rows = sorted(numbered.collect(), key=lambda r: r["id"])
+    assert [r["id"] for r in rows] == list(range(1, len(rows) + 1))
+    assert [key(r) for r in rows] == sorted(map(key, rows))
+    assert sorted(map(str, numbered.drop("id").collect())) == sorted(map(str, cleaning.clean_transactions(raw).collect()))

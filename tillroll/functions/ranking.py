@@ -68,6 +68,18 @@ def running_total(df: DataFrame, order: list[Column], weight: Column, out: str)
 
 def global_row_number(df: DataFrame, order: list[Column], out: str = "RowNo") -> DataFrame:
     """Add ``out`` = row_number() over ``order`` (1-based), with one shuffle and no window over the rows."""
-    placed = _placed(df, order)
+    return _numbered(_placed(df, order), out)
+
+
+def number_places(df: DataFrame, place: str, out: str = "RowNo") -> DataFrame:
+    """Turn ``place``, stored from ``monotonically_increasing_id`` over a sorted table, into row numbers without gaps.
+
+    ``df`` must hold every row of that table, and only those. Nothing but the sizes of its parts is shuffled.
+    """
+    pid = F.shiftright(place, 33)
+    return _numbered(df.withColumns({"_pid": pid, "_at": F.col(place) - F.shiftleft(pid, 33)}), out)
+
+
+def _numbered(placed: DataFrame, out: str) -> DataFrame:
     numbered = placed.join(F.broadcast(_before(placed, F.lit(1).cast("bigint"))), "_pid")
     return numbered.withColumn(out, (F.col("_off") + F.col("_at") + 1).cast("bigint")).drop("_pid", "_at", "_off")
