@@ -63,6 +63,18 @@ def run_in_two_goes(job, landed, name):
     return job(landed[0].sparkSession, str(src), base, files_per_batch=1)
 
 
+def test_a_batch_is_stored_by_month_in_few_files(spark, scratch_dir):
+    batch = spark.range(4000).selectExpr(
+        "CAST(id % 3000 AS string) AS InvoiceNo", "'S' AS StockCode", "'D' AS Description", "1L AS Quantity",
+        "CAST(add_months(DATE '2022-01-01', CAST(id % 3000 % 20 AS int)) AS timestamp_ntz) AS InvoiceDate", "CAST(1 AS decimal(18,4)) AS UnitPrice",
+        "'7' AS CustomerID", "'UK' AS Country", "TIMESTAMP_NTZ '2024-01-01 00:00:00' AS LoadedAt",
+    )
+    fresh = streams.new_lines(batch, 0, scratch_dir)
+    months = batch.select(F.date_format("InvoiceDate", "yyyy-MM")).distinct().count()
+    assert len(fresh.inputFiles()) <= months + int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert fresh.count() == batch.select(*RAW_COLUMNS).distinct().count()
+
+
 def test_clean_lines_stream(landed):
     table = landed[0]
     got = run_in_two_goes(streams.stream_clean_lines, landed, "clean")
