@@ -89,3 +89,14 @@ def test_lines_stored_in_order_are_numbered_without_another_sort(spark, scratch_
     assert [r["id"] for r in rows] == list(range(1, len(rows) + 1))
     assert [key(r) for r in rows] == sorted(map(key, rows))
     assert sorted(map(str, numbered.drop("id").collect())) == sorted(map(str, cleaning.clean_transactions(raw).collect()))
+
+
+def test_tasks_write_their_months_without_sorting(spark, scratch_dir):
+    lines = spark.range(100).selectExpr("id", "concat('2024-0', 1 + id % 7) AS YearMonth")
+    before = spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+    files.write_table(lines, scratch_dir, ["YearMonth"], as_dealt=True)
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plan = next(p for p in (runs.apply(i).physicalPlanDescription() for i in reversed(range(runs.size()))) if scratch_dir in p)
+    assert "InsertIntoHadoopFs" in plan and "Sort" not in plan
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
+    assert sorted(map(tuple, spark.read.parquet(scratch_dir).collect())) == sorted(map(tuple, lines.collect()))
