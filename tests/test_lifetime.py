@@ -36,10 +36,35 @@ def test_formulas_match_integration_over_all_rates():
         assert np.allclose(lifetime.expected_purchases(rates, *HISTORIES, 180), expected, rtol=1e-4)
 
 
+def test_slopes_match_small_differences():
+    step = np.eye(4) * 1e-4
+    for rates in (Rates(0.6, 20.0, 0.7, 50.0), Rates(2.5, 40.0, 1.0, 9.0), Rates(1.2, 300.0, 3.0, 300.0)):
+        found = lifetime._slopes(rates, *HISTORIES)
+        moved = lambda by: Rates(*(np.array(rates) * np.exp(by)))
+        for i in range(4):
+            up, down = moved(step[i]), moved(-step[i])
+            slope = (lifetime._chances(up, *HISTORIES)[0] - lifetime._chances(down, *HISTORIES)[0]) / 2e-4
+            bend = (lifetime._slopes(up, *HISTORIES)[:, :4] - lifetime._slopes(down, *HISTORIES)[:, :4]) / 2e-4
+            assert np.allclose(found[:, i], slope, rtol=1e-4, atol=1e-5)
+            assert np.allclose(found[:, 4 + 4 * i : 8 + 4 * i], bend, rtol=1e-4, atol=1e-5)
+
+
+def test_a_step_of_the_fit_needs_few_likelihoods():
+    asked, top = [], np.array([0.3, -1.0, 2.0, 0.5])
+
+    def likelihood(points):
+        asked.append(len(points))
+        return -np.cosh(points - top).sum(axis=1)
+
+    slopes = lambda point: (-np.sinh(point - top), -np.diag(np.cosh(point - top)))
+    assert np.allclose(lifetime.maximise(likelihood, slopes, np.zeros((1, 4))), top, atol=1e-5)
+    assert max(asked) < 10
+
+
 def test_extreme_histories_stay_finite():
     x, t, known = (np.array(c, float) for c in ([0, 5000, 1], [0, 5000, 1], [9000, 5000, 9000]))
     for rates in (Rates(1e-6, 1e-6, 1e-6, 1e-6), Rates(1e8, 1e8, 1e8, 1e8), Rates(1e8, 1e-6, 1e-6, 1e8), Rates(1e-6, 1e8, 1e8, 1e-6)):
-        assert all(np.isfinite(lifetime._chances(rates, x, t, known)[0]))
+        assert all(np.isfinite(lifetime._chances(rates, x, t, known)[0])) and np.isfinite(lifetime._slopes(rates, x, t, known)).all()
         assert all(lifetime.expected_purchases(rates, x, t, known, 180) >= 0)
 
 
