@@ -100,3 +100,9 @@ def test_tasks_write_their_months_without_sorting(spark, scratch_dir):
     assert "InsertIntoHadoopFs" in plan and "Sort" not in plan
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == before
     assert sorted(map(tuple, spark.read.parquet(scratch_dir).collect())) == sorted(map(tuple, lines.collect()))
+
+
+def test_shares_of_lines_are_not_joined_to_large_ones(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "LINES_PER_TASK", 100)
+    raw = spark.createDataFrame([(str(n), "S", None, 1, dt.datetime(2023, 1, 1), D("1.5"), "7", None) for n in range(700)], RAW_LINE)
+    assert cleaning.placed_transactions(raw).rdd.getNumPartitions() == cleaning.drop_duplicate_lines(raw).rdd.getNumPartitions() == 7
