@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 from decimal import Decimal as D
 
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from tillroll.plans import jobs, run
 from tillroll.schemas import RAW_LINE
 from tillroll.sources import files
 from tillroll.sources.tables import read_table, table_path
+from tillroll.workspace import materialize
 
 
 def replace_file(df, path):
@@ -106,3 +108,26 @@ def test_shares_of_lines_are_not_joined_to_large_ones(spark, monkeypatch):
     monkeypatch.setattr(cleaning, "LINES_PER_TASK", 100)
     raw = spark.createDataFrame([(str(n), "S", None, 1, dt.datetime(2023, 1, 1), D("1.5"), "7", None) for n in range(700)], RAW_LINE)
     assert cleaning.placed_transactions(raw).rdd.getNumPartitions() == cleaning.drop_duplicate_lines(raw).rdd.getNumPartitions() == 7
+
+
+def test_a_stored_customer_summary_gives_the_same_kpis_and_segments(spark):
+    # Made-up lines, some without a customer, invoice or date; the one without a customer is the latest of all.
+    at = lambda month: dt.datetime(2023, month, 3, 12)
+    rows = [(None if n % 11 == 0 else str(n % 29), "S", "A", 1 + n % 3, None if n % 13 == 0 else at(1 + n % 7), D("1.5"), str(n % 17), None) for n in range(300)]
+    lines = cleaning.clean_transactions(spark.createDataFrame(rows, RAW_LINE))
+    last = lines.limit(1).withColumns({"CustomerID": F.lit(None).cast("string"), "InvoiceDate": F.lit(at(12)), "YearMonth": F.lit("2023-12")})
+    clean = materialize(lines.unionByName(last))
+    customers = materialize(kpis.customer_summary(clean))
+    assert kpis.kpi_summary(clean, customers=customers).collect() == kpis.kpi_summary(clean).collect()
+    assert sorted(rfm.rfm_segments(clean, customers=customers).collect()) == sorted(rfm.rfm_segments(clean).collect())
+    assert rfm.rfm_segments(clean, customers=customers).schema == rfm.rfm_segments(clean).schema
+
+
+def test_the_feed_counts_each_customers_orders_once(spark, data_root, scratch_dir):
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    before = max((runs.apply(i).executionId() for i in range(runs.size())), default=-1)
+    assert jobs.dashboard_feed(spark, f"{data_root}/sf0.001", scratch_dir).count() > 0
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = [runs.apply(i).physicalPlanDescription() for i in range(runs.size()) if runs.apply(i).executionId() > before]
+    by_order = re.compile(r"hashpartitioning\(CustomerID#\d+, InvoiceNo#\d+")
+    assert sum(bool(by_order.search(plan)) for plan in plans) == 1

@@ -25,21 +25,32 @@ from tillroll.workspace import materialize
 SEGMENTS = ["Champions", "Loyal Customers", "Potential Loyalists", "At Risk", "Lost Customers"]
 
 
-def rfm_metrics(clean: DataFrame, snapshot: str | None = None) -> DataFrame:
+def rfm_metrics(clean: DataFrame, snapshot: str | None = None, customers: DataFrame | None = None) -> DataFrame:
     """CustomerID, Recency (whole days from last purchase to the snapshot), Frequency, Monetary.
 
     The snapshot defaults to the latest invoice time plus one day; it is a
     one-row aggregate joined to every customer by broadcast, taken from the
-    stored per-customer table so that the lines are read once.
+    stored per-customer table so that the lines are read once. ``customers``
+    is the stored customer summary of these lines, if there is one: it already
+    holds each customer's figures, and only the snapshot is read from the lines.
     """
-    per_customer = clean.groupBy("CustomerID").agg(
-        F.max("InvoiceDate").alias("_last"),
-        F.count_distinct("InvoiceNo").cast("bigint").alias("Frequency"),
-        F.sum("Revenue").cast(MONEY_SUM).alias("Monetary"),
-    )
+    if customers is None:
+        per_customer = clean.groupBy("CustomerID").agg(
+            F.max("InvoiceDate").alias("_last"),
+            F.count_distinct("InvoiceNo").cast("bigint").alias("Frequency"),
+            F.sum("Revenue").cast(MONEY_SUM).alias("Monetary"),
+        )
+        dated = per_customer = materialize(per_customer) if snapshot is None else per_customer
+    else:
+        per_customer = customers.select(
+            "CustomerID",
+            F.col("LastPurchase").alias("_last"),
+            F.col("TotalOrders").alias("Frequency"),
+            F.col("TotalRevenue").cast(MONEY_SUM).alias("Monetary"),
+        )
+        dated = clean.select(F.col("InvoiceDate").alias("_last"))
     if snapshot is None:
-        per_customer = materialize(per_customer)
-        snap = per_customer.agg((F.max("_last") + F.expr("INTERVAL 1 DAY")).alias("_snap"))
+        snap = dated.agg((F.max("_last") + F.expr("INTERVAL 1 DAY")).alias("_snap"))
     else:
         snap = clean.sparkSession.range(1).select(F.to_timestamp_ntz(F.lit(snapshot)).alias("_snap"))
     return per_customer.where(F.col("CustomerID").isNotNull()).crossJoin(F.broadcast(snap)).select(
@@ -112,9 +123,11 @@ def rfm_scores(metrics: DataFrame, q: int = 4, n: int | None = None) -> DataFram
     )
 
 
-def rfm_segments(clean: DataFrame, q: int = 4, snapshot: str | None = None) -> DataFrame:
-    """Metrics, scores and segment of every customer of the clean lines."""
-    return rfm_scores(rfm_metrics(clean, snapshot), q)
+def rfm_segments(
+    clean: DataFrame, q: int = 4, snapshot: str | None = None, customers: DataFrame | None = None
+) -> DataFrame:
+    """Metrics, scores and segment of every customer of the clean lines; ``customers`` as in ``rfm_metrics``."""
+    return rfm_scores(rfm_metrics(clean, snapshot, customers), q)
 
 
 def segment_distribution(rfm: DataFrame) -> DataFrame:
