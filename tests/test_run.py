@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import kpis
 from tillroll.operators.cleaning import clean_transactions
 from tillroll.plans import run
-from tillroll.sources import landing
+from tillroll.sources import files, landing
 from tillroll.sources.tables import read_raw_lines, read_table
 
 
@@ -40,6 +40,20 @@ def test_run_resumes_after_lost_step(spark, data_root, scratch_dir):
     assert resumed == first
 
 
+def test_later_steps_take_their_figures_from_stored_sums(spark, data_root, scratch_dir):
+    out, steps = f"{scratch_dir}/run", ("rfm_segments", "forecast", "dashboard_feed", "report_figures")
+    raw = read_raw_lines(spark, f"{data_root}/sf0.001")
+    read = lambda name: sorted(map(str, spark.read.format("parquet" if name in steps[:2] else "text").load(f"{out}/{name}").collect()))
+    run.analytics_run(spark, raw, out)
+    before = {name: read(name) for name in steps}
+    # With no clean line left to read, these steps still give the same rows.
+    files.write_table(run.read_placed(spark, f"{out}/transactions_clean").limit(0).localCheckpoint(), f"{out}/transactions_clean")
+    for name in steps:
+        os.remove(f"{out}/{name}/_SUCCESS")
+    run.analytics_run(spark, raw, out)
+    assert {name: read(name) for name in steps} == before
+
+
 def test_landing_loader_loads_each_file_once(spark, data_root, scratch_dir):
     rows = read_table(spark, f"{data_root}/odd", "landing_rows")
     names = sorted(r["SourceFile"] for r in rows.select("SourceFile").distinct().collect())

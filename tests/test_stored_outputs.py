@@ -10,7 +10,7 @@ from decimal import Decimal as D
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, kpis, quality, rfm
+from tillroll.operators import cleaning, forecast, kpis, quality, rankings, rfm
 from tillroll.plans import jobs, run
 from tillroll.schemas import RAW_LINE
 from tillroll.sources import files
@@ -110,19 +110,35 @@ def test_shares_of_lines_are_not_joined_to_large_ones(spark, monkeypatch):
     assert cleaning.placed_transactions(raw).rdd.getNumPartitions() == cleaning.drop_duplicate_lines(raw).rdd.getNumPartitions() == 7
 
 
-def test_a_stored_customer_summary_gives_the_same_kpis_and_segments(spark):
-    # Made-up lines, some without a customer, invoice or date; the one without a customer is the latest of all.
+def odd_clean_lines(spark):
+    """Made-up lines, some without a customer, invoice, date or market; the one without a customer is the latest of all."""
     at = lambda month: dt.datetime(2023, month, 3, 12)
-    rows = [(None if n % 11 == 0 else str(n % 29), "S", "A", 1 + n % 3, None if n % 13 == 0 else at(1 + n % 7), D("1.5"), str(n % 17), None) for n in range(300)]
+    market = lambda n: None if n % 5 == 0 else f"M{n % 4}"
+    rows = [(None if n % 11 == 0 else str(n % 29), "S", f"A{n % 9}", 1 + n % 3, None if n % 13 == 0 else at(1 + n % 7), D("1.5"), str(n % 17), market(n)) for n in range(300)]
     lines = cleaning.clean_transactions(spark.createDataFrame(rows, RAW_LINE))
     last = lines.limit(1).withColumns({"CustomerID": F.lit(None).cast("string"), "InvoiceDate": F.lit(at(12)), "YearMonth": F.lit("2023-12")})
-    clean = materialize(lines.unionByName(last))
+    return materialize(lines.unionByName(last))
+
+
+def test_a_stored_customer_summary_gives_the_same_kpis_and_segments(spark):
+    clean = odd_clean_lines(spark)
     customers = materialize(kpis.customer_summary(clean))
     assert kpis.kpi_summary(clean, customers=customers).collect() == kpis.kpi_summary(clean).collect()
     assert sorted(rfm.rfm_segments(clean, customers=customers).collect()) == sorted(rfm.rfm_segments(clean).collect())
     assert rfm.rfm_segments(clean, customers=customers).schema == rfm.rfm_segments(clean).schema
 
 
+def test_sums_by_month_and_market_give_the_same_figures_as_the_lines(spark):
+    for clean in (odd_clean_lines(spark), odd_clean_lines(spark).limit(0)):
+        markets, customers = materialize(kpis.market_months(clean)), materialize(kpis.customer_summary(clean))
+        for figures in (kpis.monthly_growth, kpis.monthly_moving_average, rankings.top_countries, forecast.monthly_series):
+            got, want = figures(markets), figures(clean)
+            assert got.collect() == want.collect() and got.schema == want.schema
+        assert kpis.kpi_summary(clean, customers=customers, markets=markets).collect() == kpis.kpi_summary(clean).collect()
+        assert rankings.revenue_leaders(rankings.description_totals(clean), markets).collect() == rankings.revenue_leaders(clean).collect()
+        assert sorted(rfm.rfm_segments(markets, customers=customers).collect()) == sorted(rfm.rfm_segments(clean).collect())
+
+
 def test_the_feed_counts_each_customers_orders_once(spark, data_root, scratch_dir):
     runs = spark._jsparkSession.sharedState().statusStore().executionsList()
     before = max((runs.apply(i).executionId() for i in range(runs.size())), default=-1)

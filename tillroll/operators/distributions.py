@@ -27,7 +27,9 @@ CORRELATION_VARIABLES = ["Quantity", "UnitPrice", "Revenue", "OrderYear", "Order
 RFM_METRICS = ["Recency", "Frequency", "Monetary"]
 
 
-def _orders_per_customer(clean: DataFrame) -> DataFrame:
+def _orders_per_customer(clean: DataFrame, customers: DataFrame | None) -> DataFrame:
+    if customers is not None:
+        return customers.select(F.col("TotalOrders").alias("v"))
     return clean.groupBy("CustomerID").agg(F.count_distinct("InvoiceNo").alias("v"))
 
 
@@ -48,9 +50,14 @@ def _with_marks(counts: DataFrame, bins: int, median: bool) -> DataFrame:
     return hist.crossJoin(F.broadcast(marks))
 
 
-def order_frequency_histogram(clean: DataFrame, cap: int = 30, bins: int = 30) -> DataFrame:
-    """Distinct orders per customer, capped at ``cap``, in ``bins`` bins; mean and median after capping."""
-    counts = value_counts(_orders_per_customer(clean), "v")
+def order_frequency_histogram(
+    clean: DataFrame, cap: int = 30, bins: int = 30, customers: DataFrame | None = None
+) -> DataFrame:
+    """Distinct orders per customer, capped at ``cap``, in ``bins`` bins; mean and median after capping.
+
+    The orders are taken from ``customers``, the stored customer summary of these lines, if there is one.
+    """
+    counts = value_counts(_orders_per_customer(clean, customers), "v")
     limit = clean.sparkSession.range(1).select(F.lit(float(cap)).alias("q"))
     return _with_marks(materialize(capped_counts(counts, limit)), bins, median=True)
 

@@ -107,14 +107,20 @@ def dashboard_feed(
     kpis: DataFrame | None = None,
     rfm: DataFrame | None = None,
     forecast: DataFrame | None = None,
+    markets: DataFrame | None = None,
 ) -> DataFrame:
-    """The five feed blocks stacked in order: Revenue, Customer, Product, Geography, Forecast."""
+    """The five feed blocks stacked in order: Revenue, Customer, Product, Geography, Forecast.
+
+    Months and markets are added up from ``markets``, the stored ``market_months`` of these lines, if there are any.
+    ``clean`` is then read for its products alone, so the totals per description will do in its place.
+    """
     spark = clean.sparkSession
+    sold = clean if markets is None else markets
     blocks = [
-        revenue_block(clean, kpis),
+        revenue_block(sold, kpis),
         customer_block(spark, kpis, rfm),
         product_block(clean),
-        country_block(clean),
+        country_block(sold),
         forecast_block(spark, forecast),
     ]
     return reduce(DataFrame.unionByName, blocks)
@@ -140,8 +146,12 @@ def business_report_figures(
     rfm: DataFrame | None,
     metrics: DataFrame | None,
     forecast: DataFrame | None,
+    markets: DataFrame | None = None,
 ) -> DataFrame:
-    """One row with the figures the business report prints; a missing input reads as empty."""
+    """One row with the figures the business report prints; a missing input reads as empty.
+
+    ``clean`` and ``markets`` as in the feed.
+    """
     spark = clean.sparkSession
     kpi_cols = [
         ("total_revenue", "decimal(28,2)"),
@@ -156,7 +166,7 @@ def business_report_figures(
         kpi_part = one.select(*[F.lit(None).cast(t).alias(c) for c, t in kpi_cols])
     else:
         kpi_part = one.join(kpis.select(*[F.col(c).cast(t).alias(c) for c, t in kpi_cols]), how="left").drop("_one")
-    leaders = revenue_leaders(clean).select(
+    leaders = revenue_leaders(clean, markets).select(
         F.col("top_description").alias("top_product"),
         F.col("top_description_revenue").alias("top_product_revenue"),
         "top_country",

@@ -21,6 +21,11 @@ def _revenue_by(clean: DataFrame, keys: list[str]) -> DataFrame:
     return clean.groupBy(*keys).agg(F.sum("Revenue").cast(MONEY_SUM).alias("Revenue"))
 
 
+def description_totals(clean: DataFrame) -> DataFrame:
+    """Revenue per description, from which descriptions are ranked as they are from the lines."""
+    return _revenue_by(clean, ["Description"])
+
+
 def top_products(clean: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` (StockCode, Description) groups with the most revenue."""
     keys = ["StockCode", "Description"]
@@ -79,11 +84,15 @@ def _leader(per_key: DataFrame, key: str, prefix: str) -> DataFrame:
     )
 
 
-def revenue_leaders(clean: DataFrame) -> DataFrame:
-    """The best-selling description and the best market, each with its revenue."""
+def revenue_leaders(clean: DataFrame, markets: DataFrame | None = None) -> DataFrame:
+    """The best-selling description and the best market, each with its revenue.
+
+    Markets are added up from ``markets``, the stored ``market_months`` of these lines, if there are any.
+    """
+    sold = clean if markets is None else markets
     desc = _leader(_revenue_by(clean, ["Description"]), "Description", "top_description")
     country = _leader(
-        _revenue_by(clean.where(F.col("Country").isNotNull()), ["Country"]), "Country", "top_country"
+        _revenue_by(sold.where(F.col("Country").isNotNull()), ["Country"]), "Country", "top_country"
     )
     return desc.crossJoin(country)
 

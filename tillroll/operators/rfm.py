@@ -32,7 +32,8 @@ def rfm_metrics(clean: DataFrame, snapshot: str | None = None, customers: DataFr
     one-row aggregate joined to every customer by broadcast, taken from the
     stored per-customer table so that the lines are read once. ``customers``
     is the stored customer summary of these lines, if there is one: it already
-    holds each customer's figures, and only the snapshot is read from the lines.
+    holds each customer's figures, and only the snapshot is read from the lines
+    or, in their place, from their ``market_months``.
     """
     if customers is None:
         per_customer = clean.groupBy("CustomerID").agg(
