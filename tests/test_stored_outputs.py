@@ -10,7 +10,7 @@ from decimal import Decimal as D
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from tillroll.operators import cleaning, forecast, kpis, quality, rankings, rfm
+from tillroll.operators import cleaning, feed, forecast, kpis, quality, rankings, rfm
 from tillroll.plans import jobs, run
 from tillroll.schemas import RAW_LINE
 from tillroll.sources import files
@@ -139,6 +139,17 @@ def test_sums_by_month_and_market_give_the_same_figures_as_the_lines(spark):
         assert sorted(rfm.rfm_segments(markets, customers=customers).collect()) == sorted(rfm.rfm_segments(clean).collect())
 
 
+def test_feed_totals_read_the_lines_once_for_their_products(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    totals = jobs.feed_value_total(spark, folder)
+    assert totals._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+    clean = jobs.clean_lines(spark, folder)
+    series = forecast.monthly_series(clean)
+    ahead = forecast.revenue_forecast(series, forecast.forecast_fit(series))
+    whole = feed.feed_value_total(feed.dashboard_feed(clean, kpis.kpi_summary(clean), rfm.rfm_segments(clean), ahead))
+    assert sorted(totals.collect()) == sorted(whole.collect())
+
+
 def test_the_feed_counts_each_customers_orders_once(spark, data_root, scratch_dir):
     runs = spark._jsparkSession.sharedState().statusStore().executionsList()
     before = max((runs.apply(i).executionId() for i in range(runs.size())), default=-1)
