@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
+from itertools import combinations
 
 from tillroll.operators import behaviour
 from tillroll.plans import jobs
@@ -48,6 +50,25 @@ def test_pairs_count_a_product_once_per_order(spark):
     assert got == [("A", "B", 1, 2, 1, 0.5, 1.0, 1.5)]
 
 
+def test_pairs_are_counted_in_portions_without_losing_any(spark):
+    # Made-up orders: lines that come twice, codes that differ by case, a missing code or invoice, orders of one product.
+    codes = [f"p{n}" for n in range(20)] + [f"P{n}" for n in range(20)] + [None]
+    rows = [(None if n % 37 == 0 else str(n % 23), codes[n * n % 41], "1", "2024-01-01") for n in range(400)]
+    rows += [*rows[:50], ("alone", "p1", "1", "2024-01-01"), ("unknown", None, "1", "2024-01-01")]
+    baskets = {}
+    for invoice, code, *_ in rows:
+        if invoice is not None:
+            baskets.setdefault(invoice, set()).update([code] if code else [])
+    want = Counter(pair for basket in baskets.values() for pair in combinations(sorted(basket), 2))
+    sold = Counter(code for basket in baskets.values() for code in basket)
+    pairs = behaviour.bought_together(clean(spark, rows))
+    got = {(r.ProductA, r.ProductB): (r.Orders, r.OrdersA, r.OrdersB, r.Lift) for r in pairs.collect()}
+    assert got == {(a, b): (n, sold[a], sold[b], n * len(baskets) / (sold[a] * sold[b])) for (a, b), n in want.items()}
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Filter .*pmod\(xxhash64\(ProductA#", plan)) == behaviour.PORTIONS
+    assert behaviour.bought_together(clean(spark, rows[:0])).count() == 0
+
+
 def test_feed_and_published_tables_are_stored(spark, data_root, scratch_dir):
     rows = jobs.dashboard_feed(spark, f"{data_root}/sf0.001", scratch_dir)
     stored = spark.read.schema(rows.schema).options(**CSV_OPTIONS).csv(f"{scratch_dir}/feed").collect()

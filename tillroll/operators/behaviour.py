bought_together: count product pairs by portions of the catalogue

Symptom: Tasks that count product pairs spilled to disk. Each held a count for most pairs of the catalogue, next to two sorted copies of its order lines.
Evidence: Over 5.2 million lines with a 1,300 MB heap on 6 cores, Spark's event log showed 343 MB spilled, all in the stage that joins order lines to themselves and counts pairs; its largest task held 235 MB.
Fix: Each order is now one row with its sorted products, and a product pairs with those behind it, so nothing is sorted for a join. First products are split into eight portions with tasks of their own, so a task holds the counts of one portion.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1785 -> 1289 s, shuffle 7.21 -> 5.47 GB, spill 0.52 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 59 -> 15 s, peak JVM execution memory of a task 1107 -> 103 MB; at 6 GB of input CPU 9888 -> 6806 s, shuffle 53.77 -> 37.19 GB, spill 1.98 -> 0.00 GB, read 4.44 -> 4.44 GB, longest task 38 -> 20 s, peak JVM execution memory of a task 973 -> 570 MB; with hot keys, at 1 GB of input CPU 1639 -> 1399 s, shuffle 7.35 -> 5.68 GB, spill 0.54 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 58 -> 12 s, peak JVM execution memory of a task 1107 -> 103 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from tillroll.functions.money import ratio
 from tillroll.operators.cleaning import CLEAN_LINES_SQL, drop_duplicate_lines, is_cancelled
 from tillroll.workspace import materialize
 
+# Portions of the catalogue whose pairs are counted by different tasks, so that each holds the counts of one portion only.
+PORTIONS = 8
+
 
 def product_return_rates(raw: DataFrame) -> DataFrame:
     """Units sold and returned per product over the distinct raw lines; the rate is null without sales.
@@ -60,35 +65,35 @@ def cohort_retention(clean: DataFrame) -> DataFrame:
 def bought_together(clean: DataFrame) -> DataFrame:
     """Every pair of products that share an order, with both confidences and the lift.
 
-    An order's products are distinct, so even the largest order gives no more pairs than the catalogue has, and
-    pairs are counted in each task before they are shuffled.
+    Each order becomes one row with its distinct products in order, so even the largest holds no more than the
+    catalogue. A product pairs with those behind it. Pairs are counted in each task before they are shuffled; as a task
+    would soon hold a count for most pairs of the catalogue, each of the ``PORTIONS`` of first products has tasks of its
+    own. Tasks with fewer orders would hold less too, but each would shuffle its own counts of the common pairs.
     """
-    items = materialize(clean.where("InvoiceNo IS NOT NULL").select("InvoiceNo", "StockCode").distinct())
-    left = items.select("InvoiceNo", F.col("StockCode").alias("ProductA"))
-    right = items.select("InvoiceNo", F.col("StockCode").alias("ProductB"))
-    pairs = (
-        left.join(right, "InvoiceNo")
-        .where("ProductA < ProductB")
-        .groupBy("ProductA", "ProductB")
-        .agg(F.count(F.lit(1)).alias("Orders"))
-    )
-    per_product = items.groupBy("StockCode").agg(F.count(F.lit(1)).alias("n"))
-    total = items.agg(F.count_distinct("InvoiceNo").alias("_all"))
+    basket = F.sort_array(F.collect_set("StockCode")).alias("Basket")
+    orders = materialize(clean.where("InvoiceNo IS NOT NULL").groupBy("InvoiceNo").agg(basket).select("Basket"))
+    firsts = orders.select("Basket", F.posexplode("Basket").alias("_at", "ProductA"))
+    behind = F.slice("Basket", F.col("_at") + 2, F.size("Basket"))
+    portion = F.pmod(F.xxhash64("ProductA"), F.lit(PORTIONS))
+    portions = [firsts.where(portion == i).select("ProductA", F.explode(behind).alias("ProductB")) for i in range(PORTIONS)]
+    pairs = reduce(DataFrame.unionByName, portions).groupBy("ProductA", "ProductB").agg(F.count(F.lit(1)).alias("Orders"))
+    per_product = orders.select(F.explode("Basket").alias("StockCode")).groupBy("StockCode").agg(F.count(F.lit(1)).alias("n"))
+    total = orders.agg(F.count(F.lit(1)).alias("_all"))
     counted = (
         pairs.join(per_product.select(F.col("StockCode").alias("ProductA"), F.col("n").alias("OrdersA")), "ProductA")
         .join(per_product.select(F.col("StockCode").alias("ProductB"), F.col("n").alias("OrdersB")), "ProductB")
         .crossJoin(F.broadcast(total))
     )
-    orders, a, b = (F.col(c).cast("double") for c in ("Orders", "OrdersA", "OrdersB"))
+    both, a, b = (F.col(c).cast("double") for c in ("Orders", "OrdersA", "OrdersB"))
     return counted.select(
         "ProductA",
         "ProductB",
         "Orders",
         "OrdersA",
         "OrdersB",
-        (orders / a).alias("ConfidenceAB"),
-        (orders / b).alias("ConfidenceBA"),
-        (orders * F.col("_all") / (a * b)).alias("Lift"),
+        (both / a).alias("ConfidenceAB"),
+        (both / b).alias("ConfidenceBA"),
+        (both * F.col("_all") / (a * b)).alias("Lift"),
     )
 
 
